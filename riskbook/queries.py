@@ -11,10 +11,11 @@ location, so repeated runs never overwrite one another.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskbook.operators import checks, cleaning, profiling, reports, scoring, summaries
+from riskbook.operators import checks, cleaning, profiling, reports, scoring, serving, summaries
 from riskbook.plans import layers
-from riskbook.sources.landing import read_landed_lines, read_table
+from riskbook.sources.landing import landing_date, read_landed_lines, read_table
 from riskbook.sources.store import TableStore, materialize, new_version, shared_root
 
 
@@ -220,3 +221,79 @@ def validate_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     s = layers.silver_clean(b, store)
     layers.gold_scoring(s, store)
     return checks.validate_gold(spark, layers.gold_tables(store))
+
+
+# Serving ---------------------------------------------------------------------
+
+def run_date(spark: SparkSession, sf_dir: str):
+    """The run date of a batch: its latest landing date (one aggregated value)."""
+    return landed(spark, sf_dir).agg(F.max(landing_date("source_file"))).first()[0]
+
+
+def served_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "served_loan_scores")
+
+
+def served_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "served_kpi_summary")
+
+
+def serving_scored_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return serving.serving_scored_rows(scored(spark, sf_dir), run_date(spark, sf_dir))
+
+
+def constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return serving.constraint_violations(scored(spark, sf_dir))
+
+
+def unique_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    day = run_date(spark, sf_dir)
+    batch = serving.serving_scored_rows(scored(spark, sf_dir), day)
+    return serving.unique_key_violations(batch, served_scores(spark, sf_dir), day)
+
+
+def assign_row_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    day = run_date(spark, sf_dir)
+    batch = serving.serving_scored_rows(scored(spark, sf_dir), day).filter(F.col("loan_id").isNotNull())
+    with_ids = serving.new_serving_rows(batch.select("loan_id", "processed_date"), served_scores(spark, sf_dir))
+    return with_ids.select("id", "loan_id", "processed_date")
+
+
+def _valid_batch(spark: SparkSession, sf_dir: str, day) -> DataFrame:
+    s = scored(spark, sf_dir)
+    valid = serving.without_violations(s, serving.constraint_violations(s))
+    return serving.serving_scored_rows(valid, day)
+
+
+def publish_score_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The serving scores after publishing this batch as the latest date's snapshot."""
+    day = run_date(spark, sf_dir)
+    existing = served_scores(spark, sf_dir)
+    return serving.replace_snapshot(existing, serving.new_serving_rows(_valid_batch(spark, sf_dir, day), existing), day)
+
+
+def serving_score_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    day = run_date(spark, sf_dir)
+    return serving.merge_scores(served_scores(spark, sf_dir), _valid_batch(spark, sf_dir, day), day)
+
+
+def append_kpi_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return serving.append_kpi_snapshot(
+        summaries.kpi_summary(scored(spark, sf_dir)), served_kpis(spark, sf_dir), run_date(spark, sf_dir)
+    )
+
+
+def kpi_history_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return serving.kpi_history_latest(served_kpis(spark, sf_dir))
+
+
+def score_history_kpi(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return serving.score_history_kpi(served_scores(spark, sf_dir))
+
+
+def risk_distribution_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return serving.risk_distribution_by_date(served_scores(spark, sf_dir))
+
+
+def serving_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return serving.serving_row_counts(served_scores(spark, sf_dir), served_kpis(spark, sf_dir))
