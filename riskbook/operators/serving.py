@@ -10,7 +10,6 @@ window ever spans all rows.
 from __future__ import annotations
 
 import datetime as _dt
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -113,18 +112,29 @@ def without_violations(scored: DataFrame, violations: DataFrame) -> DataFrame:
     return scored.join(bad, ["source_file", "line_no"], "left_anti")
 
 
-def _fold(text: str | None) -> str | None:
-    if text is None:
-        return None
-    decomposed = unicodedata.normalize("NFD", text.casefold())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).rstrip(" ")
+def _fold_key_udf():
+    """A vectorised UDF giving the case- and accent-blind form of a key: Unicode
+    case folding, canonical decomposition with combining marks dropped, and
+    trailing spaces removed.  Spark has no built-in for the folded text itself
+    (its collations compare under such rules but return the original), so
+    this small helper runs per Arrow batch; it is self-contained so that
+    executors need nothing but the standard library to run it."""
 
+    def fold(texts: pd.Series) -> pd.Series:
+        import unicodedata
 
-@F.pandas_udf(T.StringType())
-def fold_key(texts: pd.Series) -> pd.Series:
-    """Case- and accent-blind form of a key: Unicode case folding, canonical
-    decomposition with combining marks dropped, trailing spaces removed."""
-    return texts.map(_fold, na_action="ignore")
+        def one(text):
+            decomposed = unicodedata.normalize("NFD", text.casefold())
+            return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).rstrip(" ")
+
+        return texts.map(one, na_action="ignore")
+
+    return F.pandas_udf(fold, T.StringType())
+
+
+def fold_key(col) -> Column:
+    """The compared form of a serving key (see :func:`_fold_key_udf`)."""
+    return _fold_key_udf()(col)
 
 
 def unique_key_violations(batch: DataFrame, existing: DataFrame, run_date: _dt.date) -> DataFrame:

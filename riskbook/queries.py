@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.operators import checks, cleaning, profiling, reports, scoring, serving, summaries
-from riskbook.plans import layers
+from riskbook.plans import daily, layers
 from riskbook.sources.landing import landing_date, read_landed_lines, read_table
 from riskbook.sources.store import TableStore, materialize, new_version, shared_root
 
@@ -38,9 +38,11 @@ def scored(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scoring.score_loans(materialize(silver(spark, sf_dir)))
 
 
-def run_store(spark: SparkSession, database: str = "riskbook") -> TableStore:
-    """A table store in a new folder under the shared checkpoint location."""
-    return TableStore(spark, f"{shared_root(spark)}/riskbook/{new_version()}", database)
+def run_store(spark: SparkSession) -> TableStore:
+    """A table store in a new folder under the shared checkpoint location, with
+    its own catalog database, so that runs never touch one another's tables."""
+    version = new_version()
+    return TableStore(spark, f"{shared_root(spark)}/riskbook/{version}", f"riskbook_{version.replace('-', '_')}")
 
 
 # Gold summaries -------------------------------------------------------------
@@ -297,3 +299,38 @@ def risk_distribution_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def serving_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return serving.serving_row_counts(served_scores(spark, sf_dir), served_kpis(spark, sf_dir))
+
+
+# Daily runs, backfills and refreshes -------------------------------------------
+
+def daily_risk_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole daily job for the latest landing date, publishing on success."""
+    return daily.daily_risk_run(
+        spark, landed(spark, sf_dir), run_store(spark), run_date(spark, sf_dir),
+        existing_scores=served_scores(spark, sf_dir), publish=True,
+    )
+
+
+def dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    store = run_store(spark)
+    portfolio = materialize(scored(spark, sf_dir))
+    return daily.dashboard_refresh(spark, portfolio, store, run_date(spark, sf_dir))
+
+
+def backfill_daily_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    table = daily.backfill_daily_runs(bronze(spark, sf_dir), run_store(spark))
+    return table.select(*[c for c in table.columns if c != "processed_date"], "processed_date")
+
+
+def backfill_daily_kpi(spark: SparkSession, sf_dir: str) -> DataFrame:
+    table = daily.backfill_daily_kpi(bronze(spark, sf_dir), run_store(spark))
+    return table.select("processed_date", *[c for c in table.columns if c != "processed_date"])
+
+
+def incremental_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two incremental runs over the landing files: the second finds every file
+    already ingested and adds nothing, so the table ends as one full load."""
+    store = run_store(spark)
+    daily.incremental_bronze_ingest(landed(spark, sf_dir), store)
+    table = daily.incremental_bronze_ingest(landed(spark, sf_dir), store)
+    return table.select(*landed(spark, sf_dir).columns, "ingestion_timestamp")

@@ -120,6 +120,25 @@ class TableStore:
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
         return self.table(name)
 
+    def replace_partitions(self, df: DataFrame, name: str, part_col: str) -> DataFrame:
+        """Write ``df`` partitioned by ``part_col`` in one job and point each
+        written partition of table ``name`` at its new files; partitions
+        absent from ``df`` are kept.  One write, then one catalog update per
+        partition value (a date: a few hundred per year at most)."""
+        self._ensure_partitioned(df, name, part_col)
+        location = f"{self.root}/{name}/_parts/_v={new_version()}"
+        columns = [f.name for f in self.table(name).schema.fields if f.name != part_col]
+        df.select(*columns, part_col).write.format(self.fmt).partitionBy(part_col).save(location)
+        written = self.spark.read.format(self.fmt).load(location).select(part_col).distinct().collect()
+        for row in written:
+            value = row[0]
+            spec = f"PARTITION (`{part_col}` = {_sql_literal(value)})"
+            path = f"{location}/{part_col}={value}"
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {spec} LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} {spec} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        return self.table(name)
+
     def append_partition(self, df: DataFrame, name: str, part_col: str, value) -> None:
         """Add ``df``'s rows to partition ``part_col = value`` in a new file set."""
         self._ensure_partitioned(df, name, part_col)
