@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskbook.operators import checks, cleaning, profiling, reports, scoring, serving, summaries
 from riskbook.plans import daily, layers
 from riskbook.sources.landing import landing_date, read_landed_lines, read_table
+from riskbook.streaming import landing as streams
 from riskbook.sources.store import TableStore, materialize, new_version, shared_root
 
 
@@ -334,3 +335,38 @@ def incremental_bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     daily.incremental_bronze_ingest(landed(spark, sf_dir), store)
     table = daily.incremental_bronze_ingest(landed(spark, sf_dir), store)
     return table.select(*landed(spark, sf_dir).columns, "ingestion_timestamp")
+
+
+# Streams -----------------------------------------------------------------------
+
+def _landing_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return streams.read_landing_stream(spark, sf_dir, "loan_applications.parquet")
+
+
+def _stream_store(spark: SparkSession) -> tuple[TableStore, str]:
+    store = run_store(spark)
+    return store, f"{store.root}/_checkpoints"
+
+
+def stream_silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    store, checkpoint = _stream_store(spark)
+    streams.run_silver_upsert(spark, _landing_stream(spark, sf_dir), store, f"{checkpoint}/silver")
+    return streams.silver_from_survivors(store)
+
+
+def stream_fixed_bound_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    store, checkpoint = _stream_store(spark)
+    streams.run_silver_upsert(spark, _landing_stream(spark, sf_dir), store, f"{checkpoint}/silver")
+    return streams.scores_from_survivors(store)
+
+
+def stream_daily_application_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    store, checkpoint = _stream_store(spark)
+    streams.run_daily_counts(spark, _landing_stream(spark, sf_dir), store, f"{checkpoint}/daily")
+    return store.table("stream_daily_application_counts")
+
+
+def stream_reject_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    store, checkpoint = _stream_store(spark)
+    streams.run_reject_quarantine(spark, _landing_stream(spark, sf_dir), store, f"{checkpoint}/rejects")
+    return store.table("stream_rejected")
