@@ -188,6 +188,8 @@ def assign_row_ids(rows: DataFrame, order_col: str, start_after: Column) -> Data
 
 def max_id(existing: DataFrame) -> Column:
     """The largest stored id, 0 when there is none (a scalar subquery)."""
+    if "id" not in existing.columns:
+        return F.lit(0).cast("bigint")
     return existing.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
 
 
