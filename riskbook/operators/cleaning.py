@@ -66,16 +66,23 @@ def drop_incomplete(parsed: DataFrame) -> DataFrame:
     return parsed.filter(complete())
 
 
-def latest_per_loan(rows: DataFrame, key: str = "loan_id") -> DataFrame:
-    """Keep one row per ``key`` (NULL is one key): the greatest by SURVIVOR_ORDER.
+def latest_per_loan(rows: DataFrame, key: str = "loan_id", eligible: Column | None = None) -> DataFrame:
+    """Keep one row per ``key`` (NULL is one key): the greatest by SURVIVOR_ORDER
+    among rows where ``eligible`` holds (all rows when it is None).
 
     Rows sharing file and line are identical copies, so the survivor is unique
     up to a copy.  Implemented as a grouped ``max`` of a struct whose leading
     fields are the survivor order, which Spark pre-aggregates per map task.
+    Ineligible rows enter the aggregate as NULL, which ``max`` skips, rather
+    than through a filter: a filter would be pushed down into the scan and
+    take the parsing with it, while this way parsing runs wherever the rows
+    are, after any repartitioning.
     """
     rest = [c for c in rows.columns if c != key and c not in SURVIVOR_ORDER]
-    best = F.max(F.struct(*SURVIVOR_ORDER, *rest)).alias("_best")
-    picked = rows.groupBy(key).agg(best)
+    candidate = F.struct(*SURVIVOR_ORDER, *rest)
+    if eligible is not None:
+        candidate = F.when(eligible, candidate)
+    picked = rows.groupBy(key).agg(F.max(candidate).alias("_best")).filter(F.col("_best").isNotNull())
     return picked.select(key, *[F.col("_best")[c].alias(c) for c in rows.columns if c != key]).select(
         *rows.columns
     )
@@ -114,7 +121,7 @@ def apply_rules(rows: DataFrame, rules=VALUE_RULES) -> DataFrame:
 
 def deduplicated_loans(bronze: DataFrame) -> DataFrame:
     """Parsed, complete rows reduced to one survivor per loan id, before the rules."""
-    return latest_per_loan(drop_incomplete(parse_loans(bronze)))
+    return latest_per_loan(parse_loans(bronze), eligible=complete())
 
 
 def clean_loans(bronze: DataFrame, at: Column | None = None) -> DataFrame:
