@@ -513,3 +513,9 @@ FROM served_loan_scores GROUP BY processed_date
 UNION ALL
 SELECT 'kpi_summary', run_date, count(*) FROM served_kpi_summary GROUP BY run_date
 """
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'customer_risk_score' AS tbl, count(*) AS rows FROM served_loan_scores
+UNION ALL
+SELECT 'kpi_summary', count(*) FROM served_kpi_summary
+"""

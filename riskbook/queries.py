@@ -17,6 +17,7 @@ from riskbook.operators import checks, cleaning, profiling, reports, scoring, se
 from riskbook.plans import daily, layers
 from riskbook.sources.landing import landing_date, read_landed_lines, read_table
 from riskbook.streaming import landing as streams
+from riskbook.sources import serving_tables
 from riskbook.sources.store import TableStore, materialize, new_version, shared_root
 
 
@@ -370,3 +371,22 @@ def stream_reject_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     store, checkpoint = _stream_store(spark)
     streams.run_reject_quarantine(spark, _landing_stream(spark, sf_dir), store, f"{checkpoint}/rejects")
     return store.table("stream_rejected")
+
+
+# Catalog and serving-table reports ---------------------------------------------
+
+def catalog_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build bronze, silver and gold for the folder, then list the run's tables
+    with format, row count and comment."""
+    store = run_store(spark)
+    b = layers.bronze_ingest(landed(spark, sf_dir), store)
+    layers.gold_scoring(layers.silver_clean(b, store), store)
+    return serving_tables.catalog_report(spark, store.database)
+
+
+def table_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Row count of each stored serving table."""
+    return serving_tables.table_row_counts({
+        "customer_risk_score": served_scores(spark, sf_dir),
+        "kpi_summary": served_kpis(spark, sf_dir),
+    })

@@ -158,3 +158,19 @@ def test_streams_match_batch_over_several_files(spark):
     batch_rejects = cleaning.rejected_rows(df)
     assert store.table("stream_rejected").exceptAll(batch_rejects).count() == 0
     assert batch_rejects.exceptAll(store.table("stream_rejected")).count() == 0
+
+
+def test_serving_tables_created_and_appended_by_name(spark):
+    from riskbook.sources import serving_tables
+
+    database = f"s_{new_version().replace('-', '_')}"
+    root = tempfile.mkdtemp(prefix="riskbook-serving-")
+    created = serving_tables.create_serving_tables(spark, database, root)
+    assert len(created) == 7
+    assert serving_tables.create_serving_tables(spark, database, root) == []
+    kpi = spark.createDataFrame([(5, 1, dt.date(2026, 3, 1))], "total_customers long, total_defaults long, run_date date")
+    serving_tables.append_rows(serving_tables.to_serving_table(kpi, "kpi_summary"), f"{database}.kpi_summary")
+    serving_tables.append_rows(serving_tables.to_serving_table(kpi, "kpi_summary"), f"{database}.kpi_summary")
+    assert spark.table(f"{database}.kpi_summary").count() == 2
+    report = {r["table_name"]: r["rows"] for r in serving_tables.catalog_report(spark, database).collect()}
+    assert report["kpi_summary"] == 2 and report["financial_risk_summary"] == 0

@@ -45,6 +45,7 @@ CASES = {
     "risk_distribution_by_date": (q.risk_distribution_by_date, sql.RISK_DISTRIBUTION_BY_DATE_SQL),
     "kpi_history_latest": (q.kpi_history_latest, sql.KPI_HISTORY_LATEST_SQL),
     "serving_row_counts": (q.serving_row_counts, sql.SERVING_ROW_COUNTS_SQL),
+    "table_row_counts": (q.table_row_counts, sql.TABLE_ROW_COUNTS_SQL),
 }
 
 
