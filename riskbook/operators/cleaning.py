@@ -66,9 +66,11 @@ def drop_incomplete(parsed: DataFrame) -> DataFrame:
     return parsed.filter(complete())
 
 
-def latest_per_loan(rows: DataFrame, key: str = "loan_id", eligible: Column | None = None) -> DataFrame:
-    """Keep one row per ``key`` (NULL is one key): the greatest by SURVIVOR_ORDER
-    among rows where ``eligible`` holds (all rows when it is None).
+def latest_per_loan(rows: DataFrame, key: str = "loan_id", eligible: Column | None = None,
+                    group: tuple = ()) -> DataFrame:
+    """Keep one row per ``key`` (NULL is one key), within each value of the
+    ``group`` columns: the greatest by SURVIVOR_ORDER among rows where
+    ``eligible`` holds (all rows when it is None).
 
     Rows sharing file and line are identical copies, so the survivor is unique
     up to a copy.  Implemented as a grouped ``max`` of a struct whose leading
@@ -78,12 +80,13 @@ def latest_per_loan(rows: DataFrame, key: str = "loan_id", eligible: Column | No
     take the parsing with it, while this way parsing runs wherever the rows
     are, after any repartitioning.
     """
-    rest = [c for c in rows.columns if c != key and c not in SURVIVOR_ORDER]
+    keys = [*group, key]
+    rest = [c for c in rows.columns if c not in keys and c not in SURVIVOR_ORDER]
     candidate = F.struct(*SURVIVOR_ORDER, *rest)
     if eligible is not None:
         candidate = F.when(eligible, candidate)
-    picked = rows.groupBy(key).agg(F.max(candidate).alias("_best")).filter(F.col("_best").isNotNull())
-    return picked.select(key, *[F.col("_best")[c].alias(c) for c in rows.columns if c != key]).select(
+    picked = rows.groupBy(*keys).agg(F.max(candidate).alias("_best")).filter(F.col("_best").isNotNull())
+    return picked.select(*keys, *[F.col("_best")[c].alias(c) for c in rows.columns if c not in keys]).select(
         *rows.columns
     )
 
@@ -152,10 +155,12 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
     )
     ok = complete([f"_p_{r}" for r in RAW_NUMERIC_FIELDS])
     parsed = parsed.withColumn("_complete", ok)
+    # Incomplete rows enter the max as NULL instead of being filtered out, so
+    # the parsing is not pushed down into the scan (see latest_per_loan).
     survivors = (
-        parsed.filter("_complete")
-        .groupBy(F.col("LoanID"))
-        .agg(F.max(F.struct(*SURVIVOR_ORDER)).alias("_k"))
+        parsed.groupBy(F.col("LoanID"))
+        .agg(F.max(F.when(F.col("_complete"), F.struct(*SURVIVOR_ORDER))).alias("_k"))
+        .filter(F.col("_k").isNotNull())
         .select(
             F.col("_k.source_file").alias("source_file"),
             F.col("_k.line_no").alias("line_no"),

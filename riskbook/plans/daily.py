@@ -18,13 +18,13 @@ from riskbook.functions.bands import risk_category
 from riskbook.functions.measures import defaults, exact_avg, loans, ratio_pct, risk_counts
 from riskbook.operators import checks, reports, serving
 from riskbook.operators.cleaning import (
-    SURVIVOR_ORDER,
     apply_rules,
-    drop_incomplete,
+    complete,
+    latest_per_loan,
     parse_loans,
     stamp_ingestion,
 )
-from riskbook.operators.scoring import normalized, raw_score
+from riskbook.operators.scoring import raw_score
 from riskbook.plans import layers
 from riskbook.schema import FEATURES, SILVER_FIELDS
 from riskbook.sources.landing import landing_date
@@ -116,10 +116,8 @@ def daily_batches(bronze: DataFrame) -> DataFrame:
     Deduplication is keyed by (landing date, loan id) and the feature bounds
     are one row per landing date, joined back by date.
     """
-    parsed = drop_incomplete(parse_loans(bronze)).withColumn("processed_date", landing_date("source_file"))
-    rest = [c for c in parsed.columns if c not in ("loan_id", "processed_date", *SURVIVOR_ORDER)]
-    picked = parsed.groupBy("processed_date", "loan_id").agg(F.max(F.struct(*SURVIVOR_ORDER, *rest)).alias("_b"))
-    deduped = picked.select("processed_date", "loan_id", *[F.col(f"_b.{c}").alias(c) for c in (*SURVIVOR_ORDER, *rest)])
+    parsed = parse_loans(bronze).withColumn("processed_date", landing_date("source_file"))
+    deduped = latest_per_loan(parsed, eligible=complete(), group=("processed_date",))
     silver = apply_rules(deduped)
     aggs = []
     for f in FEATURES:
