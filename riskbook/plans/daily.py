@@ -61,6 +61,32 @@ def publish_score_snapshot(scored: DataFrame, existing: DataFrame, store: TableS
                                    "processed_date", run_date)
 
 
+def seed_serving_scores(history: DataFrame, store: TableStore) -> DataFrame:
+    """Load an existing serving history into the store's serving table, one
+    partition per processing date, in a single write."""
+    return store.replace_partitions(history.select(*serving.SERVING_OUTPUT_COLUMNS), SERVING_SCORES_TABLE,
+                                    "processed_date")
+
+
+def upsert_scores(scored: DataFrame, store: TableStore, run_date: _dt.date) -> DataFrame:
+    """Merge ``scored`` into the serving table by (loan_id, processed_date).
+
+    Violating rows go to the quarantine.  Only run_date's partition can
+    change, so the merged rows of that date are written as one new version
+    of that partition: updates and inserts become visible together.
+    """
+    violations = serving.constraint_violations(scored)
+    store.replace_partition(
+        violations.withColumn("processed_date", F.lit(run_date).cast("date")),
+        SERVING_QUARANTINE_TABLE, "processed_date", run_date,
+    )
+    batch = serving.serving_scored_rows(serving.without_violations(scored, violations), run_date)
+    existing = store.table(SERVING_SCORES_TABLE)
+    merged = serving.merge_scores(existing, batch, run_date)
+    day_rows = merged.filter(F.col("processed_date") == F.lit(run_date).cast("date"))
+    return store.replace_partition(day_rows, SERVING_SCORES_TABLE, "processed_date", run_date)
+
+
 def daily_risk_run(spark: SparkSession, landed: DataFrame, store: TableStore, run_date: _dt.date,
                    existing_scores: DataFrame | None = None, publish: bool = False) -> DataFrame:
     """Bronze, silver and gold for one run date, validating after each layer

@@ -269,16 +269,26 @@ def _valid_batch(spark: SparkSession, sf_dir: str, day) -> DataFrame:
     return serving.serving_scored_rows(valid, day)
 
 
+def _seeded_store(spark: SparkSession, sf_dir: str) -> tuple[TableStore, DataFrame]:
+    """A run store whose serving table starts as the stored serving history."""
+    store = run_store(spark)
+    return store, daily.seed_serving_scores(served_scores(spark, sf_dir), store)
+
+
 def publish_score_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The serving scores after publishing this batch as the latest date's snapshot."""
+    """The serving table after publishing this batch as the latest landing
+    date's snapshot (violations quarantined, that date replaced)."""
     day = run_date(spark, sf_dir)
-    existing = served_scores(spark, sf_dir)
-    return serving.replace_snapshot(existing, serving.new_serving_rows(_valid_batch(spark, sf_dir, day), existing), day)
+    store, existing = _seeded_store(spark, sf_dir)
+    table = daily.publish_score_snapshot(scored(spark, sf_dir), existing, store, day)
+    return table.select(*serving.SERVING_OUTPUT_COLUMNS)
 
 
 def serving_score_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The serving table after merging this batch into the latest landing date."""
     day = run_date(spark, sf_dir)
-    return serving.merge_scores(served_scores(spark, sf_dir), _valid_batch(spark, sf_dir, day), day)
+    store, _ = _seeded_store(spark, sf_dir)
+    return daily.upsert_scores(scored(spark, sf_dir), store, day).select(*serving.SERVING_OUTPUT_COLUMNS)
 
 
 def append_kpi_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,8 +58,13 @@ def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """A table stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
+    """A table stored as ``<folder>/<name>.parquet``; wall-clock timestamps are
+    read as timestamps in the session time zone (UTC for this library)."""
+    df = spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
+    return df.select(*[
+        F.col(f.name).cast("timestamp").alias(f.name) if f.dataType.typeName() == "timestamp_ntz" else F.col(f.name)
+        for f in df.schema.fields
+    ])
 
 
 def landing_date(source_file_col: str = "source_file"):
