@@ -14,7 +14,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from riskbook.functions.parsing import parse_typed, trim_spaces
 from riskbook.schema import (
@@ -137,6 +136,22 @@ def clean_loans(bronze: DataFrame, at: Column | None = None) -> DataFrame:
     return kept.withColumn("processed_timestamp", stamp).select(*SILVER_FIELDS)
 
 
+def expand_copies(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
+    """Turn each row into ``count_col`` identical rows.
+
+    A line landed millions of times would otherwise be re-expanded by a
+    single task; counts are first cut into chunks of at most ``chunk``,
+    the chunks are spread across tasks, and each chunk is expanded there.
+    """
+    n = F.col(count_col)
+    chunked = df.filter(n > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
+    sized = chunked.withColumn("_size", F.least(F.lit(chunk), n - F.col("_chunk") * chunk).cast("int"))
+    spread_out = sized.repartition("_chunk", *[c for c in df.columns if c != count_col][:2])
+    return spread_out.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_size")))).drop(
+        "_chunk", "_size", "_one", count_col
+    )
+
+
 def rejected_rows(bronze: DataFrame) -> DataFrame:
     """Every bronze row that does not become a silver row, with the first reason.
 
@@ -145,17 +160,20 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
     ``rule_failed`` (detail: the rules broken).  Bronze rows = silver rows +
     rejected rows.
 
-    The survivor keys join back on (source_file, line_no), which is near-unique,
-    so the placeholder id does not concentrate rows in one task.
+    Identical copies of a line are first counted (map-side combined), so a
+    line landed many times costs one row until the copies are re-expanded
+    in chunks at the end; the survivor keys join back on (source_file,
+    line_no), which identifies a line's content.
     """
     raw_cols = list(RAW_FIELDS) + list(LINEAGE_FIELDS)
-    parsed = bronze.select(
-        *raw_cols,
+    lines = bronze.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    parsed = lines.select(
+        *raw_cols, "_copies",
         *[parse_typed(F.col(r), RAW_NUMERIC_TYPES[r]).alias(f"_p_{r}") for r in RAW_NUMERIC_FIELDS],
     )
     ok = complete([f"_p_{r}" for r in RAW_NUMERIC_FIELDS])
     parsed = parsed.withColumn("_complete", ok)
-    # Incomplete rows enter the max as NULL instead of being filtered out, so
+    # Incomplete lines enter the max as NULL instead of being filtered out, so
     # the parsing is not pushed down into the scan (see latest_per_loan).
     survivors = (
         parsed.groupBy(F.col("LoanID"))
@@ -168,26 +186,31 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
         )
     )
     flagged = parsed.join(survivors, ["source_file", "line_no"], "left")
-    # Copies of one line are identical, so any one of them may be the kept one.
-    copy_no = F.row_number().over(Window.partitionBy("source_file", "line_no").orderBy(F.lit(1)))
-    flagged = flagged.withColumn("_copy", copy_no)
     typed = {CANONICAL_NAMES[r]: F.col(f"_p_{r}") for r in RAW_NUMERIC_FIELDS}
     missing = F.array_compact(
         F.array(*[F.when(F.col(f"_p_{r}").isNull(), F.lit(r)) for r in RAW_NUMERIC_FIELDS])
     )
-    is_kept = F.col("_survivor").isNotNull() & (F.col("_copy") == 1)
-    reason = (
-        F.when(~F.col("_complete"), F.lit("unparsable_numeric"))
-        .when(~is_kept, F.lit("duplicate_id"))
-        .when(~passes_all_rules(columns=typed), F.lit("rule_failed"))
+    no_detail = F.array().cast("array<string>")
+    survivor = F.col("_survivor").isNotNull()
+    copies = F.col("_copies")
+
+    def emit(reason: str, detail: Column, n: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), detail.alias("detail"), n.cast("bigint").alias("n"))
+
+    # What each distinct line contributes: (reason, detail, how many rows).
+    outcomes = (
+        F.when(~F.col("_complete"), F.array(emit("unparsable_numeric", missing, copies)))
+        .when(~survivor, F.array(emit("duplicate_id", no_detail, copies)))
+        .otherwise(F.array(
+            emit("duplicate_id", no_detail, copies - 1),
+            emit("rule_failed", failed_rules(columns=typed),
+                 F.when(passes_all_rules(columns=typed), F.lit(0)).otherwise(F.lit(1))),
+        ))
     )
-    detail = (
-        F.when(~F.col("_complete"), missing)
-        .when(~is_kept, F.array().cast("array<string>"))
-        .otherwise(failed_rules(columns=typed))
+    per_reason = flagged.select(*raw_cols, F.explode(outcomes).alias("_o")).select(
+        *raw_cols, F.col("_o.reason").alias("reason"), F.col("_o.detail").alias("detail"), F.col("_o.n").alias("_n")
     )
-    out = flagged.select(*raw_cols, reason.alias("reason"), detail.alias("detail"))
-    return out.filter(F.col("reason").isNotNull())
+    return expand_copies(per_reason, "_n").select(*raw_cols, "reason", "detail")
 
 
 def rule_failure_counts(checked: DataFrame, rules=VALUE_RULES) -> DataFrame:
