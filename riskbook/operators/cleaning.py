@@ -38,21 +38,27 @@ def stamp_ingestion(raw: DataFrame, at: Column | None = None) -> DataFrame:
     return raw.withColumn("ingestion_timestamp", at if at is not None else F.current_timestamp())
 
 
-def parsed_columns() -> list[Column]:
-    """Canonical, typed loan columns computed from the raw headers."""
+def parsed_columns(categories=None) -> list[Column]:
+    """Canonical, typed loan columns computed from the raw headers.
+
+    ``categories`` limits the category columns carried along (all when None);
+    the numeric columns are always parsed, since cleaning needs every one.
+    """
     cols = [F.col("LoanID").alias("loan_id")]
     for raw in RAW_FIELDS[1:]:
         name = CANONICAL_NAMES[raw]
         if raw in RAW_NUMERIC_TYPES:
             cols.append(parse_typed(raw, RAW_NUMERIC_TYPES[raw]).alias(name))
-        else:
+        elif categories is None or name in categories:
             cols.append(trim_spaces(raw).alias(name))
     return cols
 
 
-def parse_loans(bronze: DataFrame) -> DataFrame:
-    """Typed, trimmed loan rows with lineage, one per bronze row."""
-    return bronze.select(*parsed_columns(), *LINEAGE_FIELDS)
+def parse_loans(bronze: DataFrame, categories=None) -> DataFrame:
+    """Typed, trimmed loan rows with lineage, one per bronze row.  Category
+    columns not in ``categories`` (when given) are left out, so the scan
+    never reads them."""
+    return bronze.select(*parsed_columns(categories), *LINEAGE_FIELDS)
 
 
 def complete(col_names=NUMERIC_FIELDS) -> Column:
@@ -121,19 +127,24 @@ def apply_rules(rows: DataFrame, rules=VALUE_RULES) -> DataFrame:
     return rows.filter(passes_all_rules(rules))
 
 
-def deduplicated_loans(bronze: DataFrame) -> DataFrame:
+def deduplicated_loans(bronze: DataFrame, categories=None) -> DataFrame:
     """Parsed, complete rows reduced to one survivor per loan id, before the rules."""
-    return latest_per_loan(parse_loans(bronze), eligible=complete())
+    return latest_per_loan(parse_loans(bronze, categories), eligible=complete())
 
 
-def clean_loans(bronze: DataFrame, at: Column | None = None) -> DataFrame:
+def clean_loans(bronze: DataFrame, at: Column | None = None, categories=None) -> DataFrame:
     """The silver table: parse, trim, drop incomplete rows, deduplicate, apply
     the rules (in that order; a failing survivor is not replaced), stamp
     ``processed_timestamp``.
+
+    ``categories`` narrows the category columns carried through the shuffle
+    to those a caller needs (all when None).  The survivor depends only on
+    the survivor order, so the rows kept are the same either way.
     """
-    kept = apply_rules(deduplicated_loans(bronze))
+    kept = apply_rules(deduplicated_loans(bronze, categories))
     stamp = at if at is not None else F.current_timestamp()
-    return kept.withColumn("processed_timestamp", stamp).select(*SILVER_FIELDS)
+    out = kept.withColumn("processed_timestamp", stamp)
+    return out.select(*[c for c in SILVER_FIELDS if c in out.columns])
 
 
 def expand_copies(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:

@@ -30,14 +30,16 @@ def bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaning.stamp_ingestion(landed(spark, sf_dir))
 
 
-def silver(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return cleaning.clean_loans(bronze(spark, sf_dir))
+def silver(spark: SparkSession, sf_dir: str, categories=None) -> DataFrame:
+    """Silver rows; ``categories`` narrows the category columns carried."""
+    return cleaning.clean_loans(bronze(spark, sf_dir), categories=categories)
 
 
-def scored(spark: SparkSession, sf_dir: str) -> DataFrame:
+def scored(spark: SparkSession, sf_dir: str, categories=None) -> DataFrame:
     """The scored portfolio.  Silver is checkpointed first: the batch bounds and
-    the per-loan scores both read it, so cleaning runs once."""
-    return scoring.score_loans(materialize(silver(spark, sf_dir)))
+    the per-loan scores both read it, so cleaning runs once.  Reports pass the
+    category columns they group by, and only those are read and shuffled."""
+    return scoring.score_loans(materialize(silver(spark, sf_dir, categories)))
 
 
 def run_store(spark: SparkSession) -> TableStore:
@@ -50,89 +52,89 @@ def run_store(spark: SparkSession) -> TableStore:
 # Gold summaries -------------------------------------------------------------
 
 def kpi_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.kpi_summary(scored(spark, sf_dir))
+    return summaries.kpi_summary(scored(spark, sf_dir, ()))
 
 
 def loan_default_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.loan_default_summary(scored(spark, sf_dir))
+    return summaries.loan_default_summary(scored(spark, sf_dir, ("loan_purpose",)))
 
 
 def loan_purpose_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.loan_purpose_risk(scored(spark, sf_dir))
+    return summaries.loan_purpose_risk(scored(spark, sf_dir, ("loan_purpose",)))
 
 
 def employment_risk_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.employment_risk_summary(scored(spark, sf_dir))
+    return summaries.employment_risk_summary(scored(spark, sf_dir, ("employment_type",)))
 
 
 def credit_score_risk_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.credit_score_risk_summary(scored(spark, sf_dir))
+    return summaries.credit_score_risk_summary(scored(spark, sf_dir, ()))
 
 
 def financial_risk_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return summaries.financial_risk_summary(scored(spark, sf_dir))
+    return summaries.financial_risk_summary(scored(spark, sf_dir, ()))
 
 
 # Dashboard datasets ---------------------------------------------------------
 
 def kpi_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.kpi_cards(scored(spark, sf_dir))
+    return reports.kpi_cards(scored(spark, sf_dir, ()))
 
 
 def risk_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.risk_distribution(scored(spark, sf_dir))
+    return reports.risk_distribution(scored(spark, sf_dir, ()))
 
 
 def default_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.default_overview(scored(spark, sf_dir))
+    return reports.default_overview(scored(spark, sf_dir, ()))
 
 
 def loan_amount_box(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.loan_amount_box(scored(spark, sf_dir))
+    return reports.loan_amount_box(scored(spark, sf_dir, ()))
 
 
 def loan_amount_box_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.loan_amount_box_approx(scored(spark, sf_dir))
+    return reports.loan_amount_box_approx(scored(spark, sf_dir, ()))
 
 
 def default_by_interest_band(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.default_by_interest_band(scored(spark, sf_dir))
+    return reports.default_by_interest_band(scored(spark, sf_dir, ()))
 
 
 def top_risk_loans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.top_risk_loans(scored(spark, sf_dir))
+    return reports.top_risk_loans(scored(spark, sf_dir, ("loan_purpose",)))
 
 
 def age_risk_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.age_risk_matrix(scored(spark, sf_dir))
+    return reports.age_risk_matrix(scored(spark, sf_dir, ()))
 
 
 def credit_risk_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.credit_risk_matrix(scored(spark, sf_dir))
+    return reports.credit_risk_matrix(scored(spark, sf_dir, ()))
 
 
 def default_by_education(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.default_by_education(scored(spark, sf_dir))
+    return reports.default_by_education(scored(spark, sf_dir, ("education",)))
 
 
 def default_by_marital_status(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.default_by_marital_status(scored(spark, sf_dir))
+    return reports.default_by_marital_status(scored(spark, sf_dir, ("marital_status",)))
 
 
 def mortgage_cosigner_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.mortgage_cosigner_impact(scored(spark, sf_dir))
+    return reports.mortgage_cosigner_impact(scored(spark, sf_dir, ("has_mortgage", "has_cosigner")))
 
 
 def score_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.score_statistics(scored(spark, sf_dir))
+    return reports.score_statistics(scored(spark, sf_dir, ()))
 
 
 def high_vs_low_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.high_vs_low_risk(scored(spark, sf_dir))
+    return reports.high_vs_low_risk(scored(spark, sf_dir, ()))
 
 
 def purpose_default_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return reports.purpose_default_ranking(scored(spark, sf_dir))
+    return reports.purpose_default_ranking(scored(spark, sf_dir, ("loan_purpose",)))
 
 
 # Scoring --------------------------------------------------------------------
@@ -143,20 +145,20 @@ def gold_customer_risk_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feature_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return scoring.feature_bounds(silver(spark, sf_dir))
+    return scoring.feature_bounds(silver(spark, sf_dir, ()))
 
 
 def normalized_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return scoring.normalized_features(silver(spark, sf_dir))
+    return scoring.normalized_features(silver(spark, sf_dir, ()))
 
 
 def rescaled_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return scoring.rescaled_scores(silver(spark, sf_dir))
+    return scoring.rescaled_scores(silver(spark, sf_dir, ()))
 
 
 def score_with_configured_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scoring.score_with_configuration(
-        silver(spark, sf_dir), read_table(spark, sf_dir, "score_factors"), read_table(spark, sf_dir, "risk_bands")
+        silver(spark, sf_dir, ()), read_table(spark, sf_dir, "score_factors"), read_table(spark, sf_dir, "risk_bands")
     )
 
 
@@ -293,7 +295,7 @@ def serving_score_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def append_kpi_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     return serving.append_kpi_snapshot(
-        summaries.kpi_summary(scored(spark, sf_dir)), served_kpis(spark, sf_dir), run_date(spark, sf_dir)
+        summaries.kpi_summary(scored(spark, sf_dir, ())), served_kpis(spark, sf_dir), run_date(spark, sf_dir)
     )
 
 
