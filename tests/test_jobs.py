@@ -153,6 +153,13 @@ def test_streams_match_batch_over_several_files(spark):
     stream_silver = streams.silver_from_survivors(store).drop("processed_timestamp")
     assert stream_silver.exceptAll(batch_silver).count() == 0
     assert batch_silver.exceptAll(stream_silver).count() == 0
+    from riskbook.operators.scoring import fixed_bound_score
+
+    batch_scores = fixed_bound_score(batch_silver, streams.DEFAULT_STREAM_BOUNDS).select(
+        "loan_id", "risk_score", "risk_category")
+    stream_scores = streams.scores_from_survivors(store)
+    assert stream_scores.exceptAll(batch_scores).count() == 0
+    assert batch_scores.exceptAll(stream_scores).count() == 0
     stream = streams.read_landing_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
     streams.run_reject_quarantine(spark, stream, store, os.path.join(store.root, "_ck_rejects"))
     batch_rejects = cleaning.rejected_rows(df)
