@@ -38,6 +38,9 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headed landing CSV files with every field read as text.
 
+    White space, case and quotes inside values are kept; an empty field
+    reads as NULL.
+
     ``source_file`` comes from each file's metadata.  Spark splits files for
     parallel reads, so a line's number within its file is not known here;
     ``line_no`` is NULL and the file path alone identifies the source.
@@ -47,7 +50,6 @@ def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
         .csv(path)
     )
     return df.select(

@@ -181,3 +181,52 @@ def test_serving_tables_created_and_appended_by_name(spark):
     assert spark.table(f"{database}.kpi_summary").count() == 2
     report = {r["table_name"]: r["rows"] for r in serving_tables.catalog_report(spark, database).collect()}
     assert report["kpi_summary"] == 2 and report["financial_risk_summary"] == 0
+
+
+def test_stream_daily_counts_restart_and_late_rows(spark):
+    rows = landed_rows()
+    # A late line for an early day arrives in the last file.
+    rows.append(raw_row("LATE", submitted=T0 - dt.timedelta(days=30), source="landing/dt=2026-03-10/f9.csv", line=5))
+    df = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    landing = tempfile.mkdtemp(prefix="riskbook-landing-")
+    df.filter(~F.col("source_file").contains("f9")).coalesce(1).write.parquet(os.path.join(landing, "a"))
+    store = store_for(spark)
+    checkpoint = os.path.join(store.root, "_ck_daily")
+    stream = streams.read_landing_stream(spark, os.path.join(landing, "a"), "*.parquet")
+    streams.run_daily_counts(spark, stream, store, checkpoint)
+    first = store.table("stream_daily_application_counts").collect()
+    # Restarting from the checkpoint with no new files changes nothing.
+    streams.run_daily_counts(spark, streams.read_landing_stream(spark, os.path.join(landing, "a"), "*.parquet"),
+                             store, checkpoint)
+    assert sorted(store.table("stream_daily_application_counts").collect()) == sorted(first)
+    parsed = cleaning.parse_loans(df)
+    valid = cleaning.complete() & F.coalesce(cleaning.passes_all_rules(), F.lit(False))
+    expected = parsed.groupBy(F.to_date("submitted_at").alias("submission_date")).agg(
+        F.count(F.lit(1)).alias("landed_rows"), F.count_if(valid).alias("valid_rows"),
+        F.count_if(valid & (F.col("default_flag") == 1)).alias("defaulted_rows"))
+    late = df.filter(F.col("source_file").contains("f9"))
+    late.coalesce(1).write.parquet(os.path.join(landing, "a", "late"))
+    os.link(next(os.path.join(landing, "a", "late", n) for n in os.listdir(os.path.join(landing, "a", "late"))
+                 if n.endswith(".parquet")), os.path.join(landing, "a", "zz-late.parquet"))
+    streams.run_daily_counts(spark, streams.read_landing_stream(spark, os.path.join(landing, "a"), "*.parquet"),
+                             store, checkpoint)
+    got = store.table("stream_daily_application_counts")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_landing_csv_round_trip_keeps_text(spark):
+    from riskbook.schema import RAW_FIELDS
+    from riskbook.sources.landing import read_landing_csv
+
+    rows = [raw_row("Q1", education="Bachelor's", purpose="  Auto "), raw_row("Q2", education="Master’s", age=" 36 "),
+            raw_row("Q3", income="", employment=None)]
+    df = spark.createDataFrame(rows, BRONZE_SCHEMA).select(*RAW_FIELDS, "submitted_at")
+    folder = os.path.join(tempfile.mkdtemp(prefix="riskbook-csv-"), "landing")
+    (df.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(folder))
+    back = read_landing_csv(spark, folder)
+    assert back.filter(F.col("source_file").isNull()).count() == 0
+    got = sorted(back.select(*RAW_FIELDS).collect())
+    # CSV has no distinct spelling for an empty field: it reads back as NULL.
+    want = sorted(df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in RAW_FIELDS]).collect())
+    assert got == want
