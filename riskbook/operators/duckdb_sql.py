@@ -519,3 +519,21 @@ SELECT 'customer_risk_score' AS tbl, count(*) AS rows FROM served_loan_scores
 UNION ALL
 SELECT 'kpi_summary', count(*) FROM served_kpi_summary
 """
+
+SCORE_DRIFT_BY_DATE_SQL = f"""
+WITH d AS (
+  SELECT processed_date, count(*) AS loans, {_avg('risk_score')} AS avg_risk_score,
+    {_rate("sum(CASE WHEN risk_category = 'High Risk' THEN 1 ELSE 0 END)", 'count(*)')} AS high_risk_share_pct
+  FROM served_loan_scores GROUP BY processed_date
+)
+SELECT processed_date, loans, avg_risk_score, high_risk_share_pct,
+  round(avg_risk_score - lag(avg_risk_score) OVER (ORDER BY processed_date), 2) AS avg_score_change,
+  round(high_risk_share_pct - lag(high_risk_share_pct) OVER (ORDER BY processed_date), 2) AS high_share_change
+FROM d
+"""
+
+DEFAULT_BY_LOAN_TERM_SQL = SCORED_LOANS_CTES + f"""
+SELECT loan_term, count(loan_id) AS total_loans, CAST(sum(default_flag) AS BIGINT) AS total_defaults,
+  {_rate('sum(default_flag)', 'count(loan_id)')} AS default_rate_pct
+FROM scored GROUP BY loan_term
+"""

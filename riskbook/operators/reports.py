@@ -225,3 +225,8 @@ def purpose_default_ranking(scored: DataFrame) -> DataFrame:
         ((F.col("default_rank") == 1) & rate.isNotNull()).alias("is_highest"),
         F.coalesce(rate == lowest, F.lit(False)).alias("is_lowest"),
     )
+
+
+def default_by_loan_term(scored: DataFrame) -> DataFrame:
+    """Loans, defaults and default rate per loan term (months)."""
+    return _rate_table(["loan_term"], scored)

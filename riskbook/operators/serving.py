@@ -304,3 +304,24 @@ def serving_row_counts(served_scores: DataFrame, served_kpi: DataFrame) -> DataF
     kpi = served_kpi.groupBy(F.col("run_date").alias("snapshot_date")).agg(
         F.count(F.lit(1)).alias("rows")).select(F.lit("kpi_summary").alias("table_name"), "snapshot_date", "rows")
     return scores.unionByName(kpi)
+
+
+def score_drift_by_date(served: DataFrame) -> DataFrame:
+    """Per snapshot date: loans, average score and High Risk share, and how each
+    moved since the previous published date (NULL for the first date).
+
+    The per-date rows are aggregated first; the window that looks back one
+    date runs over one row per calendar day.
+    """
+    daily = served.groupBy("processed_date").agg(
+        F.count(F.lit(1)).alias("loans"),
+        exact_avg("risk_score").alias("avg_risk_score"),
+        F.count_if(F.col("risk_category") == "High Risk").alias("_high"),
+    ).select("processed_date", "loans", "avg_risk_score", ratio_pct("_high", "loans").alias("high_risk_share_pct"))
+    by_date = Window.orderBy("processed_date")
+    return daily.select(
+        "*",
+        F.round(F.col("avg_risk_score") - F.lag("avg_risk_score").over(by_date), 2).alias("avg_score_change"),
+        F.round(F.col("high_risk_share_pct") - F.lag("high_risk_share_pct").over(by_date), 2)
+        .alias("high_share_change"),
+    )

@@ -402,3 +402,13 @@ def table_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "customer_risk_score": served_scores(spark, sf_dir),
         "kpi_summary": served_kpis(spark, sf_dir),
     })
+
+
+# Further portfolio views -------------------------------------------------------
+
+def score_drift_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return serving.score_drift_by_date(served_scores(spark, sf_dir))
+
+
+def default_by_loan_term(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return reports.default_by_loan_term(scored(spark, sf_dir, ()))

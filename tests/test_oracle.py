@@ -46,6 +46,8 @@ CASES = {
     "kpi_history_latest": (q.kpi_history_latest, sql.KPI_HISTORY_LATEST_SQL),
     "serving_row_counts": (q.serving_row_counts, sql.SERVING_ROW_COUNTS_SQL),
     "table_row_counts": (q.table_row_counts, sql.TABLE_ROW_COUNTS_SQL),
+    "score_drift_by_date": (q.score_drift_by_date, sql.SCORE_DRIFT_BY_DATE_SQL),
+    "default_by_loan_term": (q.default_by_loan_term, sql.DEFAULT_BY_LOAN_TERM_SQL),
 }
 
 
