@@ -1,4 +1,4 @@
-"""The serving store's contract: typed snapshot rows, constraint and key
+"""The serving store's rules: typed snapshot rows, constraint and key
 checks, surrogate ids, and the history of published snapshots.
 
 Row ids are assigned like a distributed ``zipWithIndex``: rows are range

@@ -124,8 +124,20 @@ class TableStore:
         """Write ``df`` partitioned by ``part_col`` in one job and point each
         written partition of table ``name`` at its new files; partitions
         absent from ``df`` are kept.  One write, then one catalog update per
-        partition value (a date: a few hundred per year at most)."""
-        self._ensure_partitioned(df, name, part_col)
+        partition value (a date: a few hundred per year at most).  A table
+        that does not exist yet is created over the written folder and its
+        partitions are discovered in one catalog operation."""
+        if not self.exists(name):
+            location = f"{self.root}/{name}/_v={new_version()}"
+            columns = [c for c in df.columns if c != part_col]
+            df.select(*columns, part_col).write.format(self.fmt).partitionBy(part_col).save(location)
+            part_type = df.schema[part_col].dataType.simpleString()
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(name)} ({_ddl(df.select(*columns))}, `{part_col}` {part_type}) "
+                f"USING {self.fmt} PARTITIONED BY (`{part_col}`) LOCATION '{location}'"
+            )
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+            return self.table(name)
         location = f"{self.root}/{name}/_parts/_v={new_version()}"
         columns = [f.name for f in self.table(name).schema.fields if f.name != part_col]
         df.select(*columns, part_col).write.format(self.fmt).partitionBy(part_col).save(location)
