@@ -33,9 +33,12 @@ from riskbook.schema import (
 SURVIVOR_ORDER = ("submitted_at", "source_file", "line_no")
 
 
-def stamp_ingestion(raw: DataFrame, at: Column | None = None) -> DataFrame:
-    """Add ``ingestion_timestamp``, one value for the whole run."""
-    return raw.withColumn("ingestion_timestamp", at if at is not None else F.current_timestamp())
+def stamp_ingestion(raw: DataFrame, at: Column | None = None, source: str | None = None) -> DataFrame:
+    """Add ``ingestion_timestamp``, one value for the whole run.  With
+    ``source``, ``source_file`` is set to that configured path (for inputs
+    that do not record their own file)."""
+    stamped = raw.withColumn("ingestion_timestamp", at if at is not None else F.current_timestamp())
+    return stamped.withColumn("source_file", F.lit(source)) if source is not None else stamped
 
 
 def parsed_columns(categories=None) -> list[Column]:

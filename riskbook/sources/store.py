@@ -44,6 +44,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """A stored layer read by path."""
+    return spark.read.format(fmt).load(path)
+
+
 def new_version() -> str:
     """A sortable, unique version tag."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
