@@ -382,7 +382,7 @@ def stream_daily_application_counts(spark: SparkSession, sf_dir: str) -> DataFra
 def stream_reject_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     store, checkpoint = _stream_store(spark)
     streams.run_reject_quarantine(spark, _landing_stream(spark, sf_dir), store, f"{checkpoint}/rejects")
-    return store.table("stream_rejected")
+    return streams.quarantine(store)
 
 
 # Catalog and serving-table reports ---------------------------------------------

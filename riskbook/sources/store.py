@@ -146,7 +146,8 @@ class TableStore:
         location = f"{self.root}/{name}/_parts/_v={new_version()}"
         columns = [f.name for f in self.table(name).schema.fields if f.name != part_col]
         df.select(*columns, part_col).write.format(self.fmt).partitionBy(part_col).save(location)
-        written = self.spark.read.format(self.fmt).load(location).select(part_col).distinct().collect()
+        schema = self.table(name).select(*columns, part_col).schema
+        written = self.spark.read.format(self.fmt).schema(schema).load(location).select(part_col).distinct().collect()
         for row in written:
             value = row[0]
             spec = f"PARTITION (`{part_col}` = {_sql_literal(value)})"

@@ -163,8 +163,8 @@ def test_streams_match_batch_over_several_files(spark):
     stream = streams.read_landing_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
     streams.run_reject_quarantine(spark, stream, store, os.path.join(store.root, "_ck_rejects"))
     batch_rejects = cleaning.rejected_rows(df)
-    assert store.table("stream_rejected").exceptAll(batch_rejects).count() == 0
-    assert batch_rejects.exceptAll(store.table("stream_rejected")).count() == 0
+    assert streams.quarantine(store).exceptAll(batch_rejects).count() == 0
+    assert batch_rejects.exceptAll(streams.quarantine(store)).count() == 0
 
 
 def test_serving_tables_created_and_appended_by_name(spark):
