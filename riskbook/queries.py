@@ -27,6 +27,7 @@ def landed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landed lines stamped with this run's ingestion time (not written)."""
     return cleaning.stamp_ingestion(landed(spark, sf_dir))
 
 
@@ -52,88 +53,109 @@ def run_store(spark: SparkSession) -> TableStore:
 # Gold summaries -------------------------------------------------------------
 
 def kpi_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One portfolio row: loans, defaults, default rate, four averages, loans per category."""
     return summaries.kpi_summary(scored(spark, sf_dir, ()))
 
 
 def loan_default_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per loan purpose: loans, defaults, default rate, average amount and rate."""
     return summaries.loan_default_summary(scored(spark, sf_dir, ("loan_purpose",)))
 
 
 def loan_purpose_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per loan purpose and risk category: loans, average score and defaults."""
     return summaries.loan_purpose_risk(scored(spark, sf_dir, ("loan_purpose",)))
 
 
 def employment_risk_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per employment type: loans, defaults, default rate, average score and income."""
     return summaries.employment_risk_summary(scored(spark, sf_dir, ("employment_type",)))
 
 
 def credit_score_risk_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per credit score band and risk category: loans, defaults and average score."""
     return summaries.credit_score_risk_summary(scored(spark, sf_dir, ()))
 
 
 def financial_risk_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per risk category: average amount, rate, debt-to-income and income; loans, defaults, rate."""
     return summaries.financial_risk_summary(scored(spark, sf_dir, ()))
 
 
 # Dashboard datasets ---------------------------------------------------------
 
 def kpi_cards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nine executive-summary cards as (metric, card_order, value)."""
     return reports.kpi_cards(scored(spark, sf_dir, ()))
 
 
 def risk_distribution(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans and share per risk category."""
     return reports.risk_distribution(scored(spark, sf_dir, ()))
 
 
 def default_overview(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count and share of defaulted and performing loans."""
     return reports.default_overview(scored(spark, sf_dir, ()))
 
 
 def loan_amount_box(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loan-amount box plot per default flag, with exact quartiles."""
     return reports.loan_amount_box(scored(spark, sf_dir, ()))
 
 
 def loan_amount_box_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loan-amount box plot per default flag, quartiles from a bounded-memory sketch."""
     return reports.loan_amount_box_approx(scored(spark, sf_dir, ()))
 
 
 def default_by_interest_band(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans, defaults and default rate per interest-rate band."""
     return reports.default_by_interest_band(scored(spark, sf_dir, ()))
 
 
 def top_risk_loans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten highest-scoring loans."""
     return reports.top_risk_loans(scored(spark, sf_dir, ("loan_purpose",)))
 
 
 def age_risk_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans by age group and risk category; six rows, empty cells 0."""
     return reports.age_risk_matrix(scored(spark, sf_dir, ()))
 
 
 def credit_risk_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans by credit score band and risk category; five rows, empty cells 0."""
     return reports.credit_risk_matrix(scored(spark, sf_dir, ()))
 
 
 def default_by_education(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans, defaults and default rate per education level."""
     return reports.default_by_education(scored(spark, sf_dir, ("education",)))
 
 
 def default_by_marital_status(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans, defaults, default rate and share of all defaults per marital status."""
     return reports.default_by_marital_status(scored(spark, sf_dir, ("marital_status",)))
 
 
 def mortgage_cosigner_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Default figures by mortgage, by co-signer and by both."""
     return reports.mortgage_cosigner_impact(scored(spark, sf_dir, ("has_mortgage", "has_cosigner")))
 
 
 def score_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, mean, sample standard deviation and range of the score."""
     return reports.score_statistics(scored(spark, sf_dir, ()))
 
 
 def high_vs_low_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """High versus Low Risk averages of amount, rate and income, in percent."""
     return reports.high_vs_low_risk(scored(spark, sf_dir, ()))
 
 
 def purpose_default_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loan purposes ranked by default rate, highest and lowest flagged."""
     return reports.purpose_default_ranking(scored(spark, sf_dir, ("loan_purpose",)))
 
 
@@ -145,18 +167,22 @@ def gold_customer_risk_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def feature_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Minimum and maximum of the six scoring features over silver."""
     return scoring.feature_bounds(silver(spark, sf_dir, ()))
 
 
 def normalized_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each silver loan's six features scaled to 0-1 against the batch bounds."""
     return scoring.normalized_features(silver(spark, sf_dir, ()))
 
 
 def rescaled_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scores divided by the batch's highest raw score, times 100, then categorised."""
     return scoring.rescaled_scores(silver(spark, sf_dir, ()))
 
 
 def score_with_configured_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scores and categories from the weight and band configuration tables."""
     return scoring.score_with_configuration(
         silver(spark, sf_dir, ()), read_table(spark, sf_dir, "score_factors"), read_table(spark, sf_dir, "risk_bands")
     )
@@ -165,56 +191,68 @@ def score_with_configured_factors(spark: SparkSession, sf_dir: str) -> DataFrame
 # Cleaning and profiling -----------------------------------------------------
 
 def rejected_applications(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every landed line that does not reach silver, with the first reason."""
     return cleaning.rejected_rows(bronze(spark, sf_dir))
 
 
 def rule_failure_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per value rule, how many deduplicated loans break it."""
     return cleaning.rule_failure_counts(cleaning.deduplicated_loans(bronze(spark, sf_dir)))
 
 
 def raw_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per raw field: NULLs, blanks, parseable numbers, distinct values, longest value."""
     return profiling.raw_column_profile(landed(spark, sf_dir))
 
 
 def duplicate_loan_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids landed on two or more lines, with versions, files and time spread."""
     return profiling.duplicate_loan_ids(landed(spark, sf_dir))
 
 
 def categorical_value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows per raw value of the seven category fields, with the trimmed form."""
     return profiling.categorical_value_counts(landed(spark, sf_dir))
 
 
 def late_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per landing date: rows, late rows, largest lag and late share."""
     return profiling.late_arrivals(landed(spark, sf_dir))
 
 
 def layer_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows in bronze, silver and the scored table."""
     b = bronze(spark, sf_dir)
     s = cleaning.clean_loans(b)
     return checks.layer_row_counts(b, s, scoring.score_loans(s))
 
 
 def validate_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Checks of the bronze layer against the landed lines."""
     return checks.validate_bronze(landed(spark, sf_dir), bronze(spark, sf_dir))
 
 
 def validate_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Checks of the silver layer: NULLs, unique ids, rules, finite values, schema."""
     return checks.validate_silver(silver(spark, sf_dir))
 
 
 # Layer jobs (write and register tables) --------------------------------------
 
 def bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write and register bronze; the table as written."""
     return layers.bronze_ingest(landed(spark, sf_dir), run_store(spark))
 
 
 def silver_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write and register bronze and silver; the silver table as written."""
     store = run_store(spark)
     b = layers.bronze_ingest(landed(spark, sf_dir), store)
     return layers.silver_clean(b, store)
 
 
 def gold_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write and register bronze, silver and the seven gold tables; the scored table."""
     store = run_store(spark)
     b = layers.bronze_ingest(landed(spark, sf_dir), store)
     s = layers.silver_clean(b, store)
@@ -222,6 +260,7 @@ def gold_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def validate_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the gold layer, then check it: tables exist, summaries add up to the KPI row."""
     store = run_store(spark)
     b = layers.bronze_ingest(landed(spark, sf_dir), store)
     s = layers.silver_clean(b, store)
@@ -237,28 +276,34 @@ def run_date(spark: SparkSession, sf_dir: str):
 
 
 def served_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored serving history of scored loans."""
     return read_table(spark, sf_dir, "served_loan_scores")
 
 
 def served_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored history of published KPI rows."""
     return read_table(spark, sf_dir, "served_kpi_summary")
 
 
 def serving_scored_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scored loans in serving shape and types for the run date."""
     return serving.serving_scored_rows(scored(spark, sf_dir), run_date(spark, sf_dir))
 
 
 def constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scored loans the serving constraints would reject, one row per broken constraint."""
     return serving.constraint_violations(scored(spark, sf_dir))
 
 
 def unique_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Batch rows whose case- and accent-blind serving key collides."""
     day = run_date(spark, sf_dir)
     batch = serving.serving_scored_rows(scored(spark, sf_dir), day)
     return serving.unique_key_violations(batch, served_scores(spark, sf_dir), day)
 
 
 def assign_row_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Surrogate ids for the run's serving rows, continuing after the largest stored id."""
     day = run_date(spark, sf_dir)
     batch = serving.serving_scored_rows(scored(spark, sf_dir), day).filter(F.col("loan_id").isNotNull())
     with_ids = serving.new_serving_rows(batch.select("loan_id", "processed_date"), served_scores(spark, sf_dir))
@@ -294,24 +339,29 @@ def serving_score_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def append_kpi_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The KPI history with this run's row appended."""
     return serving.append_kpi_snapshot(
         summaries.kpi_summary(scored(spark, sf_dir, ())), served_kpis(spark, sf_dir), run_date(spark, sf_dir)
     )
 
 
 def kpi_history_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last published KPI row per run date, with its re-run count."""
     return serving.kpi_history_latest(served_kpis(spark, sf_dir))
 
 
 def score_history_kpi(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Portfolio KPIs for every published snapshot date."""
     return serving.score_history_kpi(served_scores(spark, sf_dir))
 
 
 def risk_distribution_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans and share per risk category for every snapshot date."""
     return serving.risk_distribution_by_date(served_scores(spark, sf_dir))
 
 
 def serving_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows of the stored serving tables per snapshot date."""
     return serving.serving_row_counts(served_scores(spark, sf_dir), served_kpis(spark, sf_dir))
 
 
@@ -332,11 +382,13 @@ def dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def backfill_daily_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every landing date cleaned and scored as its own batch, one snapshot per date."""
     table = daily.backfill_daily_runs(bronze(spark, sf_dir), run_store(spark))
     return table.select(*[c for c in table.columns if c != "processed_date"], "processed_date")
 
 
 def backfill_daily_kpi(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The KPI row of every landing date, each scored as its own batch."""
     table = daily.backfill_daily_kpi(bronze(spark, sf_dir), run_store(spark))
     return table.select("processed_date", *[c for c in table.columns if c != "processed_date"])
 
@@ -362,24 +414,28 @@ def _stream_store(spark: SparkSession) -> tuple[TableStore, str]:
 
 
 def stream_silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver kept current from the landing stream."""
     store, checkpoint = _stream_store(spark)
     streams.run_silver_upsert(spark, _landing_stream(spark, sf_dir), store, f"{checkpoint}/silver")
     return streams.silver_from_survivors(store)
 
 
 def stream_fixed_bound_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fixed-bound scores kept current from the landing stream."""
     store, checkpoint = _stream_store(spark)
     streams.run_silver_upsert(spark, _landing_stream(spark, sf_dir), store, f"{checkpoint}/silver")
     return streams.scores_from_survivors(store)
 
 
 def stream_daily_application_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Landed, valid and defaulted applications per submission day, from the stream."""
     store, checkpoint = _stream_store(spark)
     streams.run_daily_counts(spark, _landing_stream(spark, sf_dir), store, f"{checkpoint}/daily")
     return store.table("stream_daily_application_counts")
 
 
 def stream_reject_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The reject quarantine kept current from the landing stream."""
     store, checkpoint = _stream_store(spark)
     streams.run_reject_quarantine(spark, _landing_stream(spark, sf_dir), store, f"{checkpoint}/rejects")
     return streams.quarantine(store)
@@ -407,8 +463,10 @@ def table_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Further portfolio views -------------------------------------------------------
 
 def score_drift_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per snapshot date, average score and High Risk share and their change since the previous date."""
     return serving.score_drift_by_date(served_scores(spark, sf_dir))
 
 
 def default_by_loan_term(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans, defaults and default rate per loan term."""
     return reports.default_by_loan_term(scored(spark, sf_dir, ()))
