@@ -32,8 +32,17 @@ def defaults(flag_col: str = "default_flag") -> Column:
 
 
 def exact_avg(col: Column | str, places: int = 2) -> Column:
-    """Average computed in decimal, rounded half up, returned as a double."""
-    return F.round(F.avg(_c(col).cast(EXACT_DECIMAL)), places).cast("double")
+    """Average computed in decimal, rounded half up, returned as a double.
+
+    A value too large for the decimal type (only possible for absurd inputs
+    that still pass the rules, such as an income of 1e30) would be lost by
+    the decimal average, so the group then falls back to a double average.
+    """
+    value = _c(col)
+    as_decimal = value.try_cast(EXACT_DECIMAL)
+    exact = F.round(F.avg(as_decimal), places).cast("double")
+    approximate = F.round(F.avg(value.cast("double")), places)
+    return F.when(F.count(as_decimal) == F.count(value), exact).otherwise(approximate)
 
 
 def ratio_pct(numerator: Column | str, denominator: Column | str) -> Column:

@@ -204,3 +204,13 @@ def test_expand_copies_restores_multiplicity(spark):
     got = {r["k"]: r["c"] for r in out.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
     assert got == {"a": 50, "b": 1, "d": 7}
     assert out.columns == ["k", "v"]
+
+
+def test_exact_average_is_exact_and_survives_huge_values(spark):
+    from riskbook.functions.measures import exact_avg
+
+    # Three values whose double sum is inexact: the decimal average is 0.015 -> 0.02.
+    df = spark.createDataFrame([("a", 0.005), ("a", 0.015), ("a", 0.025), ("b", 1e30), ("b", 1.0)], "g string, x double")
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(exact_avg("x").alias("m")).collect()}
+    assert got["a"] == 0.02
+    assert got["b"] == 5e29
