@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,15 +125,23 @@ DASHBOARD_DATASETS = {
 }
 
 
-def dashboard_refresh(spark: SparkSession, scored: DataFrame, store: TableStore, run_date: _dt.date) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, scored: DataFrame, store: TableStore, run_date: _dt.date,
+                      workers: int = 4) -> DataFrame:
     """Store every dashboard dataset as run_date's partition of its own table
-    (other dates kept) and report (dataset, run_date, rows)."""
-    written = []
+    (other dates kept) and report (dataset, run_date, rows).
+
+    The datasets are independent small jobs over the same scored rows, so a
+    few are written at a time."""
     day = F.lit(run_date).cast("date")
-    for name, build in DASHBOARD_DATASETS.items():
+
+    def write(name: str) -> tuple:
+        build = DASHBOARD_DATASETS[name]
         table = store.replace_partition(build(scored).withColumn("run_date", day), f"dashboard_{name}",
                                         "run_date", run_date)
-        written.append((name, run_date, table.where(F.col("run_date") == day).count()))
+        return name, run_date, table.where(F.col("run_date") == day).count()
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        written = list(pool.map(write, DASHBOARD_DATASETS))
     return spark.createDataFrame(written, "dataset string, run_date date, rows bigint")
 
 

@@ -9,6 +9,7 @@ columnar table instead of replaying cleaning and scoring six times.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 
@@ -47,13 +48,22 @@ def silver_clean(bronze: DataFrame, store: TableStore, at: Column | None = None,
     return table
 
 
+def write_all(store: TableStore, frames: dict[str, DataFrame], workers: int = 4) -> dict[str, DataFrame]:
+    """Write independent tables concurrently.  Each is a small job on its own,
+    so running a few at once keeps the cluster busy instead of waiting on
+    one job's scheduling and commit at a time."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(store.replace, df, name) for name, df in frames.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def gold_scoring(silver: DataFrame, store: TableStore) -> dict[str, DataFrame]:
     """Score silver against its own bounds, write the scored table, then the six
     summaries from the stored scored table; all seven are registered."""
     scored = store.replace(score_loans(silver), gold_table_name("customer_risk_score"))
+    written = write_all(store, {gold_table_name(n): build(scored) for n, build in GOLD_SUMMARIES.items()})
     tables = {"customer_risk_score": scored}
-    for name, build in GOLD_SUMMARIES.items():
-        tables[name] = store.replace(build(scored), gold_table_name(name))
+    tables.update({name: written[gold_table_name(name)] for name in GOLD_SUMMARIES})
     return tables
 
 
