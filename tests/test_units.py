@@ -214,3 +214,49 @@ def test_exact_average_is_exact_and_survives_huge_values(spark):
     got = {r["g"]: r["m"] for r in df.groupBy("g").agg(exact_avg("x").alias("m")).collect()}
     assert got["a"] == 0.02
     assert got["b"] == 5e29
+
+
+def _scored_row(**over):
+    base = dict(loan_id="S1", age=30, income=50000.0, loan_amount=10000.0, credit_score=600, months_employed=12,
+                num_credit_lines=2, interest_rate=10.0, loan_term=36, dti_ratio=0.5, education="PhD",
+                employment_type="Full-time", marital_status="Single", has_mortgage="Yes", has_dependents="No",
+                loan_purpose="Auto", has_cosigner="No", default_flag=0, submitted_at=T0, source_file="f.csv",
+                line_no=1, processed_timestamp=T0, risk_score=50.0, risk_category="Medium Risk")
+    base.update(over)
+    return base
+
+
+SCORED_SCHEMA = ("loan_id string, age int, income double, loan_amount double, credit_score int, "
+                 "months_employed int, num_credit_lines int, interest_rate double, loan_term int, dti_ratio double, "
+                 "education string, employment_type string, marital_status string, has_mortgage string, "
+                 "has_dependents string, loan_purpose string, has_cosigner string, default_flag int, "
+                 "submitted_at timestamp, source_file string, line_no bigint, processed_timestamp timestamp, "
+                 "risk_score double, risk_category string")
+
+
+def test_constraint_violations_one_row_per_broken_constraint(spark):
+    # Deliberately out-of-contract scored rows, made up for the test.
+    rows = [
+        _scored_row(line_no=1),
+        _scored_row(line_no=2, loan_id=None, age=300, loan_term=-1),
+        _scored_row(line_no=3, loan_id="X" * 21, income=1e10, dti_ratio=99.99995, marital_status="M" * 31),
+        _scored_row(line_no=4, has_cosigner="Maybe!", risk_category="Severe", interest_rate=999.995),
+    ]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], SCORED_SCHEMA)
+    got = sorted((r["line_no"], r["constraint_name"]) for r in serving.constraint_violations(df).collect())
+    assert got == [
+        (2, "age_range"), (2, "loan_id_not_null"), (2, "loan_term_range"),
+        (3, "dti_ratio_precision"), (3, "income_precision"), (3, "loan_id_length"), (3, "marital_status_length"),
+        (4, "has_cosigner_length"), (4, "interest_rate_precision"), (4, "risk_category_enum"),
+    ]
+
+
+def test_serving_rows_narrow_types_half_up(spark):
+    rows = [_scored_row(income=1234.565, dti_ratio=0.12345, risk_score=40.005, age=40000)]
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], SCORED_SCHEMA)
+    out = serving.serving_scored_rows(df, dt.date(2026, 3, 31)).first()
+    assert float(out["income"]) == 1234.57
+    assert float(out["dti_ratio"]) == 0.1235
+    assert float(out["risk_score"]) == 40.01
+    assert out["age"] is None
+    assert out["processed_date"] == dt.date(2026, 3, 31)
