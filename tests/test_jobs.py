@@ -230,3 +230,26 @@ def test_landing_csv_round_trip_keeps_text(spark):
     # CSV has no distinct spelling for an empty field: it reads back as NULL.
     want = sorted(df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in RAW_FIELDS]).collect())
     assert got == want
+
+
+def test_validate_bronze_and_gold_flag_corruption(spark):
+    # Deliberately corrupted layers, made up for the test.
+    landed = spark.createDataFrame(landed_rows(), BRONZE_SCHEMA)
+    bronze = cleaning.stamp_ingestion(landed).limit(5).withColumn("source_file", F.lit(None).cast("string"))
+    result = {r["check"]: r for r in checks.validate_bronze(landed, bronze).collect()}
+    assert result["non_empty"]["passed"]
+    assert not result["row_count_matches_source"]["passed"]
+    assert result["lineage_filled"]["actual"] == "5" and not result["lineage_filled"]["passed"]
+
+    store = store_for(spark)
+    silver = cleaning.clean_loans(cleaning.stamp_ingestion(landed))
+    gold = layers.gold_scoring(silver, store)
+    good = {r["check"]: r["passed"] for r in checks.validate_gold(spark, gold).collect()}
+    assert len(good) == 17 and all(good.values())
+    broken = dict(gold)
+    broken["loan_purpose_risk"] = None
+    broken["loan_default_summary"] = gold["loan_default_summary"].withColumn("total_loans", F.col("total_loans") + 1)
+    bad = {r["check"]: r for r in checks.validate_gold(spark, broken).collect()}
+    assert bad["exists:loan_purpose_risk"]["actual"] == "false"
+    assert bad["loans_total:loan_purpose_risk"]["actual"] == "null"
+    assert not bad["loans_total:loan_default_summary"]["passed"]
