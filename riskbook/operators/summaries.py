@@ -8,7 +8,6 @@ group per task.  All share the measures of :mod:`riskbook.functions.measures`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskbook.functions.bands import credit_band
 from riskbook.functions.measures import defaults, exact_avg, loans, ratio_pct, risk_counts
