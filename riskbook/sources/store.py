@@ -75,6 +75,7 @@ class TableStore:
         self.root = root.rstrip("/")
         self.database = database
         self.fmt = fmt
+        self.last_count = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
     def qualified(self, name: str) -> str:
@@ -96,8 +97,13 @@ class TableStore:
             observed = Observation(f"{name}_rows")
             df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
         df.write.format(self.fmt).save(location)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING {self.fmt} LOCATION '{location}'")
+        if self.exists(name) and self.table(name).schema == df.schema:
+            # Same schema: one catalog operation swaps the table to the new files.
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING {self.fmt} LOCATION '{location}'")
         if observed is not None:
             log.info("%s: %s rows written", name, observed.get["rows"])
             self.last_count = observed.get["rows"]
