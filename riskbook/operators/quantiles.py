@@ -48,7 +48,8 @@ def exact_quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
             F.lit(0),
         ).alias("start"),
     )
-    sizes = vals.groupBy(group).agg(F.count(F.lit(1)).alias("n"))
+    # Group sizes from the bucket totals: no further pass over the values.
+    sizes = per_bucket.groupBy(group).agg(F.sum("bc").alias("n"))
     # Target 0-based ranks: floor(pos) and the next one, for each quartile.
     targets = sizes.select(
         group, "n",
