@@ -43,3 +43,19 @@ def test_report_scan_skips_unused_categories(spark):
     plan = plan_text(df)
     assert "LoanPurpose" in plan
     assert "Education" not in plan and "MaritalStatus" not in plan
+
+
+def test_dedup_combines_hot_ids_before_the_shuffle(spark):
+    # One made-up id carries a third of all lines.
+    from riskbook.operators import cleaning
+    from riskbook.schema import BRONZE_SCHEMA
+    from tests.test_units import raw_row
+
+    rows = [raw_row("HOT", income=str(100 + i), line=i) for i in range(60)]
+    rows += [raw_row(f"K{i}", line=1000 + i) for i in range(120)]
+    bronze = cleaning.stamp_ingestion(spark.createDataFrame(rows, BRONZE_SCHEMA))
+    silver = cleaning.clean_loans(bronze)
+    plan = plan_text(silver)
+    assert "partial_max" in plan
+    hot = silver.filter("loan_id = 'HOT'").collect()
+    assert len(hot) == 1 and hot[0]["income"] == 159.0
