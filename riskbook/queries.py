@@ -376,6 +376,7 @@ def daily_risk_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store every dashboard dataset as the latest landing date's snapshot; rows written per dataset."""
     store = run_store(spark)
     portfolio = materialize(scored(spark, sf_dir))
     return daily.dashboard_refresh(spark, portfolio, store, run_date(spark, sf_dir))
