@@ -161,11 +161,6 @@ def purpose_default_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # Scoring --------------------------------------------------------------------
 
-def gold_customer_risk_score(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The scored portfolio, computed lazily (no tables written)."""
-    return scored(spark, sf_dir)
-
-
 def feature_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Minimum and maximum of the six scoring features over silver."""
     return scoring.feature_bounds(silver(spark, sf_dir, ()))
@@ -310,12 +305,6 @@ def assign_row_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_ids.select("id", "loan_id", "processed_date")
 
 
-def _valid_batch(spark: SparkSession, sf_dir: str, day) -> DataFrame:
-    s = scored(spark, sf_dir)
-    valid = serving.without_violations(s, serving.constraint_violations(s))
-    return serving.serving_scored_rows(valid, day)
-
-
 def _seeded_store(spark: SparkSession, sf_dir: str) -> tuple[TableStore, DataFrame]:
     """A run store whose serving table starts as the stored serving history."""
     store = run_store(spark)

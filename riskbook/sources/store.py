@@ -162,16 +162,3 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} {spec} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
         return self.table(name)
-
-    def append_partition(self, df: DataFrame, name: str, part_col: str, value) -> None:
-        """Add ``df``'s rows to partition ``part_col = value`` in a new file set."""
-        self._ensure_partitioned(df, name, part_col)
-        if not self.table(name).where(F.col(part_col) == F.lit(value)).limit(1).count():
-            self.replace_partition(df, name, part_col, value)
-            return
-        partitions = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)} "
-                                    f"PARTITION (`{part_col}` = {_sql_literal(value)})")
-        location = [r for r in partitions.collect() if r[0] == "Location"][0][1]
-        columns = [f.name for f in self.table(name).schema.fields if f.name != part_col]
-        df.select(*columns).write.format(self.fmt).mode("append").save(location)
-        self.spark.catalog.refreshTable(f"{self.database}.{name}")

@@ -253,3 +253,23 @@ def test_validate_bronze_and_gold_flag_corruption(spark):
     assert bad["exists:loan_purpose_risk"]["actual"] == "false"
     assert bad["loans_total:loan_purpose_risk"]["actual"] == "null"
     assert not bad["loans_total:loan_default_summary"]["passed"]
+
+
+def test_publish_matches_lazy_snapshot_replace(spark):
+    store = store_for(spark)
+    landed = spark.createDataFrame(landed_rows(), BRONZE_SCHEMA)
+    scored = layers.gold_scoring(cleaning.clean_loans(cleaning.stamp_ingestion(landed)), store)["customer_risk_score"]
+    day = dt.date(2026, 3, 10)
+    serving_store = store_for(spark)
+    history = daily.seed_serving_scores(daily.publish_score_snapshot(scored, scored.limit(0), store, dt.date(2026, 3, 9)),
+                                        serving_store)
+    preview = serving.replace_snapshot(
+        history,
+        serving.new_serving_rows(serving.serving_scored_rows(
+            serving.without_violations(scored, serving.constraint_violations(scored)), day), history),
+        day,
+    )
+    expected = preview.select([c for c in serving.SERVING_OUTPUT_COLUMNS if c != "created_at"]).collect()
+    published = daily.publish_score_snapshot(scored, history, serving_store, day)
+    cols = [c for c in serving.SERVING_OUTPUT_COLUMNS if c != "created_at"]
+    assert sorted(published.select(cols).collect()) == sorted(expected)
