@@ -260,3 +260,22 @@ def test_serving_rows_narrow_types_half_up(spark):
     assert float(out["risk_score"]) == 40.01
     assert out["age"] is None
     assert out["processed_date"] == dt.date(2026, 3, 31)
+
+
+def test_empty_batch_outputs(spark):
+    from riskbook.operators import reports, summaries
+
+    empty = cleaning.stamp_ingestion(spark.createDataFrame([], BRONZE_SCHEMA))
+    silver = cleaning.clean_loans(empty)
+    scored = scoring.score_loans(silver)
+    assert scored.count() == 0
+    kpi = summaries.kpi_summary(scored).collect()
+    assert len(kpi) == 1 and kpi[0]["total_customers"] == 0 and kpi[0]["avg_risk_score"] is None
+    matrix = reports.age_risk_matrix(scored).collect()
+    assert len(matrix) == 6 and all(r["total"] == 0 for r in matrix)
+    stats = reports.score_statistics(scored).first()
+    assert stats["loans"] == 0 and stats["mean_score"] is None
+    bounds = scoring.feature_bounds(silver).collect()
+    assert len(bounds) == 1 and bounds[0]["income_min"] is None
+    rules = cleaning.rule_failure_counts(cleaning.deduplicated_loans(empty)).collect()
+    assert len(rules) == 8 and all(r["failed"] == 0 and r["checked"] == 0 for r in rules)
