@@ -153,17 +153,24 @@ def clean_loans(bronze: DataFrame, at: Column | None = None, categories=None) ->
 def expand_copies(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
     """Turn each row into ``count_col`` identical rows.
 
-    A line landed millions of times would otherwise be re-expanded by a
-    single task; counts are first cut into chunks of at most ``chunk``,
-    the chunks are spread across tasks, and each chunk is expanded there.
+    Rows with at most ``chunk`` copies expand where they are.  A line landed
+    more often than that would otherwise be re-expanded by a single task, so
+    its count is cut into chunks, the chunks are spread across tasks, and
+    each chunk expands there.
     """
     n = F.col(count_col)
-    chunked = df.filter(n > 0).withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))))
-    sized = chunked.withColumn("_size", F.least(F.lit(chunk), n - F.col("_chunk") * chunk).cast("int"))
-    spread_out = sized.repartition("_chunk", *[c for c in df.columns if c != count_col][:2])
-    return spread_out.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_size")))).drop(
-        "_chunk", "_size", "_one", count_col
+    rest = [c for c in df.columns if c != count_col]
+
+    def expand(rows: DataFrame, size: Column) -> DataFrame:
+        return rows.withColumn("_one", F.explode(F.array_repeat(F.lit(1), size.cast("int")))).select(*rest)
+
+    small = expand(df.filter((n > 0) & (n <= chunk)), n)
+    large = df.filter(n > chunk).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int")))
     )
+    large = large.withColumn("_size", F.least(F.lit(chunk), n - F.col("_chunk") * chunk))
+    spread_out = large.repartition("_chunk", *rest[:2])
+    return small.unionByName(expand(spread_out, F.col("_size")))
 
 
 def rejected_rows(bronze: DataFrame) -> DataFrame:
