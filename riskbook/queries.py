@@ -186,8 +186,11 @@ def score_with_configured_factors(spark: SparkSession, sf_dir: str) -> DataFrame
 # Cleaning and profiling -----------------------------------------------------
 
 def rejected_applications(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every landed line that does not reach silver, with the first reason."""
-    return cleaning.rejected_rows(bronze(spark, sf_dir))
+    """Every landed line that does not reach silver, with the first reason; written as the
+    quarantine table alongside silver."""
+    store = run_store(spark)
+    layers.silver_clean(bronze(spark, sf_dir), store, quarantine=True)
+    return store.table(layers.QUARANTINE_TABLE)
 
 
 def rule_failure_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
