@@ -273,3 +273,25 @@ def test_publish_matches_lazy_snapshot_replace(spark):
     published = daily.publish_score_snapshot(scored, history, serving_store, day)
     cols = [c for c in serving.SERVING_OUTPUT_COLUMNS if c != "created_at"]
     assert sorted(published.select(cols).collect()) == sorted(expected)
+
+
+def test_approximate_box_within_rank_error(spark):
+    from riskbook import queries as q
+    from tests.conftest import data_dir
+
+    where = data_dir("sf0.01")
+    approx = {r["default_flag"]: r for r in q.loan_amount_box_approx(spark, where).collect()}
+    exact = {r["default_flag"]: r for r in q.loan_amount_box(spark, where).collect()}
+    amounts = q.scored(spark, where, ()).select("default_flag", "loan_amount").collect()
+    for flag, row in approx.items():
+        values = sorted(a["loan_amount"] for a in amounts if a["default_flag"] == flag)
+        n = len(values)
+        assert row["loans"] == n == exact[flag]["loans"]
+        assert (row["min_amount"], row["max_amount"]) == (values[0], values[-1])
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            v = row[name]
+            assert v in values
+            lo = values.index(v)
+            hi = n - 1 - values[::-1].index(v)
+            target = p * n
+            assert min(abs(r - target) for r in range(lo, hi + 1)) <= 0.01 * n + 1
