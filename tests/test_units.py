@@ -279,3 +279,20 @@ def test_empty_batch_outputs(spark):
     assert len(bounds) == 1 and bounds[0]["income_min"] is None
     rules = cleaning.rule_failure_counts(cleaning.deduplicated_loans(empty)).collect()
     assert len(rules) == 8 and all(r["failed"] == 0 and r["checked"] == 0 for r in rules)
+
+
+def test_configured_factors_and_bands(spark):
+    rows = [("A", 300, 10.0, 1.0, 0.1, 5.0, 0), ("B", 850, 30.0, 3.0, 0.3, 7.0, 10), ("C", 575, 20.0, 2.0, 0.2, 6.0, 5)]
+    silver = spark.createDataFrame(rows, FEATURES_SCHEMA_UNITS)
+    factors = spark.createDataFrame([("income", 2, 60.0, True), ("credit_score", 1, 40.0, False)],
+                                    "factor_name string, term_order int, weight_points double, higher_is_riskier boolean")
+    bands = spark.createDataFrame([("Top", 3, None), ("Mid", 2, 50.0), ("Low", 1, 20.0)],
+                                  "risk_category string, band_order int, max_score double")
+    got = {r["loan_id"]: (r["risk_score"], r["risk_category"])
+           for r in scoring.score_with_configuration(silver, factors, bands).collect()}
+    # credit term first: (1 - n_credit) x 40, then n_income x 60.
+    assert got == {"A": (40.0, "Mid"), "B": (60.0, "Top"), "C": (50.0, "Mid")}
+
+
+FEATURES_SCHEMA_UNITS = ("loan_id string, credit_score int, income double, loan_amount double, dti_ratio double, "
+                         "interest_rate double, months_employed int")
