@@ -8,12 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskbook.llm import packing, simhash
+from riskbook.llm import language, lines, mixing, packing, quality, simhash
 
+#: A document of at least this score counts as good.
+GOOD_SCORE = 0.3
 #: Tokens of a training sequence, and the id that ends a document.
 SEQUENCE_TOKENS, END_ID = 2048, 1
 
@@ -46,3 +48,50 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def id_bucket(buckets: int) -> Column:
+    """A stable bucket of a document's id, for held-out splits; null for null ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % buckets
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality of every document, learnt from four fifths of the labels."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    held_out = F.coalesce(id_bucket(5) == 0, F.lit(False))
+    score = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out))
+    return quality.score_documents(docs, score).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.coalesce(id_bucket(4) == 2, F.lit(False))
+    dictionaries = language.fit_dictionaries(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    return language.identify(docs.select("doc_id", "text"), dictionaries).select(
+        "doc_id", held_out.alias("held_out"), F.col("closest").alias("lang_pred"), "score", "lang"
+    )
+
+
+def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents without lines whose template recurs in ten or more different texts."""
+    return lines.drop_boilerplate(spark.read.parquet(f"{sf_dir}/documents.parquet"), min_docs=10)
+
+
+def labelled_domains(labels: DataFrame) -> DataFrame:
+    """The domain of each labelled document: toxic, poor or clean."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").otherwise("clean")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+#: Shares of all words that each domain may have in a training mix.
+DOMAIN_TARGETS = {"clean": 0.985, "poor": 0.01, "toxic": 0.005}
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents sampled so that toxic and poor ones keep only a small share of all words."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return mixing.mix_to_targets(docs, labelled_domains(labels), DOMAIN_TARGETS)
