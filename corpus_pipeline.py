@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbook.llm import lines, mixing, packing, quality, simhash
-from riskbook.llm.queries import DOMAIN_TARGETS, END_ID, GOOD_SCORE, SEQUENCE_TOKENS, labelled_domains, word_tokenizer
+from riskbook.llm import lines, packing, quality, queries, simhash
+from riskbook.llm.queries import END_ID, GOOD_SCORE, SEQUENCE_TOKENS, word_tokenizer
 from riskbook.llm.storage import SharedTables
 
 
@@ -33,8 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents sampled to the target share of each domain."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return mixing.mix_to_targets(docs, labelled_domains(labels), DOMAIN_TARGETS)
+    return queries.mix_domains(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

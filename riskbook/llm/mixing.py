@@ -61,10 +61,11 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
     return scored.withColumn("p_", F.concat("p_", F.array(*missing).cast("array<double>"))).drop("x_", "rawPrediction", "prediction")
 
 
-def fit_rates(members: DataFrame, targets: list[float], steps: int = 40, tolerance: float = 0.002) -> Column:
+def fit_rates(members: DataFrame, targets: list[float], once: int, steps: int = 40, tolerance: float = 0.002) -> Column:
     """Nonnegative document rates whose expected domain totals match ``targets``, as a column.
 
-    ``members`` has ``tokens_`` and ``p_``.  Projected gradient descent on the squared
+    ``members`` has ``tokens_`` and ``p_``.  The sample's size is such that domain number
+    ``once`` keeps its present total, so its documents are used about once.  Projected gradient descent on the squared
     misses, each divided by its domain's present share, starts with a rate of 1 for all.
     A step needs only the domains' totals under the present rates, summed by Spark; a
     document works out its own rate from the steps taken so far, so no rates are stored.
@@ -77,13 +78,11 @@ def fit_rates(members: DataFrame, targets: list[float], steps: int = 40, toleran
 
     now = totals(F.lit(1.0))
     wanted = np.array(targets, float) / sum(targets)
-    if not now.sum():
+    if not now[once] or not wanted[once]:
         return F.lit(1.0)
     everything = now.sum()
     present = now / everything
-    reachable = (present > 0) & (wanted > 0)
-    # The largest total that needs no repetition of documents.
-    budget = everything * min(present[reachable] / wanted[reachable], default=1.0)
+    budget = now[once] / wanted[once]
     taken: list[list[float]] = []
     rate = F.lit(1.0)
     for _ in range(steps):
@@ -102,9 +101,10 @@ def fit_rates(members: DataFrame, targets: list[float], steps: int = 40, toleran
     return rate
 
 
-def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
+def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], once: str) -> DataFrame:
     """``docs`` sampled so that domains reach their ``targets``, as shares of all words.
 
+    Documents of the domain ``once`` are used once, those of others as often as it takes.
     A document belongs to every domain to the degree that the classifier says.  One with
     rate 2.3 is returned twice, and with a chance of 0.3, fixed by a hash of its id and
     text, once more.  Null and empty texts have no words and count as any other short one.
@@ -112,7 +112,7 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     tables = SharedTables(docs.sparkSession)
     domains = list(targets)
     members = tables.write(domain_posteriors(docs, labelled, domains))
-    rate = fit_rates(members, [targets[d] for d in domains])
+    rate = fit_rates(members, [targets[d] for d in domains], domains.index(once))
     settled = F.when((rate > 0.5) & (F.abs(rate - F.round(rate)) <= SETTLED), F.round(rate)).otherwise(rate)
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1_000_003)) / 1_000_003
     copies = F.floor(settled + chance).cast("int")

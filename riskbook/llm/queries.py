@@ -80,18 +80,22 @@ def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame
     return lines.drop_boilerplate(spark.read.parquet(f"{sf_dir}/documents.parquet"), min_docs=10)
 
 
-def labelled_domains(labels: DataFrame) -> DataFrame:
-    """The domain of each labelled document: toxic, poor or clean."""
-    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").otherwise("clean")
-    return labels.select("doc_id", domain.alias("domain"))
+#: Shares of all words that the languages, and toxic texts of any language, have in a training mix.
+DOMAIN_TARGETS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.105, "toxic": 0.005}
 
 
-#: Shares of all words that each domain may have in a training mix.
-DOMAIN_TARGETS = {"clean": 0.985, "poor": 0.01, "toxic": 0.005}
+def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The domain of each labelled document: toxic, or its language."""
+    domain = F.when(F.col("toxic") == 1, "toxic").otherwise(F.col("lang"))
+    return docs.select("doc_id", "lang").join(labels, "doc_id").select("doc_id", domain.alias("domain"))
+
+
+def mix_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents sampled to :data:`DOMAIN_TARGETS`, English ones used once."""
+    return mixing.mix_to_targets(docs, labelled_domains(docs, labels), DOMAIN_TARGETS, once="en")
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents sampled so that toxic and poor ones keep only a small share of all words."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return mixing.mix_to_targets(docs, labelled_domains(labels), DOMAIN_TARGETS)
+    """All documents mixed to the target share of each domain."""
+    docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
+    return mix_domains(docs, labels)
