@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskbook.llm import language, lines, mixing, packing, quality, simhash
+from riskbook.llm import language, lines, mixing, packing, quality, simhash, vectors
 
 #: A document of at least this score counts as good.
 GOOD_SCORE = 0.3
@@ -99,3 +99,8 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents mixed to the target share of each domain."""
     docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
     return mix_domains(docs, labels)
+
+
+def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of all embeddings linked by a cosine of 0.9 or more."""
+    return vectors.near_duplicate_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), min_cosine=0.9)
