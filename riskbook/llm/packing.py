@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import numpy as np
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words whose tokens a Python worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
+#: Documents that are encoded at a time.
+SLICE = 500
 #: Documents that are packed together, on average.
 GROUP_DOCS = 2048
 
@@ -22,8 +25,8 @@ GROUP_DOCS = 2048
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    Only for tokenizers whose tokens never span a blank or a line break and do not
-    depend on neighbouring words; then a text's ids are those of its words in a row.
+    Only for tokenizers whose tokens never span a blank, a line break, or a letter and the
+    punctuation mark after it, and do not depend on neighbouring words.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
@@ -35,18 +38,23 @@ class WordEncoder:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.sizes = np.array([self.end_id], np.int32), np.array([1], np.int64)
+        self.ids, self.sizes = np.array([self.end_id], np.int32), np.array([1], np.int32)
+
+    def learn(self, words: list[str]) -> None:
+        """Encode words that were not seen before and remember them."""
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int32, len(words))
+        self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words))))
+        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(encoded), np.int32)])
+        self.sizes = np.concatenate([self.sizes, sizes])
 
     def numbers(self, words: list[str]) -> np.ndarray:
-        """The place of each word in :attr:`sizes`, after encoding those not seen before; place 0 is the end id."""
+        """The place of each word in :attr:`sizes`; place 0 is the end id."""
         if len(self.known) + len(words) > REMEMBERED_WORDS:
             self.forget()
         new = [w for w in words if w not in self.known]
         if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new))))
-            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, encoded), np.int64, len(encoded))])
-            self.ids = np.concatenate([self.ids, np.array([i for ids in encoded for i in ids], np.int32)])
+            self.learn(new)
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -54,14 +62,16 @@ class WordEncoder:
         texts = pc.fill_null(texts, "")
         # The tokenizer lower-cases too, but looks for its special strings before that.
         texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
-        words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        # Cut off from its marks, a word is the same one wherever it stands in a sentence.
+        apart = pc.replace_substring_regex(texts, r"(\pL)([.,;:!?])", r"\1 \2")
+        words = pc.split_pattern(pc.replace_substring(apart, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
         places = self.numbers(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
         ends = words.offsets.to_numpy()[1:] - words.offsets[0].as_py()
         places = np.insert(places, ends, 0)
         sizes = self.sizes[places]
-        firsts = np.cumsum(self.sizes) - self.sizes
-        upto = np.cumsum(sizes)
+        firsts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
+        upto = np.cumsum(sizes, dtype=np.int64)
         ids = self.ids[np.repeat(firsts[places] - upto + sizes, sizes) + np.arange(upto[-1] if len(upto) else 0)]
         offsets = np.concatenate([[0], upto[ends + np.arange(len(ends))]])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
@@ -120,9 +130,10 @@ def pack_sequences(
         encoder = _encoders[key]
         random = np.random.default_rng(TaskContext.get().partitionId())
         for batch in batches:
-            ids = encoder.encode(batch.column(1))
-            group = pa.array(random.integers(0, groups, batch.num_rows), pa.int64())
-            yield pa.RecordBatch.from_arrays([group, batch.column(0), ids], ["group", "id", "ids"])
+            for part in (batch.slice(i, SLICE) for i in range(0, batch.num_rows, SLICE)):
+                group = pa.array(random.integers(0, groups, part.num_rows), pa.int64())
+                columns = [group, part.column(0), encoder.encode(part.column(1))]
+                yield pa.RecordBatch.from_arrays(columns, ["group", "id", "ids"])
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
