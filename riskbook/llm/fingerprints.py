@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,21 +108,36 @@ def likeness(a: str, b: str) -> float:
     return 2 * shared / (1 + shared)
 
 
+@functools.lru_cache(maxsize=4)
+def recent_fingerprint(text: str) -> str:
+    """:func:`fingerprint` of a text that is likely to come again at once, as the next text becomes the text."""
+    return fingerprint(text)
+
+
 @F.pandas_udf(T.StringType())
 def text_fingerprint(texts: pd.Series) -> pd.Series:
     """Column form of :func:`fingerprint`."""
     return pd.Series([fingerprint(t) for t in texts], dtype="object")
 
 
-@F.pandas_udf(T.DoubleType())
-def fingerprint_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Column form of :func:`likeness`."""
-    return pd.Series([likeness(x, y) for x, y in zip(a, b)], dtype="float64")
+def compare_versions(texts: DataFrame) -> DataFrame:
+    """Fingerprint each text and its edited version, and compare them.
 
+    ``texts`` has ``text``, ``edited`` and ``next_text``.  They are replaced by
+    ``fingerprint``, ``edited_fingerprint``, ``near_edited``, ``near_next`` (the likeness of
+    the text's fingerprint to that of ``edited`` and of ``next_text``) and
+    ``unedited_chars``, the code points before the first edit.  Null texts count as empty.
+    """
 
-@F.pandas_udf(T.LongType())
-def common_prefix_length(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Code points that two texts share from their beginnings on; null texts are empty."""
-    return pd.Series(
-        [PrefixHashes(x or "").common_extension(0, PrefixHashes(y or ""), 0) for x, y in zip(a, b)], dtype="int64"
-    )
+    @F.pandas_udf("fingerprint string, edited_fingerprint string, near_edited double, near_next double, unedited_chars long")
+    def compare(text: pd.Series, edited: pd.Series, following: pd.Series) -> pd.DataFrame:
+        rows = []
+        for one, changed, other in zip(text, edited, following):
+            mine, theirs = recent_fingerprint(one or ""), fingerprint(changed)
+            same = PrefixHashes(one or "").common_extension(0, PrefixHashes(changed or ""), 0)
+            rows.append((mine, theirs, likeness(mine, theirs), likeness(mine, recent_fingerprint(other or "")), same))
+        names = ["fingerprint", "edited_fingerprint", "near_edited", "near_next", "unedited_chars"]
+        return pd.DataFrame(rows, columns=names)
+
+    others = [c for c in texts.columns if c not in ("text", "edited", "next_text")]
+    return texts.select(*others, compare("text", "edited", "next_text").alias("versions_")).select(*others, "versions_.*")
