@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskbook.llm import language, lines, mixing, packing, quality, simhash, vectors
+from riskbook.llm import language, lines, mixing, packing, passages, quality, simhash, vectors
 
 #: A document of at least this score counts as good.
 GOOD_SCORE = 0.3
@@ -104,3 +104,16 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of all embeddings linked by a cosine of 0.9 or more."""
     return vectors.near_duplicate_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), min_cosine=0.9)
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that stand earlier in the corpus."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return passages.remove_repeated_passages(docs, length=100).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
