@@ -11,8 +11,9 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A finite decimal number, optionally signed, with an optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A finite decimal number, optionally signed, with an optional exponent. It ends with
+# the text: "$" would let a line break follow.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _MAX_DOUBLE = sys.float_info.max
 

@@ -25,7 +25,13 @@ def _field_values(raw: DataFrame, fields) -> DataFrame:
 def raw_column_profile(raw: DataFrame) -> DataFrame:
     """Per raw field: rows, NULLs, blanks, parseable numbers, distinct values,
     longest value (in characters)."""
-    values = _field_values(raw, RAW_FIELDS)
+    # A row of count zero for each field, so that an empty landing still lists them all.
+    fields = raw.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, RAW_FIELDS))).alias("column_name"),
+        F.lit(None).cast("string").alias("raw_value"),
+        F.lit(0).cast("bigint").alias("rows"),
+    )
+    values = _field_values(raw, RAW_FIELDS).unionByName(fields)
     v = F.col("raw_value")
     n = F.col("rows")
     is_numeric = F.col("column_name").isin(*RAW_NUMERIC_FIELDS)

@@ -92,7 +92,8 @@ def daily_risk_run(spark: SparkSession, landed: DataFrame, store: TableStore, ru
                    existing_scores: DataFrame | None = None, publish: bool = False) -> DataFrame:
     """Bronze, silver and gold for one run date, validating after each layer
     and stopping at the first failed one.  Returns every check row that ran.
-    With ``publish``, a fully passing run publishes run_date's snapshot."""
+    With ``publish``, a fully passing run publishes run_date's snapshot; its ids follow
+    those of ``existing_scores``, by default the stored serving table with all its dates."""
     results: list = []
     bronze = layers.bronze_ingest(landed, store)
     if _checked(spark, "bronze", checks.validate_bronze(landed, bronze), results):
@@ -101,7 +102,10 @@ def daily_risk_run(spark: SparkSession, landed: DataFrame, store: TableStore, ru
             gold = layers.gold_scoring(silver, store)
             passed = _checked(spark, "gold", checks.validate_gold(spark, layers.gold_tables(store)), results)
             if passed and publish:
-                existing = existing_scores if existing_scores is not None else gold["customer_risk_score"].limit(0)
+                existing = existing_scores
+                if existing is None:
+                    stored = store.exists(SERVING_SCORES_TABLE)
+                    existing = store.table(SERVING_SCORES_TABLE) if stored else gold["customer_risk_score"].limit(0)
                 publish_score_snapshot(gold["customer_risk_score"], existing, store, run_date)
     return spark.createDataFrame(results, CHECK_COLUMNS)
 
@@ -166,10 +170,17 @@ def daily_batches(bronze: DataFrame) -> DataFrame:
     return scored.select(*silver_cols, "risk_score", "risk_category", "processed_date")
 
 
+def landing_dates(bronze: DataFrame) -> list:
+    """The landing dates of a batch, a few hundred a year."""
+    dates = bronze.select(landing_date("source_file").alias("day")).where("day is not null").distinct()
+    return [row.day for row in dates.collect()]
+
+
 def backfill_daily_runs(bronze: DataFrame, store: TableStore) -> DataFrame:
     """Score every landing date as its own batch and write one snapshot per date
     (a date's partition is replaced; other dates are kept)."""
-    return store.replace_partitions(daily_batches(bronze), "backfill_scores", "processed_date")
+    return store.replace_partitions(daily_batches(bronze), "backfill_scores", "processed_date",
+                                    replaced=landing_dates(bronze))
 
 
 def daily_kpis(daily_scored: DataFrame) -> DataFrame:
@@ -193,7 +204,8 @@ def daily_kpis(daily_scored: DataFrame) -> DataFrame:
 
 def backfill_daily_kpi(bronze: DataFrame, store: TableStore) -> DataFrame:
     """One KPI row per landing date, each date scored as its own batch."""
-    return store.replace_partitions(daily_kpis(daily_batches(bronze)), "backfill_kpi", "processed_date")
+    return store.replace_partitions(daily_kpis(daily_batches(bronze)), "backfill_kpi", "processed_date",
+                                    replaced=landing_dates(bronze))
 
 
 def incremental_bronze_ingest(landed: DataFrame, store: TableStore, at: Column | None = None) -> DataFrame:

@@ -361,9 +361,9 @@ def serving_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def daily_risk_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole daily job for the latest landing date, publishing on success."""
+    store, existing = _seeded_store(spark, sf_dir)
     return daily.daily_risk_run(
-        spark, landed(spark, sf_dir), run_store(spark), run_date(spark, sf_dir),
-        existing_scores=served_scores(spark, sf_dir), publish=True,
+        spark, landed(spark, sf_dir), store, run_date(spark, sf_dir), existing_scores=existing, publish=True
     )
 
 

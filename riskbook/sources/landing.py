@@ -17,22 +17,7 @@ def read_landed_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     """Landed lines already carrying their file and line number (18 text fields,
     ``submitted_at``, ``source_file``, ``line_no``), as a columnar table."""
     df = spark.read.format(fmt).load(path)
-    return spread(df.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_SCHEMA.fields]), "source_file", "line_no")
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A large landing area is read in many splits and passes through unchanged.
-    A few big files of one row group each would otherwise leave the map side
-    of deduplication to a handful of tasks; hashing on ``keys`` gives every
-    core a share (and, unlike a round-robin split, needs no sort to stay
-    deterministic on a retry).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_SCHEMA.fields])
 
 
 def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:

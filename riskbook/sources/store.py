@@ -55,6 +55,11 @@ def new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def _same_columns(a: DataFrame, b: DataFrame) -> bool:
+    """Equal names and types in order; files do not keep whether a column may be NULL."""
+    return a.dtypes == b.dtypes
+
+
 def _ddl(df: DataFrame, skip: tuple = ()) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name not in skip)
 
@@ -97,7 +102,7 @@ class TableStore:
             observed = Observation(f"{name}_rows")
             df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
         df.write.format(self.fmt).save(location)
-        if self.exists(name) and self.table(name).schema == df.schema:
+        if self.exists(name) and _same_columns(self.table(name), df):
             # Same schema: one catalog operation swaps the table to the new files.
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
             self.spark.catalog.refreshTable(f"{self.database}.{name}")
@@ -131,13 +136,18 @@ class TableStore:
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
         return self.table(name)
 
-    def replace_partitions(self, df: DataFrame, name: str, part_col: str) -> DataFrame:
+    def replace_partitions(self, df: DataFrame, name: str, part_col: str, replaced: list = ()) -> DataFrame:
         """Write ``df`` partitioned by ``part_col`` in one job and point each
         written partition of table ``name`` at its new files; partitions
         absent from ``df`` are kept.  One write, then one catalog update per
         partition value (a date: a few hundred per year at most).  A table
         that does not exist yet is created over the written folder and its
-        partitions are discovered in one catalog operation."""
+        partitions are discovered in one catalog operation.
+
+        Partitions named in ``replaced`` that ``df`` has no rows for are emptied: a re-run
+        may leave nothing of what an earlier run wrote.  Rows are gathered by partition
+        first, so a partition gets a few files and a large one is still split."""
+        df = df.hint("rebalance", part_col)
         if not self.exists(name):
             location = f"{self.root}/{name}/_v={new_version()}"
             columns = [c for c in df.columns if c != part_col]
@@ -160,5 +170,10 @@ class TableStore:
             path = f"{location}/{part_col}={value}"
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {spec} LOCATION '{path}'")
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} {spec} SET LOCATION '{path}'")
+        for value in set(replaced) - {row[0] for row in written}:
+            # The table lies outside the catalog's care, so this leaves the old files alone.
+            self.spark.sql(
+                f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION (`{part_col}` = {_sql_literal(value)})"
+            )
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
         return self.table(name)

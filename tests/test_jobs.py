@@ -295,3 +295,31 @@ def test_approximate_box_within_rank_error(spark):
             hi = n - 1 - values[::-1].index(v)
             target = p * n
             assert min(abs(r - target) for r in range(lo, hi + 1)) <= 0.01 * n + 1
+
+
+def test_daily_runs_of_two_dates_share_one_id_sequence(spark):
+    store = store_for(spark)
+    landed = spark.createDataFrame(landed_rows(), BRONZE_SCHEMA)
+    first, second = dt.date(2026, 3, 10), dt.date(2026, 3, 11)
+    for day in (first, second):
+        daily.daily_risk_run(spark, landed, store, day, publish=True)
+    table = store.table(daily.SERVING_SCORES_TABLE)
+    later = sorted(r.id for r in table.where(F.col("processed_date") == second).collect())
+    daily.daily_risk_run(spark, landed, store, first, publish=True)
+    rows = store.table(daily.SERVING_SCORES_TABLE).collect()
+    assert {r.processed_date for r in rows} == {first, second}
+    assert len({r.id for r in rows}) == len(rows)
+    assert sorted(r.id for r in rows if r.processed_date == second) == later
+
+
+def test_backfill_clears_a_date_whose_loans_all_fail_now(spark):
+    store = store_for(spark)
+    landed = spark.createDataFrame(landed_rows(), BRONZE_SCHEMA)
+    bad = landed.withColumn("Age", F.when(F.col("source_file").contains("dt=2026-03-03"), "abc").otherwise(F.col("Age")))
+    day = F.col("processed_date") == dt.date(2026, 3, 3)
+    for run in (daily.backfill_daily_runs, daily.backfill_daily_kpi):
+        before = run(landed, store)
+        others = before.where(~day).count()
+        assert before.where(day).count() > 0
+        after = run(bad, store)
+        assert after.where(day).count() == 0 and after.where(~day).count() == others

@@ -296,3 +296,20 @@ def test_configured_factors_and_bands(spark):
 
 FEATURES_SCHEMA_UNITS = ("loan_id string, credit_score int, income double, loan_amount double, dti_ratio double, "
                          "interest_rate double, months_employed int")
+
+
+def test_a_line_break_after_a_number_is_junk(spark):
+    from riskbook.functions.parsing import parse_integer, parse_number
+
+    rows = spark.createDataFrame([("36\n",), ("0\r",), ("36",)], "v string")
+    found = rows.select(parse_integer("v"), parse_number("v")).collect()
+    assert [tuple(r) for r in found] == [(None, None), (None, None), (36, 36.0)]
+
+
+def test_column_profile_of_an_empty_landing_lists_every_field(spark):
+    from riskbook.operators.profiling import raw_column_profile
+    from riskbook.schema import BRONZE_SCHEMA, RAW_FIELDS
+
+    found = raw_column_profile(spark.createDataFrame([], BRONZE_SCHEMA)).collect()
+    assert [r.column_name for r in found] == list(RAW_FIELDS)
+    assert {(r.rows, r.null_count, r.distinct_count) for r in found} == {(0, 0, 0)}
