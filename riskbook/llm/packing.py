@@ -12,10 +12,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words whose tokens a Python worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 600_000
+#: Words whose tokens a Python worker remembers for good: the first it meets, as frequent ones come early.
+REMEMBERED_WORDS = 300_000
 #: Documents that are encoded at a time.
-SLICE = 500
+SLICE = 1_500
 #: Documents that are packed together, on average.
 GROUP_DOCS = 2048
 
@@ -34,9 +34,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer_json), end_id
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.sizes = np.array([self.end_id], np.int32), np.array([1], np.int32)
 
@@ -50,8 +47,10 @@ class WordEncoder:
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """The place of each word in :attr:`sizes`; place 0 is the end id."""
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.forget()
+        if len(self.known) > 1.5 * REMEMBERED_WORDS:
+            self.known = dict(itertools.islice(self.known.items(), REMEMBERED_WORDS))
+            self.sizes = self.sizes[: REMEMBERED_WORDS + 1]
+            self.ids = self.ids[: self.sizes.sum()].copy()
         new = [w for w in words if w not in self.known]
         if new:
             self.learn(new)
