@@ -11,8 +11,8 @@ from riskbook.llm.storage import SharedTables
 
 #: Bytes of an anchor. Equal strings choose equal anchors, which bring them together.
 ANCHOR = 24
-#: Contexts that a suffix array covers, on average: a few megabytes.
-SHARD_CONTEXTS = 20_000
+#: Contexts that a suffix array covers, on average: under a megabyte.
+SHARD_CONTEXTS = 4_000
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _BASE = 0x5851F42D4C957F2D
