@@ -44,7 +44,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str])
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     # The draw has a fixed expected size, so it may be broadcast.
     sample = with_features(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")).select("doc_id", "x_", "y_")
-    sample = sample.dropDuplicates(["doc_id"]).cache()
+    # The sample is small, and every training step visits all its partitions.
+    sample = sample.dropDuplicates(["doc_id"]).coalesce(4).cache()
     featured = with_features(docs)
     try:
         seen = {int(r.y_) for r in sample.select("y_").distinct().collect()}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that a fit reads, on average, if there are so many.
 SAMPLE_ROWS = 20_000
-TREES, DEPTH = 12, 3
+TREES, DEPTH = 10, 3
 LASSO = 0.0003
 
 STATISTICS = (
@@ -91,7 +91,8 @@ def fit_rules(measured: DataFrame, label: str, seed: int = 7) -> Column:
     label, or a half without rows, is the score of all.
     """
     names = [f"stat_{s}" for s in STATISTICS]
-    sample = measured.select(*names, F.col(label).cast("double").alias("y")).cache()
+    # The sample is small, and every training step visits all its partitions.
+    sample = measured.select(*names, F.col(label).cast("double").alias("y")).coalesce(4).cache()
     try:
         mean = sample.agg(F.avg("y")).first()[0]
         if mean in (None, 0.0, 1.0):
@@ -105,7 +106,7 @@ def fit_rules(measured: DataFrame, label: str, seed: int = 7) -> Column:
             return F.lit(mean)
         flags = sample.select("y", F.array(*[F.expr(r).cast("double") for r in rules]).alias("rules"))
         lasso = LogisticRegression(
-            featuresCol="x", labelCol="y", regParam=LASSO, elasticNetParam=1.0, standardization=False, maxIter=60
+            featuresCol="x", labelCol="y", regParam=LASSO, elasticNetParam=1.0, standardization=False, maxIter=40
         ).fit(flags.select("y", array_to_vector("rules").alias("x")))
     finally:
         sample.unpersist()
