@@ -44,9 +44,9 @@ def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> Dat
     found = tables.write(
         keyed.select("key", F.posexplode(lines).alias("line", "value"))
         .where(F.trim("value") != "")
-        .withColumn("tokens", _tokens(F.col("value")))
-        .withColumn("leaf", _leaf(F.col("tokens")))
+        .withColumn("leaf", _leaf(_tokens(F.col("value"))))
         .join(filled, "leaf")
+        .withColumn("tokens", _tokens(F.col("value")))
         .select("key", "line", F.length("value").alias("chars"), "leaf", "tokens", F.xxhash64("tokens").alias("same"))
     )
     variants = found.groupBy("leaf", "same").agg(F.count_distinct("key").alias("docs"))
