@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,6 @@ SLICE = 1_500
 GROUP_DOCS = 2048
 
 
-
-
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
@@ -56,8 +55,11 @@ class WordEncoder:
             self.learn(new)
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, with the end id after them; a null text counts as empty."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as little-endian 32-bit integers, with the end id after them.
+
+        A null text counts as empty.
+        """
         texts = pc.fill_null(texts, "")
         # The tokenizer lower-cases too, but looks for its special strings before that.
         texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
@@ -72,8 +74,9 @@ class WordEncoder:
         firsts = np.cumsum(self.sizes, dtype=np.int64) - self.sizes
         upto = np.cumsum(sizes, dtype=np.int64)
         ids = self.ids[np.repeat(firsts[places] - upto + sizes, sizes) + np.arange(upto[-1] if len(upto) else 0)]
-        offsets = np.concatenate([[0], upto[ends + np.arange(len(ends))]])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
+        offsets = 4 * np.concatenate([[0], upto[ends + np.arange(len(ends))]])
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids.astype("<i4", copy=False))]
+        return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
 
 
 _encoders: dict[tuple, WordEncoder] = {}
@@ -109,7 +112,8 @@ def pack_sequences(
 
     ``tokenizer_json`` is the tokenizer's definition, as text.  Each document is followed
     by ``end_id``.  Returns one row per piece of a document: ``id_col``, ``start`` (its
-    document's tokens before it), ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset``
+    document's tokens before it), ``length``, ``ids``, ``ids_crc32`` (of the ids as
+    little-endian 32-bit integers), ``doc_tokens``, ``sequence_id`` and ``offset``
     (its place in the sequence; places have no gaps).  A document's full sequences are
     cut off first; what is left is packed with that of other documents by first-fit
     decreasing.  Random groups of documents are packed on their own, so a group has a
@@ -135,22 +139,22 @@ def pack_sequences(
                 yield pa.RecordBatch.from_arrays(columns, ["group", "id", "ids"])
 
     def pack(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids = table.column("ids").chunk(0)
-        sizes = np.diff(ids.offsets.to_numpy()).astype(np.int64)
+        sizes = pc.binary_length(table.column("ids")).to_numpy().astype(np.int64) // 4
+        ids = np.frombuffer(b"".join(table.column("ids").to_pylist()), "<i4")
         pieces = -(-sizes // length)
         doc = np.repeat(np.arange(len(sizes)), pieces)
         start = (np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * length
         size = np.minimum(length, sizes[doc] - start)
         bins, offsets = first_fit_decreasing(size, length)
-        values = ids.flatten()
-        cut = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(size)]), pa.int32()), values)
+        cuts = np.concatenate([[0], np.cumsum(size)])
         group = table.column("group")[0].as_py()
         return pa.table(
             {
                 id_col: table.column("id").take(pa.array(doc)),
                 "start": start,
-                "ids": cut,
+                "length": size,
+                "ids": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids)),
+                "ids_crc32": pa.array([zlib.crc32(ids[a:b]) for a, b in itertools.pairwise(cuts)], pa.int64()),
                 "doc_tokens": sizes[doc],
                 "sequence_id": group * 2**32 + bins,
                 "offset": offsets,
@@ -159,9 +163,11 @@ def pack_sequences(
 
     return (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .mapInArrow(tokenize, f"group long, id {kind}, ids array<int>")
+        .mapInArrow(tokenize, f"group long, id {kind}, ids binary")
         .groupBy("group")
         .applyInArrow(
-            pack, f"`{id_col}` {kind}, start long, ids array<int>, doc_tokens long, sequence_id long, offset long"
+            pack,
+            f"`{id_col}` {kind}, start long, length long, ids array<int>, ids_crc32 long, "
+            "doc_tokens long, sequence_id long, offset long",
         )
     )

@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 import os
-import zlib
 from pathlib import Path
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskbook.llm import language, lines, mixing, packing, passages, quality, simhash, vectors
 
@@ -30,24 +26,10 @@ def word_tokenizer(folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
 
 
-@F.pandas_udf(T.LongType())
-def ids_checksum(ids: pd.Series) -> pd.Series:
-    """CRC-32 of token ids as little-endian unsigned 32-bit integers."""
-    return pd.Series([zlib.crc32(np.asarray(i, "<u4").tobytes()) for i in ids], dtype="int64")
-
-
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies among packed sequences of 2048 tokens."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return packing.pack_sequences(docs, word_tokenizer(), SEQUENCE_TOKENS, END_ID).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("length"),
-        ids_checksum("ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
+    return packing.pack_sequences(docs, word_tokenizer(), SEQUENCE_TOKENS, END_ID).drop("ids")
 
 
 def id_bucket(buckets: int) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -137,6 +138,7 @@ def test_packed_pieces_restore_every_document(spark):
     for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
         assert sequences.get(r.sequence_id, 0) == r.offset
         sequences[r.sequence_id] = r.offset + len(r.ids)
+        assert (r.length, r.ids_crc32) == (len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes()))
     assert max(sequences.values()) <= 256
 
 
