@@ -36,13 +36,24 @@ class WordEncoder:
         self.known: dict[str, int] = {}
         self.ids, self.sizes = np.array([self.end_id], np.int32), np.array([1], np.int32)
 
+    def tokens(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def learn(self, words: list[str]) -> None:
-        """Encode words that were not seen before and remember them."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int32, len(words))
-        self.known.update(zip(words, range(len(self.sizes), len(self.sizes) + len(words))))
-        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(encoded), np.int32)])
-        self.sizes = np.concatenate([self.sizes, sizes])
+        """Encode words that were not seen before and remember them.
+
+        Words of letters alone are encoded many at a time, with a full stop after each:
+        its id is in none of them, so it shows where each ends.
+        """
+        plain, marked = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()]
+        joined = self.tokens([" . ".join([*plain[i : i + 200], ""]) for i in range(0, len(plain), 200)])
+        ids = np.fromiter(itertools.chain.from_iterable(joined), np.int32)
+        is_stop = ids == self.tokens(["."])[0][0]
+        sizes = np.diff(np.flatnonzero(is_stop), prepend=-1) - 1
+        apart = self.tokens(marked)
+        self.known.update(zip(plain + marked, itertools.count(len(self.sizes))))
+        self.ids = np.concatenate([self.ids, ids[~is_stop], np.fromiter(itertools.chain.from_iterable(apart), np.int32)])
+        self.sizes = np.concatenate([self.sizes, sizes, np.fromiter(map(len, apart), np.int32)], dtype=np.int32)
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """The place of each word in :attr:`sizes`; place 0 is the end id."""
