@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from riskbook.schema import HIGH_RISK, LOW_RISK, MEDIUM_RISK
 
-# Decimal type used to average money, rates and scores exactly.
+# Decimal type used to average money, rates and scores exactly, and the size up to which
+# it takes a value; a double of that size has no cents left to lose.
 EXACT_DECIMAL = "decimal(28,10)"
+EXACT_BELOW = 1e15
 
 
 def _c(col: Column | str) -> Column:
@@ -31,18 +33,21 @@ def defaults(flag_col: str = "default_flag") -> Column:
     return F.sum(_c(flag_col)).cast("bigint")
 
 
-def exact_avg(col: Column | str, places: int = 2) -> Column:
-    """Average computed in decimal, rounded half up, returned as a double.
+def exact_parts(col: Column | str) -> tuple[Column, Column]:
+    """A value as a decimal plus a double, one of which is zero.
 
-    A value too large for the decimal type (only possible for absurd inputs
-    that still pass the rules, such as an income of 1e30) would be lost by
-    the decimal average, so the group then falls back to a double average.
+    Values below EXACT_BELOW are decimals, so their sums do not depend on the order of
+    rows; larger ones (only absurd inputs that still pass the rules) are doubles.
     """
-    value = _c(col)
-    as_decimal = value.try_cast(EXACT_DECIMAL)
-    exact = F.round(F.avg(as_decimal), places).cast("double")
-    approximate = F.round(F.avg(value.cast("double")), places)
-    return F.when(F.count(as_decimal) == F.count(value), exact).otherwise(approximate)
+    value = _c(col).cast("double")
+    exact = F.when(F.abs(value) >= EXACT_BELOW, F.lit(0)).otherwise(value.try_cast(EXACT_DECIMAL)).cast(EXACT_DECIMAL)
+    return exact, F.when(F.abs(value) < EXACT_BELOW, F.lit(0.0)).otherwise(value)
+
+
+def exact_avg(col: Column | str, places: int = 2) -> Column:
+    """Average of the values' two parts (see exact_parts), rounded half up, as a double."""
+    exact, large = exact_parts(col)
+    return F.round(F.round(F.avg(exact), places).cast("double") + F.avg(large), places)
 
 
 def ratio_pct(numerator: Column | str, denominator: Column | str) -> Column:

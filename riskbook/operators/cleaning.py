@@ -27,6 +27,7 @@ from riskbook.schema import (
     VALUE_RULES,
     Rule,
 )
+from riskbook.sources.store import materialize
 
 # Survivor order among rows of one loan id: latest submission, then the
 # greatest file name, then the greatest line number.
@@ -150,29 +151,6 @@ def clean_loans(bronze: DataFrame, at: Column | None = None, categories=None) ->
     return out.select(*[c for c in SILVER_FIELDS if c in out.columns])
 
 
-def expand_copies(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
-    """Turn each row into ``count_col`` identical rows.
-
-    Rows with at most ``chunk`` copies expand where they are.  A line landed
-    more often than that would otherwise be re-expanded by a single task, so
-    its count is cut into chunks, the chunks are spread across tasks, and
-    each chunk expands there.
-    """
-    n = F.col(count_col)
-    rest = [c for c in df.columns if c != count_col]
-
-    def expand(rows: DataFrame, size: Column) -> DataFrame:
-        return rows.withColumn("_one", F.explode(F.array_repeat(F.lit(1), size.cast("int")))).select(*rest)
-
-    small = expand(df.filter((n > 0) & (n <= chunk)), n)
-    large = df.filter(n > chunk).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int")))
-    )
-    large = large.withColumn("_size", F.least(F.lit(chunk), n - F.col("_chunk") * chunk))
-    spread_out = large.repartition("_chunk", *rest[:2])
-    return small.unionByName(expand(spread_out, F.col("_size")))
-
-
 def rejected_rows(bronze: DataFrame) -> DataFrame:
     """Every bronze row that does not become a silver row, with the first reason.
 
@@ -181,57 +159,37 @@ def rejected_rows(bronze: DataFrame) -> DataFrame:
     ``rule_failed`` (detail: the rules broken).  Bronze rows = silver rows +
     rejected rows.
 
-    Identical copies of a line are first counted (map-side combined), so a
-    line landed many times costs one row until the copies are re-expanded
-    in chunks at the end; the survivor keys join back on (source_file,
-    line_no), which identifies a line's content.
+    Rows are numbered and stored once, so that identical copies of a line can be
+    told apart: each id's survivor is one numbered row, found with a map-side
+    combined ``max``, and the join back on row numbers has no hot key.
     """
-    raw_cols = list(RAW_FIELDS) + list(LINEAGE_FIELDS)
-    lines = bronze.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_copies"))
+    raw_cols = [*RAW_FIELDS, *LINEAGE_FIELDS]
+    lines = materialize(bronze.select(*raw_cols, F.monotonically_increasing_id().alias("_row")))
     parsed = lines.select(
-        *raw_cols, "_copies",
-        *[parse_typed(F.col(r), RAW_NUMERIC_TYPES[r]).alias(f"_p_{r}") for r in RAW_NUMERIC_FIELDS],
-    )
-    ok = complete([f"_p_{r}" for r in RAW_NUMERIC_FIELDS])
-    parsed = parsed.withColumn("_complete", ok)
-    # Incomplete lines enter the max as NULL instead of being filtered out, so
-    # the parsing is not pushed down into the scan (see latest_per_loan).
+        "*", *[parse_typed(F.col(r), RAW_NUMERIC_TYPES[r]).alias(f"_p_{r}") for r in RAW_NUMERIC_FIELDS]
+    ).withColumn("_complete", complete([f"_p_{r}" for r in RAW_NUMERIC_FIELDS]))
     survivors = (
-        parsed.groupBy(F.col("LoanID"))
-        .agg(F.max(F.when(F.col("_complete"), F.struct(*SURVIVOR_ORDER))).alias("_k"))
-        .filter(F.col("_k").isNotNull())
-        .select(
-            F.col("_k.source_file").alias("source_file"),
-            F.col("_k.line_no").alias("line_no"),
-            F.lit(True).alias("_survivor"),
-        )
+        parsed.groupBy("LoanID")
+        .agg(F.max(F.when(F.col("_complete"), F.struct(*SURVIVOR_ORDER, "_row"))).alias("_best"))
+        .filter(F.col("_best").isNotNull())
+        .select("_best._row", F.lit(True).alias("_survivor"))
     )
-    flagged = parsed.join(survivors, ["source_file", "line_no"], "left")
     typed = {CANONICAL_NAMES[r]: F.col(f"_p_{r}") for r in RAW_NUMERIC_FIELDS}
     missing = F.array_compact(
         F.array(*[F.when(F.col(f"_p_{r}").isNull(), F.lit(r)) for r in RAW_NUMERIC_FIELDS])
     )
-    no_detail = F.array().cast("array<string>")
-    survivor = F.col("_survivor").isNotNull()
-    copies = F.col("_copies")
-
-    def emit(reason: str, detail: Column, n: Column) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), detail.alias("detail"), n.cast("bigint").alias("n"))
-
-    # What each distinct line contributes: (reason, detail, how many rows).
-    outcomes = (
-        F.when(~F.col("_complete"), F.array(emit("unparsable_numeric", missing, copies)))
-        .when(~survivor, F.array(emit("duplicate_id", no_detail, copies)))
-        .otherwise(F.array(
-            emit("duplicate_id", no_detail, copies - 1),
-            emit("rule_failed", failed_rules(columns=typed),
-                 F.when(passes_all_rules(columns=typed), F.lit(0)).otherwise(F.lit(1))),
-        ))
+    incomplete, duplicate = ~F.col("_complete"), F.col("_survivor").isNull()
+    reason = F.when(incomplete, "unparsable_numeric").when(duplicate, "duplicate_id").otherwise("rule_failed")
+    detail = (
+        F.when(incomplete, missing)
+        .when(duplicate, F.array().cast("array<string>"))
+        .otherwise(failed_rules(columns=typed))
     )
-    per_reason = flagged.select(*raw_cols, F.explode(outcomes).alias("_o")).select(
-        *raw_cols, F.col("_o.reason").alias("reason"), F.col("_o.detail").alias("detail"), F.col("_o.n").alias("_n")
+    return (
+        parsed.join(survivors, "_row", "left")
+        .filter(incomplete | duplicate | ~passes_all_rules(columns=typed))
+        .select(*raw_cols, reason.alias("reason"), detail.alias("detail"))
     )
-    return expand_copies(per_reason, "_n").select(*raw_cols, "reason", "detail")
 
 
 def rule_failure_counts(checked: DataFrame, rules=VALUE_RULES) -> DataFrame:

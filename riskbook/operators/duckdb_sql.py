@@ -537,3 +537,51 @@ SELECT loan_term, count(loan_id) AS total_loans, CAST(sum(default_flag) AS BIGIN
   {_rate('sum(default_flag)', 'count(loan_id)')} AS default_rate_pct
 FROM scored GROUP BY loan_term
 """
+
+APPROVAL_THRESHOLDS_SQL = SCORED_LOANS_CTES + f"""
+SELECT CAST(t AS INTEGER) AS min_credit_score, count(*) FILTER (credit_score >= t) AS approved_loans,
+  {_rate('count(*) FILTER (credit_score >= t)', 'count(loan_amount)')} AS approval_pct,
+  CAST(coalesce(sum(CAST(loan_amount AS DECIMAL(28,10))) FILTER (credit_score >= t), 0) AS DOUBLE) AS approved_amount,
+  count(*) FILTER (credit_score >= t AND default_flag = 1) AS approved_defaults,
+  {_rate('count(*) FILTER (credit_score >= t AND default_flag = 1)', 'count(*) FILTER (credit_score >= t)')}
+    AS default_rate_pct,
+  count(*) FILTER (credit_score < t AND default_flag = 1) AS avoided_defaults,
+  count(*) FILTER (credit_score < t AND default_flag = 0) AS lost_good_loans
+FROM range(300, 851, 10) cut_offs(t) LEFT JOIN silver ON true GROUP BY t
+"""
+
+RISK_MIGRATION_MATRIX_SQL = f"""
+WITH categories AS (SELECT unnest(['Low Risk', 'Medium Risk', 'High Risk']) AS c),
+moves AS (
+  SELECT lag(risk_category) OVER w AS a, risk_category AS b, risk_score - lag(risk_score) OVER w AS change
+  FROM served_loan_scores WHERE risk_category IN (SELECT c FROM categories)
+  WINDOW w AS (PARTITION BY loan_id ORDER BY processed_date, id)
+)
+SELECT f.c AS from_category, t.c AS to_category, count(a) AS moves,
+  {_rate('count(a)', 'sum(count(a)) OVER (PARTITION BY f.c)')} AS share_pct, {_avg('change')} AS avg_score_change
+FROM categories f CROSS JOIN categories t LEFT JOIN moves ON a = f.c AND b = t.c GROUP BY f.c, t.c
+"""
+
+_TERMS = {
+    "credit_score": "(1 - (credit_score::DOUBLE - cs_lo) / greatest(cs_hi::DOUBLE - cs_lo, 1e-9)) * 30",
+    "income": "(1 - (income - inc_lo) / greatest(inc_hi - inc_lo, 1e-9)) * 20",
+    "loan_amount": "(loan_amount - la_lo) / greatest(la_hi - la_lo, 1e-9) * 15",
+    "dti_ratio": "(dti_ratio - dti_lo) / greatest(dti_hi - dti_lo, 1e-9) * 20",
+    "interest_rate": "(interest_rate - ir_lo) / greatest(ir_hi - ir_lo, 1e-9) * 10",
+    "months_employed": "(1 - (months_employed::DOUBLE - me_lo) / greatest(me_hi::DOUBLE - me_lo, 1e-9)) * 5",
+}
+
+SCORE_EXPLANATIONS_SQL = SCORED_LOANS_CTES + f"""
+, terms AS (
+  SELECT loan_id, round(raw_score, 2) AS risk_score, round(avg(raw_score) OVER (), 4) AS base_score,
+    {", ".join(f"round({t} - avg({t}) OVER (), 4) AS c_{c}" for c, t in _TERMS.items())}
+  FROM raw_scored CROSS JOIN bounds
+)
+SELECT loan_id, risk_score,
+  CASE WHEN risk_score <= 40 THEN 'Low Risk' WHEN risk_score <= 70 THEN 'Medium Risk' ELSE 'High Risk' END
+    AS risk_category,
+  base_score, {", ".join(f"c_{c}" for c in _TERMS)},
+  CASE greatest({", ".join(f"c_{c}" for c in _TERMS)})
+    {" ".join(f"WHEN c_{c} THEN '{c}'" for c in _TERMS)} END AS main_factor
+FROM terms
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbook.operators import checks, cleaning, profiling, reports, scoring, serving, summaries
+from riskbook.operators import checks, cleaning, policy, profiling, reports, scoring, serving, summaries
 from riskbook.plans import daily, layers
 from riskbook.sources.landing import landing_date, read_landed_lines, read_table
 from riskbook.streaming import landing as streams
@@ -463,3 +463,18 @@ def score_drift_by_date(spark: SparkSession, sf_dir: str) -> DataFrame:
 def default_by_loan_term(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Loans, defaults and default rate per loan term."""
     return reports.default_by_loan_term(scored(spark, sf_dir, ()))
+
+
+def approval_thresholds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per minimum credit score, approved loans and amount, and defaults taken and avoided."""
+    return policy.approval_thresholds(silver(spark, sf_dir, ()))
+
+
+def risk_migration_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Moves between risk categories from one published snapshot of a loan to its next."""
+    return policy.risk_migration_matrix(served_scores(spark, sf_dir))
+
+
+def score_explanations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every loan's score with the points each factor adds compared with the average loan."""
+    return policy.score_explanations(materialize(silver(spark, sf_dir, ())))

@@ -48,6 +48,9 @@ CASES = {
     "table_row_counts": (q.table_row_counts, sql.TABLE_ROW_COUNTS_SQL),
     "score_drift_by_date": (q.score_drift_by_date, sql.SCORE_DRIFT_BY_DATE_SQL),
     "default_by_loan_term": (q.default_by_loan_term, sql.DEFAULT_BY_LOAN_TERM_SQL),
+    "approval_thresholds": (q.approval_thresholds, sql.APPROVAL_THRESHOLDS_SQL),
+    "risk_migration_matrix": (q.risk_migration_matrix, sql.RISK_MIGRATION_MATRIX_SQL),
+    "score_explanations": (q.score_explanations, sql.SCORE_EXPLANATIONS_SQL),
 }
 
 

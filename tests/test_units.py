@@ -198,14 +198,6 @@ def test_raw_headers_cover_bronze():
     assert [f.name for f in BRONZE_SCHEMA.fields][:18] == list(RAW_FIELDS)
 
 
-def test_expand_copies_restores_multiplicity(spark):
-    df = spark.createDataFrame([("a", "x", 50), ("b", "y", 1), ("c", "z", 0), ("d", "w", 7)], "k string, v string, n long")
-    out = cleaning.expand_copies(df, "n", chunk=7)
-    got = {r["k"]: r["c"] for r in out.groupBy("k").agg(F.count(F.lit(1)).alias("c")).collect()}
-    assert got == {"a": 50, "b": 1, "d": 7}
-    assert out.columns == ["k", "v"]
-
-
 def test_exact_average_is_exact_and_survives_huge_values(spark):
     from riskbook.functions.measures import exact_avg
 
