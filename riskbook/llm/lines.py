@@ -14,13 +14,17 @@ SIMILAR = 0.7
 ANY = "<*>"
 
 
-def _tokens(line: Column) -> Column:
-    """Tokens of a line; one with a digit is a variable field."""
-    return F.transform(F.split(F.trim(line), r"\s+"), lambda t: F.when(t.rlike(r"\d"), ANY).otherwise(t))
+def _words(line: Column) -> Column:
+    return F.split(F.trim(line), r"\s+")
 
 
-def _leaf(tokens: Column) -> Column:
-    return F.xxhash64(F.size(tokens), F.slice(tokens, 1, DEPTH))
+def _tokens(words: Column) -> Column:
+    """Tokens of a line; a word with a digit is a variable field."""
+    return F.transform(words, lambda w: F.when(w.rlike(r"\d"), ANY).otherwise(w))
+
+
+def _leaf(words: Column) -> Column:
+    return F.xxhash64(F.size(words), _tokens(F.slice(words, 1, DEPTH)))
 
 
 def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> DataFrame:
@@ -35,18 +39,17 @@ def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> Dat
     """
     keyed = docs.where("text is not null").select(text_key("text").alias("key"), "text")
     lines = F.split("text", "\n")
-    leaves = F.array_distinct(
-        F.transform(F.filter(lines, lambda x: F.trim(x) != ""), lambda x: _leaf(_tokens(x)))
-    )
+    filled_lines = F.filter(lines, lambda x: F.trim(x) != "")
+    leaves = F.array_distinct(F.transform(F.transform(filled_lines, _words), _leaf))
     filled = (
         keyed.select(F.explode(leaves).alias("leaf")).groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
     )
     found = tables.write(
         keyed.select("key", F.posexplode(lines).alias("line", "value"))
         .where(F.trim("value") != "")
-        .withColumn("leaf", _leaf(_tokens(F.col("value"))))
+        .withColumn("leaf", _leaf(_words(F.col("value"))))
         .join(filled, "leaf")
-        .withColumn("tokens", _tokens(F.col("value")))
+        .withColumn("tokens", _tokens(_words(F.col("value"))))
         .select("key", "line", F.length("value").alias("chars"), "leaf", "tokens", F.xxhash64("tokens").alias("same"))
     )
     variants = found.groupBy("leaf", "same").agg(F.count_distinct("key").alias("docs"))
