@@ -151,25 +151,25 @@ def clean_loans(bronze: DataFrame, at: Column | None = None, categories=None) ->
     return out.select(*[c for c in SILVER_FIELDS if c in out.columns])
 
 
-def rejected_rows(bronze: DataFrame) -> DataFrame:
+def rejected_rows(bronze: DataFrame, group: tuple = ()) -> DataFrame:
     """Every bronze row that does not become a silver row, with the first reason.
 
     ``unparsable_numeric`` (detail: raw headers that did not parse),
     ``duplicate_id`` (not its id's survivor, or a second copy of it), or
     ``rule_failed`` (detail: the rules broken).  Bronze rows = silver rows +
-    rejected rows.
+    rejected rows.  With ``group`` columns, each of their values is cleaned as its own batch.
 
     Rows are numbered and stored once, so that identical copies of a line can be
     told apart: each id's survivor is one numbered row, found with a map-side
     combined ``max``, and the join back on row numbers has no hot key.
     """
-    raw_cols = [*RAW_FIELDS, *LINEAGE_FIELDS]
+    raw_cols = [*RAW_FIELDS, *LINEAGE_FIELDS, *group]
     lines = materialize(bronze.select(*raw_cols, F.monotonically_increasing_id().alias("_row")))
     parsed = lines.select(
         "*", *[parse_typed(F.col(r), RAW_NUMERIC_TYPES[r]).alias(f"_p_{r}") for r in RAW_NUMERIC_FIELDS]
     ).withColumn("_complete", complete([f"_p_{r}" for r in RAW_NUMERIC_FIELDS]))
     survivors = (
-        parsed.groupBy("LoanID")
+        parsed.groupBy(*group, "LoanID")
         .agg(F.max(F.when(F.col("_complete"), F.struct(*SURVIVOR_ORDER, "_row"))).alias("_best"))
         .filter(F.col("_best").isNotNull())
         .select("_best._row", F.lit(True).alias("_survivor"))

@@ -42,7 +42,7 @@ KPI_HISTORY_TYPES = (
 )
 
 
-def serving_scored_rows(scored: DataFrame, run_date: _dt.date, at: Column | None = None) -> DataFrame:
+def serving_scored_rows(scored: DataFrame, run_date: _dt.date | Column, at: Column | None = None) -> DataFrame:
     """Scored loans in serving shape: lineage dropped, doubles narrowed to
     decimals (half up), out-of-range values NULL, processed_date and created_at."""
     cols = [F.col(name).try_cast(kind).alias(name) for name, kind in SERVING_SCORE_COLUMNS]

@@ -36,6 +36,7 @@ log = logging.getLogger(__name__)
 CHECK_COLUMNS = "layer string, check string, expected string, actual string, passed boolean"
 SERVING_SCORES_TABLE = "serving_customer_risk_score"
 SERVING_QUARANTINE_TABLE = "serving_rejected_scores"
+LOADED_FILES_TABLE = "bronze_loaded_files"
 
 
 def _checked(spark: SparkSession, layer: str, rows: DataFrame, so_far: list) -> bool:
@@ -208,21 +209,42 @@ def backfill_daily_kpi(bronze: DataFrame, store: TableStore) -> DataFrame:
                                     replaced=landing_dates(bronze))
 
 
+def not_yet_loaded(rows: DataFrame, store: TableStore) -> DataFrame:
+    """Rows of files that no finished ingest has loaded.
+
+    The list of loaded files is written before the bronze partition of the same batch, so an
+    entry counts once that partition exists; a stopped run leaves nothing that counts.
+    """
+    if not store.exists(layers.BRONZE_TABLE) or not store.exists(LOADED_FILES_TABLE):
+        return rows
+    finished = store.partition_values(layers.BRONZE_TABLE, "ingest_batch")
+    loaded = store.table(LOADED_FILES_TABLE).join(finished, "ingest_batch", "left_semi")
+    return rows.join(loaded.select("source_file"), "source_file", "left_anti").select(*rows.columns)
+
+
+def append_to_bronze(lines: DataFrame, files: DataFrame, store: TableStore, at: Column | None = None,
+                     beside: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Add ``lines`` to bronze as one batch and remember their ``files`` (source_file).
+
+    Tables ``beside`` it get their rows of the batch first; the bronze partition comes last and
+    makes the batch count.
+    """
+    batch_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        return store.replace_partition(df.withColumn("ingest_batch", F.lit(batch_id)), name, "ingest_batch", batch_id)
+
+    for name, df in (beside or {}).items():
+        write(df, name)
+    write(files.distinct(), LOADED_FILES_TABLE)
+    return write(stamp_ingestion(lines, at), layers.BRONZE_TABLE)
+
+
 def incremental_bronze_ingest(landed: DataFrame, store: TableStore, at: Column | None = None) -> DataFrame:
     """Append every landing file not ingested before, whole, as one commit.
 
-    A file is the set of lines sharing ``source_file``.  Files already in
-    bronze are skipped (anti join on the file name), new ones are written to a
-    fresh directory and become visible in a single catalog operation that
-    adds one partition; a run stopped before that leaves nothing visible and
-    its files are simply ingested by the next run.
+    A file is the set of lines sharing ``source_file``.  A run stopped midway leaves nothing
+    visible in bronze, and its files are ingested by the next run.
     """
-    name = layers.BRONZE_TABLE
-    batch_id = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    if store.exists(name):
-        done = store.table(name).select("source_file").distinct()
-        new_lines = landed.join(done, "source_file", "left_anti").select(*landed.columns)
-    else:
-        new_lines = landed
-    batch = stamp_ingestion(new_lines, at).withColumn("ingest_batch", F.lit(batch_id))
-    return store.replace_partition(batch, name, "ingest_batch", batch_id)
+    new_lines = not_yet_loaded(landed, store)
+    return append_to_bronze(new_lines, new_lines.select("source_file"), store, at)

@@ -10,11 +10,23 @@ location, so repeated runs never overwrite one another.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbook.operators import checks, cleaning, policy, profiling, reports, scoring, serving, summaries
-from riskbook.plans import daily, layers
+from riskbook.operators import (
+    checks,
+    cleaning,
+    policy,
+    profiling,
+    reports,
+    scoring,
+    serving,
+    snapshots,
+    summaries,
+)
+from riskbook.plans import csv_landing, daily, default_model, layers, summary_snapshots
 from riskbook.sources.landing import landing_date, read_landed_lines, read_table
 from riskbook.streaming import landing as streams
 from riskbook.sources import serving_tables
@@ -478,3 +490,45 @@ def risk_migration_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_explanations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every loan's score with the points each factor adds compared with the average loan."""
     return policy.score_explanations(materialize(silver(spark, sf_dir, ())))
+
+
+# CSV landing ---------------------------------------------------------------------
+
+def csv_landing_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze after loading the landed CSV files; malformed records are quarantined."""
+    table = csv_landing.load_csv_files(read_table(spark, sf_dir, "landing_files"), run_store(spark))
+    return table.drop("ingest_batch")
+
+
+def csv_catch_up_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The serving table after loading the landed CSV files and publishing each of their dates."""
+    store, _ = _seeded_store(spark, sf_dir)
+    table = csv_landing.catch_up(read_table(spark, sf_dir, "landing_files"), store)
+    return table.select(*serving.SERVING_OUTPUT_COLUMNS)
+
+
+# Summary tables of the serving store ----------------------------------------------
+
+def publish_summary_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The six summary tables for every date with served loans, stacked."""
+    return summary_snapshots.publish_summary_snapshots(served_scores(spark, sf_dir), run_store(spark))
+
+
+def serving_export_rows(spark: SparkSession, sf_dir: str, day: dt.date = dt.date(2026, 4, 1)) -> DataFrame:
+    """The rows that an export for ``day`` sends to the seven serving tables."""
+    portfolio = materialize(scored(spark, sf_dir))
+    sound = serving.without_violations(portfolio, serving.constraint_violations(portfolio))
+    held = {"customer_risk_score": served_scores(spark, sf_dir), "kpi_summary": served_kpis(spark, sf_dir)}
+    return snapshots.export_rows(portfolio, serving.serving_scored_rows(sound, day), day, held)
+
+
+def summary_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows of the grouped summaries that the serving tables' keys would refuse."""
+    return snapshots.summary_key_violations(scored(spark, sf_dir, ("loan_purpose", "employment_type")))
+
+
+# Prediction ------------------------------------------------------------------------
+
+def default_prediction_model(spark: SparkSession, sf_dir: str, split: dt.date = dt.date(2026, 3, 1)) -> DataFrame:
+    """Chance of default of loans submitted from ``split`` on, learnt from earlier ones."""
+    return default_model.train_and_predict(materialize(silver(spark, sf_dir)), split, run_store(spark))

@@ -77,15 +77,27 @@ SERVING_SOURCES = {
 }
 
 
-def create_serving_tables(spark: SparkSession, database: str, root: str) -> list[str]:
-    """Create the seven typed, date-partitioned serving tables that do not exist
-    yet (existing tables are left as they are).  Returns the created names."""
+def column_default(name: str, kind: str) -> str:
+    """The DEFAULT clause of a serving column: summary measures are 0, created_at is now."""
+    if name == "created_at":
+        return " DEFAULT current_timestamp()"
+    measure = name.startswith(("avg_", "total_")) or name.endswith(("_count", "_pct")) or name == "defaults"
+    return f" DEFAULT CAST(0 AS {kind})" if measure else ""
+
+
+def create_serving_tables(spark: SparkSession, database: str, root: str, recreate: bool = False) -> list[str]:
+    """Create the seven typed, date-partitioned serving tables that do not exist yet.
+
+    Existing tables are left as they are, or with ``recreate`` registered anew without rows;
+    their files stay.  Returns the created names."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     created = []
     for name, comment, columns, part in SERVING_TABLES:
         if spark.catalog.tableExists(f"{database}.{name}"):
-            continue
-        ddl = ", ".join(f"`{c}` {t}" for c, t in columns)
+            if not recreate:
+                continue
+            spark.sql(f"DROP TABLE `{database}`.`{name}`")
+        ddl = ", ".join(f"`{c}` {t}{column_default(c, t)}" for c, t in columns)
         spark.sql(
             f"CREATE TABLE `{database}`.`{name}` ({ddl}) USING parquet PARTITIONED BY (`{part}`) "
             f"LOCATION '{root.rstrip('/')}/{name}' COMMENT '{comment}'"
@@ -96,12 +108,9 @@ def create_serving_tables(spark: SparkSession, database: str, root: str) -> list
 
 def to_serving_table(df: DataFrame, name: str) -> DataFrame:
     """``df`` in the column order and types of serving table ``name``; columns it
-    lacks are NULL (the table's defaults apply when a database receives them)."""
+    lacks are left out, so that the table's defaults apply on insertion."""
     columns = {n: cols for n, _, cols, _ in SERVING_TABLES}[name]
-    present = set(df.columns)
-    return df.select(*[
-        (F.col(c).try_cast(t) if c in present else F.lit(None).cast(t)).alias(c) for c, t in columns
-    ])
+    return df.select(*[F.col(c).try_cast(t).alias(c) for c, t in columns if c in df.columns])
 
 
 def append_rows(df: DataFrame, table: str) -> None:
@@ -155,7 +164,7 @@ def export_jdbc(spark: SparkSession, tables: dict[str, DataFrame], url: str, pro
             continue
         rows = tables[source].withColumn(date_col, F.lit(run_date).cast("date"))
         counted = Observation(f"export_{target}")
-        typed = to_serving_table(rows, target).drop("id").observe(counted, F.count(F.lit(1)).alias("rows"))
+        typed = to_serving_table(rows.drop("id"), target).observe(counted, F.count(F.lit(1)).alias("rows"))
         (typed.repartition(partitions).write.option("batchsize", batch_size)
          .jdbc(url, target, mode="append", properties=properties))
         sent = counted.get["rows"]

@@ -92,6 +92,11 @@ class TableStore:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def partition_values(self, name: str, part_col: str) -> DataFrame:
+        """The values of a table's partition column as text, from the catalog alone."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}")
+        return listed.select(F.substring_index("partition", "=", -1).alias(part_col))
+
     def replace(self, df: DataFrame, name: str, count_rows: bool = False) -> DataFrame:
         """Write ``df`` as a new version and point table ``name`` at it (data and
         schema replaced).  With ``count_rows`` the row count is observed during
@@ -146,7 +151,8 @@ class TableStore:
 
         Partitions named in ``replaced`` that ``df`` has no rows for are emptied: a re-run
         may leave nothing of what an earlier run wrote.  Rows are gathered by partition
-        first, so a partition gets a few files and a large one is still split."""
+        first, so a partition gets a few files and a large one is still split.  New partitions
+        appear together in one catalog operation."""
         df = df.hint("rebalance", part_col)
         if not self.exists(name):
             location = f"{self.root}/{name}/_v={new_version()}"
@@ -164,12 +170,15 @@ class TableStore:
         df.select(*columns, part_col).write.format(self.fmt).partitionBy(part_col).save(location)
         schema = self.table(name).select(*columns, part_col).schema
         written = self.spark.read.format(self.fmt).schema(schema).load(location).select(part_col).distinct().collect()
-        for row in written:
-            value = row[0]
-            spec = f"PARTITION (`{part_col}` = {_sql_literal(value)})"
-            path = f"{location}/{part_col}={value}"
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {spec} LOCATION '{path}'")
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} {spec} SET LOCATION '{path}'")
+        spec = {row[0]: f"PARTITION (`{part_col}` = {_sql_literal(row[0])})" for row in written}
+        place = {value: f"LOCATION '{location}/{part_col}={value}'" for value in spec}
+        held = {row[0] for row in self.partition_values(name, part_col).collect()}
+        added = [f"{spec[value]} {place[value]}" for value in spec if str(value) not in held]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD {' '.join(added)}")
+        for value in spec:
+            if str(value) in held:
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} {spec[value]} SET {place[value]}")
         for value in set(replaced) - {row[0] for row in written}:
             # The table lies outside the catalog's care, so this leaves the old files alone.
             self.spark.sql(
