@@ -77,12 +77,6 @@ BRONZE_SCHEMA = T.StructType(
     ]
 )
 
-# All-text schema of a landing CSV file (lineage is added from the file itself).
-LANDING_CSV_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType(), True) for f in RAW_FIELDS]
-    + [T.StructField("submitted_at", T.TimestampType(), True)]
-)
-
 SILVER_COLUMNS = (
     ("loan_id", "string"), ("age", "int"), ("income", "double"),
     ("loan_amount", "double"), ("credit_score", "int"), ("months_employed", "int"),

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbook.schema import BRONZE_SCHEMA, LANDING_CSV_SCHEMA, LINEAGE_FIELDS, RAW_FIELDS
+from riskbook.schema import BRONZE_SCHEMA, LINEAGE_FIELDS, RAW_FIELDS
+from riskbook.sources.csv_files import parse_csv_files
 
 
 def read_landed_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -20,28 +21,20 @@ def read_landed_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return df.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE_SCHEMA.fields])
 
 
-def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headed landing CSV files with every field read as text.
+def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a landing folder, one a row: source_file and its whole text as content."""
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("content"))
+
 
-    White space, case and quotes inside values are kept; an empty field
-    reads as NULL.
+def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The well-formed records of headed CSV files, every field as text, with file and line.
 
-    ``source_file`` comes from each file's metadata.  Spark splits files for
-    parallel reads, so a line's number within its file is not known here;
-    ``line_no`` is NULL and the file path alone identifies the source.
+    White space, case and quotes inside values are kept; an unquoted empty field is NULL.
+    A file is read by one task, so that its lines can be counted.
     """
-    df = (
-        spark.read.schema(LANDING_CSV_SCHEMA)
-        .option("header", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    return df.select(
-        *RAW_FIELDS, "submitted_at",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.lit(None).cast("bigint").alias("line_no"),
-    )
+    records = parse_csv_files(read_landing_files(spark, path))
+    return records.where("malformed IS NULL").select(*RAW_FIELDS, *LINEAGE_FIELDS)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -60,4 +53,5 @@ def landing_date(source_file_col: str = "source_file"):
     return F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date")
 
 
-__all__ = ["LINEAGE_FIELDS", "landing_date", "read_landed_lines", "read_landing_csv", "read_table"]
+__all__ = ["LINEAGE_FIELDS", "landing_date", "read_landed_lines", "read_landing_csv", "read_landing_files",
+           "read_table"]

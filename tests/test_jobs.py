@@ -227,9 +227,9 @@ def test_landing_csv_round_trip_keeps_text(spark):
     back = read_landing_csv(spark, folder)
     assert back.filter(F.col("source_file").isNull()).count() == 0
     got = sorted(back.select(*RAW_FIELDS).collect())
-    # CSV has no distinct spelling for an empty field: it reads back as NULL.
-    want = sorted(df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in RAW_FIELDS]).collect())
-    assert got == want
+    assert got == sorted(df.select(*RAW_FIELDS).collect())
+    # Each part of the written folder has a header on its first line.
+    assert back.select("source_file", "line_no").distinct().count() == 3 and back.agg(F.min("line_no")).first()[0] == 2
 
 
 def test_validate_bronze_and_gold_flag_corruption(spark):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskbook.operators import snapshots
 from riskbook.operators.default_model import fit_default_model, predict_default
+from riskbook.operators.serving import SERVING_SCORE_COLUMNS
 from riskbook.plans.default_model import AUC_TABLE, train_and_predict
 from riskbook.plans.summary_snapshots import REFUSED_GROUPS_TABLE, publish_summary_snapshots
 from riskbook.sources import serving_tables
@@ -58,6 +59,23 @@ def test_snapshots_merge_spellings_and_replace_only_their_dates(spark):
     assert {r.run_date for r in publish_summary_snapshots(changed, store, recreate=True).collect()} == {APRIL}
 
 
+def test_export_sends_nothing_for_a_date_that_is_held(spark):
+    scored = spark.createDataFrame(LOANS, SCORED)
+    rows = scored.select(
+        *[(F.col(c) if c in scored.columns else F.lit(None)).cast(t).alias(c) for c, t in SERVING_SCORE_COLUMNS],
+        F.lit(APRIL).alias("processed_date"),
+    )
+    held = {"customer_risk_score": spark.createDataFrame([(40, MARCH)], "id bigint, processed_date date"),
+            "kpi_summary": spark.createDataFrame([(3, APRIL)], "id bigint, run_date date")}
+    sent = snapshots.export_rows(scored, rows, APRIL, held).collect()
+    assert not [r for r in sent if r.table_name == "kpi_summary"]
+    loans = [r for r in sent if r.table_name == "customer_risk_score"]
+    assert len(loans) == 6 and len({r.id for r in loans}) == 6 and min(r.id for r in loans) > 40
+    purposes = {r.loan_purpose: r.total_loans for r in sent if r.table_name == "loan_default_analytics"}
+    assert purposes == {"Café": 3, "Auto": 1}
+    assert {r.run_date for r in sent} == {APRIL}
+
+
 def test_key_violations(spark):
     found = snapshots.summary_key_violations(spark.createDataFrame(LOANS[:5], SCORED)).collect()
     purpose = {(r.group_value, r.problem, r.loans) for r in found if r.summary == "loan_default_summary"}
