@@ -8,14 +8,19 @@ read by a small parser inside the task that holds it.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskbook.schema import RAW_FIELDS
 
+# The parser travels with its tasks, so that executors need not have this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A quoted field up to its closing quote; two quotes inside mean one.
 QUOTED = re.compile(r'"([^"]*(?:""[^"]*)*)"(?!")')
 FIELD_END = re.compile(r"[,\n]")
