@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskbook.llm.components import connected_components
 from riskbook.llm.storage import SharedTables
 
 #: Leading tokens that, after the token count, lead to a leaf of the tree.
@@ -12,6 +13,8 @@ DEPTH = 3
 #: Share of equal tokens that makes a line an instance of its leaf's template.
 SIMILAR = 0.7
 ANY = "<*>"
+#: Word pairs that stand for a text, and how many neighbours among them near copies have in common.
+SKETCH, BAND = 16, 3
 
 
 def _words(line: Column) -> Column:
@@ -27,10 +30,28 @@ def _leaf(words: Column) -> Column:
     return F.xxhash64(F.size(words), _tokens(F.slice(words, 1, DEPTH)))
 
 
+def near_copies(texts: DataFrame, tables: SharedTables) -> DataFrame:
+    """``node`` and ``root``: texts with near copies, by hash, and what all copies of one text share.
+
+    A text's word pairs with the smallest hashes are a sample that near copies mostly
+    share.  Texts with the same :data:`BAND` neighbours in hash order are linked, which
+    edits here and there leave in place, but a short passage in common rarely brings about.
+    """
+    words = texts.select(F.xxhash64("text").alias("id"), F.split(F.trim("text"), r"\s+").alias("words"))
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b))
+    sketches = words.select("id", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("sketch") - BAND + 1, F.lit(1)))
+    bands = tables.write(
+        sketches.select("id", F.explode(F.transform(starts, lambda i: F.xxhash64(F.slice("sketch", i, BAND)))).alias("band")).distinct()
+    )
+    first = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return connected_components(bands.join(first, "band").select("id", "first").toDF("a", "b"), tables)
+
+
 def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> DataFrame:
-    """Lines whose template occurs in at least ``min_docs`` different texts.
+    """Lines whose template occurs in at least ``min_docs`` unlike texts; near copies count once.
 
-    Returns ``key`` (two hashes of the whole text), ``line`` (its number from 0) and ``chars``.
+    Returns ``key`` (two hashes of the whole text) ``line`` (its number from 0) and ``chars``.
 
     The tree's first level is a line's token count, the next its leading tokens.  Most
     lines end in leaves of their own, so only lines of well-filled leaves are compared:
@@ -52,7 +73,9 @@ def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> Dat
         .withColumn("tokens", _tokens(_words(F.col("value"))))
         .select("key", "line", F.length("value").alias("chars"), "leaf", "tokens", F.xxhash64("tokens").alias("same"))
     )
-    variants = found.groupBy("leaf", "same").agg(F.count_distinct("key").alias("docs"))
+    copies = near_copies(keyed, tables)
+    found = found.join(copies, F.col("key.a") == F.col("node"), "left").withColumn("origin", F.coalesce("root", "key.a"))
+    variants = found.groupBy("leaf", "same").agg(F.count_distinct("origin").alias("docs"))
     seeds = variants.groupBy("leaf").agg(F.max_by("same", F.struct("docs", "same")).alias("same"))
     templates = seeds.join(found.groupBy("leaf", "same").agg(F.first("tokens").alias("template")), ["leaf", "same"]).select(
         "leaf", "template"
@@ -61,7 +84,7 @@ def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> Dat
     instances = found.join(templates, "leaf").withColumn(
         "group", F.when(equal >= SIMILAR * F.size("tokens"), F.lit(0)).otherwise(F.col("same"))
     )
-    recurring = instances.groupBy("leaf", "group").agg(F.count_distinct("key").alias("docs")).where(F.col("docs") >= min_docs)
+    recurring = instances.groupBy("leaf", "group").agg(F.count_distinct("origin").alias("docs")).where(F.col("docs") >= min_docs)
     return instances.join(recurring, ["leaf", "group"], "left_semi").select("key", "line", "chars")
 
 
@@ -71,9 +94,9 @@ def text_key(text) -> Column:
 
 
 def drop_boilerplate(docs: DataFrame, min_docs: int = 10, copy_share: float = 0.8) -> DataFrame:
-    """``docs`` without the lines whose template recurs in ``min_docs`` different texts or more.
+    """``docs`` without the lines whose template recurs in ``min_docs`` unlike texts or more.
 
-    Equal texts count once.  A document of which recurring lines make up ``copy_share``
+    Equal texts and near copies count once.  A document of which recurring lines make up ``copy_share``
     or more is a copy of another one rather than a page with boilerplate; it stays whole,
     for deduplication of documents to decide.  Blank lines stay.  Null texts stay null,
     empty ones empty, repeated rows are all returned, and other columns are kept.

@@ -202,6 +202,14 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert (found[300], found[301], found[302]) == (None, "", "\n\n")
 
 
+def test_edited_copies_keep_their_paragraphs(spark):
+    """Made-up copies of one document, each with other leading words in half of its lines."""
+    paragraphs = [prose(200 + k, 25) for k in range(8)]
+    copies = [(i, "\n".join(f"edit{'abcdefghijklmnopqrstuvwx'[i]} {p}" if (i >> k % 4) & 1 else p for k, p in enumerate(paragraphs))) for i in range(24)]
+    found = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(copies, DOCS), min_docs=10).collect()}
+    assert found == dict(copies)
+
+
 def test_languages_and_quality_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
