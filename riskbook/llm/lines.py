@@ -51,7 +51,7 @@ def near_copies(texts: DataFrame, tables: SharedTables) -> DataFrame:
 def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> DataFrame:
     """Lines whose template occurs in at least ``min_docs`` unlike texts; near copies count once.
 
-    Returns ``key`` (two hashes of the whole text) ``line`` (its number from 0) and ``chars``.
+    Returns ``key`` (two hashes of the whole text) and ``line`` (its number from 0).
 
     The tree's first level is a line's token count, the next its leading tokens.  Most
     lines end in leaves of their own, so only lines of well-filled leaves are compared:
@@ -71,7 +71,7 @@ def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> Dat
         .withColumn("leaf", _leaf(_words(F.col("value"))))
         .join(filled, "leaf")
         .withColumn("tokens", _tokens(_words(F.col("value"))))
-        .select("key", "line", F.length("value").alias("chars"), "leaf", "tokens", F.xxhash64("tokens").alias("same"))
+        .select("key", "line", "leaf", "tokens", F.xxhash64("tokens").alias("same"))
     )
     copies = near_copies(keyed, tables)
     found = found.join(copies, F.col("key.a") == F.col("node"), "left").withColumn("origin", F.coalesce("root", "key.a"))
@@ -85,7 +85,7 @@ def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> Dat
         "group", F.when(equal >= SIMILAR * F.size("tokens"), F.lit(0)).otherwise(F.col("same"))
     )
     recurring = instances.groupBy("leaf", "group").agg(F.count_distinct("origin").alias("docs")).where(F.col("docs") >= min_docs)
-    return instances.join(recurring, ["leaf", "group"], "left_semi").select("key", "line", "chars")
+    return instances.join(recurring, ["leaf", "group"], "left_semi").select("key", "line")
 
 
 def text_key(text) -> Column:
@@ -93,25 +93,17 @@ def text_key(text) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
-def drop_boilerplate(docs: DataFrame, min_docs: int = 10, copy_share: float = 0.8) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """``docs`` without the lines whose template recurs in ``min_docs`` unlike texts or more.
 
-    Equal texts and near copies count once.  A document of which recurring lines make up ``copy_share``
-    or more is a copy of another one rather than a page with boilerplate; it stays whole,
-    for deduplication of documents to decide.  Blank lines stay.  Null texts stay null,
-    empty ones empty, repeated rows are all returned, and other columns are kept.
+    Equal texts and near copies count once, so a document does not lose lines for having
+    been copied.  Blank lines stay.  Null texts stay null, empty ones empty, repeated rows
+    are all returned, and other columns are kept.
     """
     tables = SharedTables(docs.sparkSession)
-    dropped = recurring_lines(docs, min_docs, tables).groupBy("key").agg(
-        F.collect_set("line").alias("lines_"), F.sum("chars").alias("chars_")
-    )
-    # Equal texts yield the same lines once each, as a set; their characters are summed over copies.
-    copies = docs.where("text is not null").groupBy(text_key("text").alias("key")).count()
-    dropped = dropped.join(copies, "key").select(
-        F.col("key").alias("key_"), "lines_", (F.col("chars_") / F.col("count")).alias("chars_")
-    )
+    dropped = recurring_lines(docs, min_docs, tables).groupBy(F.col("key").alias("key_")).agg(F.collect_set("line").alias("lines_"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("lines_", i)), "\n")
-    mixed = F.col("chars_") < copy_share * F.length("text")
+    text = F.when(F.col("lines_").isNotNull(), kept).otherwise(F.col("text")).alias("text")
     return docs.join(dropped, text_key(docs["text"]) == F.col("key_"), "left").select(
-        *[F.when(mixed, kept).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns]
+        *[text if c == "text" else docs[c] for c in docs.columns]
     )

@@ -210,6 +210,13 @@ def test_edited_copies_keep_their_paragraphs(spark):
     assert found == dict(copies)
 
 
+def test_pages_of_boilerplate_lose_it(spark):
+    notice = "All rights reserved by the publisher of this page"
+    rows = [(i, f"{prose(i, 60)}\n{notice}") for i in range(12)] + [(50, f"A.\n{notice}"), (51, notice)]
+    found = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(rows, DOCS), min_docs=10).collect()}
+    assert found == {i: prose(i, 60) for i in range(12)} | {50: "A.", 51: ""}
+
+
 def test_languages_and_quality_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
