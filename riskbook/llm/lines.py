@@ -55,7 +55,7 @@ def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> Dat
 
     The tree's first level is a line's token count, the next its leading tokens.  Most
     lines end in leaves of their own, so only lines of well-filled leaves are compared:
-    a leaf's template is its most frequent line, and lines that share most tokens with it
+    a template is a frequent line of its leaf, and lines that share most tokens with it
     are its instances, whatever stands in their variable fields.
     """
     keyed = docs.where("text is not null").select(text_key("text").alias("key"), "text")
@@ -75,17 +75,47 @@ def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> Dat
     )
     copies = near_copies(keyed, tables)
     found = found.join(copies, F.col("key.a") == F.col("node"), "left").withColumn("origin", F.coalesce("root", "key.a"))
-    variants = found.groupBy("leaf", "same").agg(F.count_distinct("origin").alias("docs"))
-    seeds = variants.groupBy("leaf").agg(F.max_by("same", F.struct("docs", "same")).alias("same"))
-    templates = seeds.join(found.groupBy("leaf", "same").agg(F.first("tokens").alias("template")), ["leaf", "same"]).select(
-        "leaf", "template"
-    )
-    equal = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda x: x))
-    instances = found.join(templates, "leaf").withColumn(
-        "group", F.when(equal >= SIMILAR * F.size("tokens"), F.lit(0)).otherwise(F.col("same"))
-    )
-    recurring = instances.groupBy("leaf", "group").agg(F.count_distinct("origin").alias("docs")).where(F.col("docs") >= min_docs)
-    return instances.join(recurring, ["leaf", "group"], "left_semi").select("key", "line")
+    variants = found.groupBy("leaf", "same", "origin").agg(F.first("tokens").alias("tokens"))
+    busy = variants.groupBy("leaf").agg(F.count_distinct("origin").alias("docs")).where(F.col("docs") >= min_docs)
+    recurring = recurring_variants(tables.write(variants.join(busy, "leaf", "left_semi")), min_docs, tables)
+    return found.join(recurring, ["leaf", "same"], "left_semi").select("key", "line")
+
+
+def recurring_variants(variants: DataFrame, min_docs: int, tables: SharedTables) -> DataFrame:
+    """``leaf`` and ``same`` of the lines whose template has ``min_docs`` origins or more.
+
+    ``variants`` has each different line of a leaf (``same`` stands for its ``tokens``) once
+    per ``origin``.  The most frequent lines become templates and take the lines like them
+    out, until no line left can be a template.  One can be only if enough of its tokens
+    stand at their places in enough documents, which rules out most lines without comparing
+    them.  Each pass tries twice as many templates a leaf as the one before.
+    """
+    recurring, left, tries = variants.select("leaf", "same").limit(0), variants, 1
+    while True:
+        lines = left.groupBy("leaf", "same").agg(F.count("*").alias("docs"), F.first("tokens").alias("tokens"))
+        places = left.select("leaf", "origin", F.posexplode("tokens").alias("place", "token"))
+        support = places.groupBy("leaf", "place", "token").agg(F.least(F.count_distinct("origin"), F.lit(min_docs)).alias("support"))
+        possible = (
+            lines.select("leaf", "same", "docs", F.posexplode("tokens").alias("place", "token"))
+            .join(support, ["leaf", "place", "token"])
+            .groupBy("leaf", "same", "docs")
+            .agg(F.sum("support").alias("support"), F.count("*").alias("size"))
+            .where(F.col("support") >= SIMILAR * min_docs * F.col("size"))
+        )
+        seeds = possible.groupBy("leaf", F.pmod("same", F.lit(tries))).agg(F.max_by("same", F.struct("docs", "same")).alias("same"))
+        templates = tables.write(
+            lines.join(seeds.select("leaf", "same"), ["leaf", "same"]).select("leaf", F.col("same").alias("seed"), F.col("tokens").alias("template"))
+        )
+        if templates.isEmpty():
+            return recurring
+        equal = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda x: x))
+        instances = tables.write(
+            left.join(templates, "leaf").where(equal >= SIMILAR * F.size("tokens")).select("leaf", "same", "seed", "origin")
+        )
+        common = instances.groupBy("leaf", "seed").agg(F.count_distinct("origin").alias("docs")).where(F.col("docs") >= min_docs)
+        recurring = recurring.union(instances.join(common, ["leaf", "seed"], "left_semi").select("leaf", "same").distinct())
+        left = tables.write(left.join(instances, ["leaf", "same"], "left_anti"))
+        tries *= 2
 
 
 def text_key(text) -> Column:

@@ -217,6 +217,17 @@ def test_pages_of_boilerplate_lose_it(spark):
     assert found == {i: prose(i, 60) for i in range(12)} | {50: "A.", 51: ""}
 
 
+def test_a_leaf_has_several_templates(spark):
+    """Made-up credits: two kinds that begin alike, one of them with a different name in every text."""
+    names = [prose(400 + i, 1) + "abcdefghijklmnopqrstuvwx"[i] for i in range(24)]
+    credits = ["This article was first published in the Herald last week"] * 12
+    credits += [f"This article was written by {n} for our readers yesterday" for n in names[12:]]
+    credits += [f"This article was {prose(500 + i, 7)}" for i in range(12)]
+    docs = spark.createDataFrame([(i, f"{prose(i, 60)}\n{c}") for i, c in enumerate(credits)], DOCS)
+    found = {r.doc_id: r.text for r in lines.drop_boilerplate(docs, min_docs=10).collect()}
+    assert found == {i: prose(i, 60) + (f"\n{c}" if i >= 24 else "") for i, c in enumerate(credits)}
+
+
 def test_languages_and_quality_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
