@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.llm import lines, packing, quality, queries, simhash
-from riskbook.llm.queries import END_ID, GOOD_SCORE, SEQUENCE_TOKENS, word_tokenizer
+from riskbook.llm.queries import BOILERPLATE_DOCS, END_ID, GOOD_SCORE, SEQUENCE_TOKENS, word_tokenizer
 from riskbook.llm.storage import SharedTables
 
 
@@ -22,8 +22,8 @@ def reject_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines whose template recurs in ten or more different texts."""
-    return lines.drop_boilerplate(docs, min_docs=10).withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without lines whose template recurs in three or more unlike texts."""
+    return lines.drop_boilerplate(docs, BOILERPLATE_DOCS).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

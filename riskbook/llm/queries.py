@@ -14,6 +14,8 @@ from riskbook.llm import language, lines, mixing, packing, passages, quality, si
 GOOD_SCORE = 0.3
 #: Tokens of a training sequence, and the id that ends a document.
 SEQUENCE_TOKENS, END_ID = 2048, 1
+#: Unlike documents that make a line they share boilerplate.
+BOILERPLATE_DOCS = 3
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,8 +60,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents without lines whose template recurs in ten or more different texts."""
-    return lines.drop_boilerplate(spark.read.parquet(f"{sf_dir}/documents.parquet"), min_docs=10)
+    """All documents without lines whose template recurs in three or more unlike texts."""
+    return lines.drop_boilerplate(spark.read.parquet(f"{sf_dir}/documents.parquet"), BOILERPLATE_DOCS)
 
 
 #: Shares of all words that the languages, and toxic texts of any language, have in a training mix.

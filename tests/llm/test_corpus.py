@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskbook.llm import chat, fingerprints, language, lines, mixing, packing, passages, quality, simhash, vectors
 from riskbook.llm.components import connected_components
-from riskbook.llm.queries import word_tokenizer
+from riskbook.llm.queries import documents_without_boilerplate, word_tokenizer
 from riskbook.llm.storage import SharedTables
 
 DOCS = "doc_id long, text string"
@@ -228,6 +228,14 @@ def test_a_leaf_has_several_templates(spark):
     assert found == {i: prose(i, 60) + (f"\n{c}" if i >= 24 else "") for i, c in enumerate(credits)}
 
 
+def test_boilerplate_of_few_documents_goes(spark, tmp_path):
+    notice = "This work may be copied under the terms of its licence"
+    docs = spark.createDataFrame([(i, f"{prose(i, 60)}\n{notice}") for i in range(4)], DOCS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r.text for r in documents_without_boilerplate(spark, str(tmp_path)).collect()}
+    assert found == {i: prose(i, 60) for i in range(4)}
+
+
 def test_languages_and_quality_on_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
