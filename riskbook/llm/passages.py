@@ -13,6 +13,8 @@ from riskbook.llm.storage import SharedTables
 ANCHOR = 24
 #: Contexts that a suffix array covers, on average: under a megabyte.
 SHARD_CONTEXTS = 4_000
+#: Contexts of one anchor that a suffix array takes: about half a gigabyte at work.
+ANCHOR_CONTEXTS = 40_000
 
 _MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _BASE = 0x5851F42D4C957F2D
@@ -102,10 +104,11 @@ def equal_string_ranks(octets: np.ndarray, length: int) -> np.ndarray:
     return rank
 
 
-def repeated_spans(contexts: list[bytes], places: np.ndarray, length: int) -> list[tuple[int, int, int]]:
+def repeated_spans(contexts: list[bytes], places: np.ndarray, length: int) -> tuple[list[tuple[int, int, int]], np.ndarray, np.ndarray]:
     """Spans (context, start, end) whose strings of ``length`` bytes also start at a smaller place.
 
-    ``places`` numbers the first byte of each context in corpus order.
+    ``places`` numbers the first byte of each context in corpus order.  Also returns
+    context and offset of the earliest occurrence of each different string.
     """
     sizes = np.fromiter(map(len, contexts), np.int64, len(contexts))
     begins = np.cumsum(sizes) - sizes
@@ -116,13 +119,15 @@ def repeated_spans(contexts: list[bytes], places: np.ndarray, length: int) -> li
     place = places[owner[whole]] + offset[whole]
     earliest = np.full(len(rank), np.iinfo(np.int64).max)
     np.minimum.at(earliest, rank[whole], place)
-    later = whole[place > earliest[rank[whole]]]
+    repeated = place > earliest[rank[whole]]
+    later, first = whole[repeated], whole[~repeated]
     if not len(later):
-        return []
+        return [], owner[first], offset[first]
     # Starts at most a length apart in one context cover one span.
     cut = np.flatnonzero((np.diff(later) > length) | (np.diff(owner[later]) != 0))
     low, high = later[np.concatenate([[0], cut + 1])], later[np.concatenate([cut, [len(later) - 1]])]
-    return list(zip(owner[low].tolist(), offset[low].tolist(), (offset[high] + length).tolist()))
+    spans = list(zip(owner[low].tolist(), offset[low].tolist(), (offset[high] + length).tolist()))
+    return spans, owner[first], offset[first]
 
 
 def remove_spans(octets: bytes, spans: list[tuple[int, int]]) -> tuple[list[tuple[int, int]], bytes]:
@@ -137,6 +142,19 @@ def remove_spans(octets: bytes, spans: list[tuple[int, int]]) -> tuple[list[tupl
     return [tuple(m) for m in merged], b"".join(octets[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
+def deal_contexts(unsettled: DataFrame, size: int, most: int) -> DataFrame:
+    """Add ``shard``, so that about ``size`` contexts share one.
+
+    An anchor with more than ``most`` contexts has negative shards of its own, with about
+    that many each at most.  Merging them takes a row per string, so smaller anchors stay whole.
+    """
+    shards = max(1, unsettled.count() // size)
+    large = unsettled.groupBy("gram").count().where(F.col("count") > most)
+    part = F.pmod(F.xxhash64("id", "tie", "at"), F.ceil(F.col("count") / most))
+    own = -1 - F.pmod(F.xxhash64("gram", part), F.lit(2**62))
+    return unsettled.join(large, "gram", "left").withColumn("shard", F.coalesce(own, F.pmod("gram", F.lit(shards)))).drop("count")
+
+
 def text_tie() -> Column:
     """Tells documents that share an id apart by their text."""
     return F.hash(F.coalesce("text", F.lit("")))
@@ -155,7 +173,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     Anchors bring equal strings together without comparing documents: where all that
     could be equal around an anchor is, the later ones are repeated as a whole.  Where
     contexts of one anchor differ, as at the ends of a passage, the first of each kind
-    goes to a suffix array, which finds the strings that they share.
+    goes to a suffix array, which finds the strings that they share.  An anchor with many
+    contexts has several suffix arrays; the earliest places of their strings are then merged.
     """
     tables = SharedTables(docs.sparkSession)
     texts = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), text_tie().alias("tie"), F.coalesce("text", F.lit("")).alias("text"))
@@ -183,8 +202,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         .select("id", "tie", "at", F.when(F.col("turn") == 1, F.col("gram")).alias("gram"))
         .distinct()
     )
-    unsettled = marks.where("gram is not null")
-    shards = max(1, unsettled.count() // SHARD_CONTEXTS)
+    unsettled = deal_contexts(marks.where("gram is not null"), SHARD_CONTEXTS, ANCHOR_CONTEXTS)
 
     def cut_contexts(batches):
         for batch in batches:
@@ -193,7 +211,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
                 octets = text.as_buffer().to_pybytes() if len(text.as_py()) else b""
                 for place in places.as_py():
                     start, end = context(np.int64(place["at"]), len(octets), length)
-                    out.append((place["gram"] % shards, id.as_py(), tie.as_py(), int(start), octets[start:end]))
+                    out.append((place["shard"], id.as_py(), tie.as_py(), int(start), octets[start:end]))
             columns = list(zip(*out)) or [()] * 5
             types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["shard", "id", "tie", "start", "octets"])
@@ -202,18 +220,32 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         table = table.sort_by([("id", "ascending"), ("tie", "ascending"), ("start", "ascending")]).combine_chunks()
         ids, ties, starts = (table.column(c).to_numpy() for c in ("id", "tie", "start"))
         document = np.cumsum(np.concatenate([[0], (ids[1:] != ids[:-1]) | (ties[1:] != ties[:-1])]))
-        spans = repeated_spans(table.column("octets").to_pylist(), (document << 36) + starts, length)
+        contexts = table.column("octets").to_pylist()
+        spans, first, offset = repeated_spans(contexts, (document << 36) + starts, length)
         owner, low, high = (np.array(x, np.int64) for x in (zip(*spans) if spans else ((), (), ())))
-        return pa.table({"id": ids[owner], "tie": ties[owner], "start": starts[owner] + low, "end": starts[owner] + high})
-
-    by_document = unsettled.groupBy("id", "tie").agg(F.collect_list(F.struct("at", "gram")).alias("places"))
-    shared = (
+        found = pa.table({"id": ids[owner], "tie": ties[owner], "start": starts[owner] + low, "end": starts[owner] + high})
+        found = found.append_column("string", pa.nulls(len(owner), pa.binary()))
+        if table.column("shard")[0].as_py() >= 0:
+            return found
+        strings = pa.array([contexts[c][o : o + length] for c, o in zip(first.tolist(), offset.tolist())], pa.binary())
+        begin = starts[first] + offset
+        return pa.concat_tables([found, pa.table({"id": ids[first], "tie": ties[first], "start": begin, "end": begin + length, "string": strings})])
+
+    by_document = unsettled.groupBy("id", "tie").agg(F.collect_list(F.struct("at", "shard")).alias("places"))
+    searched = tables.write(
         texts.dropDuplicates(["id", "tie"])
         .join(by_document, ["id", "tie"])
         .select("id", "tie", "text", "places")
         .mapInArrow(cut_contexts, "shard long, id long, tie int, start long, octets binary")
         .groupBy("shard")
-        .applyInArrow(search, "id long, tie int, start long, end long")
+        .applyInArrow(search, "id long, tie int, start long, end long, string binary")
+        .withColumn("string", F.when(F.col("string").isNotNull(), F.struct(F.xxhash64("string").alias("a"), F.xxhash64(F.lit(1), "string").alias("b"))))
+    )
+    # Each suffix array names a string once, so a string has no more places here than its anchor has arrays.
+    places = F.sort_array(F.collect_set(F.struct("id", "tie", "start", "end")))
+    merged = searched.where("string is not null").groupBy("string").agg(places.alias("places")).where(F.size("places") > 1)
+    shared = searched.where("string is null").drop("string").union(
+        merged.select(F.explode(F.slice("places", 2, F.size("places"))).alias("p")).select("p.*")
     )
     settled = marks.where("gram is null").select(
         "id", "tie", F.greatest(F.col("at") + ANCHOR - length, F.lit(0)).cast("long").alias("start"), (F.col("at") + length).cast("long").alias("end")

@@ -115,6 +115,20 @@ def test_repeated_passages_match_brute_force(spark):
     assert sorted(found, key=order) == sorted(expected, key=order)
 
 
+def test_contexts_of_a_common_anchor_are_spread(spark, monkeypatch):
+    marks = spark.range(3000).selectExpr("id", "0 tie", "5 at", "if(id < 2000, 7L, id) gram")
+    sizes = [r["count"] for r in passages.deal_contexts(marks, 100, 100).groupBy("shard").count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 200
+    line = prose(600, 9)[:40]
+    ends = [prose(610 + k, 30) for k in range(4)]
+    rows = [(i, f"{prose(700 + i, 30)} {line} {ends[i % 4] if i % 3 else prose(800 + i, 30)}") for i in range(40)]
+    docs = spark.createDataFrame(rows + [(50, f"{line} {ends[0]} " * 3)], DOCS)
+    whole = sorted(passages.remove_repeated_passages(docs).collect())
+    monkeypatch.setattr(passages, "ANCHOR_CONTEXTS", 4)
+    assert sorted(passages.remove_repeated_passages(docs).collect()) == whole
+    assert sum(len(r.spans) > 0 for r in whole) > 20
+
+
 def test_suffix_ranks_are_equal_where_strings_are():
     rng = np.random.default_rng(3)
     octets = np.concatenate([rng.integers(97, 99, 400), np.full(150, 97), rng.integers(97, 99, 50)]).astype(np.uint8)
