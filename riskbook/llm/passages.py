@@ -152,7 +152,7 @@ def deal_contexts(unsettled: DataFrame, size: int, most: int) -> DataFrame:
     large = unsettled.groupBy("gram").count().where(F.col("count") > most)
     part = F.pmod(F.xxhash64("id", "tie", "at"), F.ceil(F.col("count") / most))
     own = -1 - F.pmod(F.xxhash64("gram", part), F.lit(2**62))
-    return unsettled.join(large, "gram", "left").withColumn("shard", F.coalesce(own, F.pmod("gram", F.lit(shards)))).drop("count")
+    return unsettled.join(large, "gram", "left").withColumn("shard", F.when(F.col("count").isNull(), F.pmod("gram", F.lit(shards))).otherwise(own)).drop("count")
 
 
 def text_tie() -> Column:

@@ -117,7 +117,9 @@ def test_repeated_passages_match_brute_force(spark):
 
 def test_contexts_of_a_common_anchor_are_spread(spark, monkeypatch):
     marks = spark.range(3000).selectExpr("id", "0 tie", "5 at", "if(id < 2000, 7L, id) gram")
-    sizes = [r["count"] for r in passages.deal_contexts(marks, 100, 100).groupBy("shard").count().collect()]
+    dealt = passages.deal_contexts(marks, 100, 100)
+    assert dealt.where("(gram = 7) <> (shard < 0)").isEmpty()
+    sizes = [r["count"] for r in dealt.groupBy("shard").count().collect()]
     assert sum(sizes) == 3000 and max(sizes) < 200
     line = prose(600, 9)[:40]
     ends = [prose(610 + k, 30) for k in range(4)]
