@@ -15,8 +15,6 @@ from riskbook.llm.storage import SharedTables
 SAMPLE_ROWS = 8_000
 #: Letters of a word that count, and hashed features.
 STEM, FEATURES = 5, 1 << 14
-#: Rates this close to 1, 2 and so on are rounded to it.
-SETTLED = 0.1
 
 
 def _words(text: str) -> Column:
@@ -105,7 +103,7 @@ def fit_rates(members: DataFrame, targets: list[float], once: int, steps: int =
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], once: str) -> DataFrame:
     """``docs`` sampled so that domains reach their ``targets``, as shares of all words.
 
-    Documents of the domain ``once`` are used once, those of others as often as it takes.
+    Documents of the domain ``once`` are used about once, those of others as often as it takes.
     A document belongs to every domain to the degree that the classifier says.  One with
     rate 2.3 is returned twice, and with a chance of 0.3, fixed by a hash of its id and
     text, once more.  Null and empty texts have no words and count as any other short one.
@@ -114,9 +112,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     domains = list(targets)
     members = tables.write(domain_posteriors(docs, labelled, domains))
     rate = fit_rates(members, [targets[d] for d in domains], domains.index(once))
-    settled = F.when((rate > 0.5) & (F.abs(rate - F.round(rate)) <= SETTLED), F.round(rate)).otherwise(rate)
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit("mix")), F.lit(1_000_003)) / 1_000_003
-    copies = F.floor(settled + chance).cast("int")
+    copies = F.floor(rate + chance).cast("int")
     return members.withColumn("copies_", copies).where("copies_ > 0").select(
         *docs.columns, F.explode(F.array_repeat(F.lit(1), F.col("copies_"))).alias("copy_")
     ).drop("copy_")

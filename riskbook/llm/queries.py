@@ -75,7 +75,7 @@ def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def mix_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents sampled to :data:`DOMAIN_TARGETS`, English ones used once."""
+    """Documents sampled to :data:`DOMAIN_TARGETS`, English ones used about once."""
     return mixing.mix_to_targets(docs, labelled_domains(docs, labels), DOMAIN_TARGETS, once="en")
 
 

@@ -273,3 +273,11 @@ def test_mixing_reaches_its_targets(spark):
     share = mixed.agg(F.avg(F.col("text").startswith("blue").cast("double"))).first()[0]
     assert abs(share - 0.4) < 0.05 and mixed.columns == docs.columns
     assert mixing.mix_to_targets(docs.limit(0), labelled, {"food": 0.6, "sea": 0.4}, once="food").count() == 0
+
+
+def test_mixing_reaches_targets_close_to_the_present_shares(spark):
+    rows = [(i, ("red apple pie " if i % 2 else "blue water deep ") * 20) for i in range(2000)]
+    labelled = spark.createDataFrame([(i, "food" if i % 2 else "sea") for i in range(400)], "doc_id long, domain string")
+    mixed = mixing.mix_to_targets(spark.createDataFrame(rows, DOCS), labelled, {"food": 0.48, "sea": 0.52}, once="food")
+    share = mixed.agg(F.avg(F.col("text").startswith("blue").cast("double"))).first()[0]
+    assert abs(share - 0.52) < 0.01
