@@ -10,15 +10,18 @@ from riskbook.llm.storage import SharedTables
 
 #: Leading tokens that, after the token count, lead to a leaf of the tree.
 DEPTH = 3
-#: Share of equal tokens that makes a line an instance of its leaf's template.
-SIMILAR = 0.7
+#: Share of a line's tokens that its template must fix.
+FIXED = 0.7
 ANY = "<*>"
-#: Word pairs that stand for a text, and how many neighbours among them near copies have in common.
-SKETCH, BAND = 16, 3
+#: Word pairs that stand for a text, those that take part in the search, and how many neighbours make a band.
+SKETCH, SEARCHED, BAND = 64, 16, 3
+#: Share of these that near copies have in common at least, and how many missing in a row show a passage of a text's own.
+ALIKE, OWN_PASSAGE = 0.6, 8
 
 
 def _words(line: Column) -> Column:
-    return F.split(F.trim(line), r"\s+")
+    """What blanks separate; a single character to split at is many times faster than a pattern."""
+    return F.split(F.trim(line), " ")
 
 
 def _tokens(words: Column) -> Column:
@@ -30,22 +33,38 @@ def _leaf(words: Column) -> Column:
     return F.xxhash64(F.size(words), _tokens(F.slice(words, 1, DEPTH)))
 
 
+def _resembles(a: str, b: str) -> Column:
+    """Whether sketch ``a`` has most of its pairs in sketch ``b``, and no long run of others.
+
+    Pairs beyond the greatest of ``b`` are passed over, as ``b`` says nothing about them.
+    """
+    known = F.filter(a, lambda x: x <= F.array_max(b))
+    found = F.array_join(F.transform(known, lambda x: F.array_contains(b, x).cast("int")), "")
+    return (F.length(F.replace(found, F.lit("0"))) >= ALIKE * F.length(found)) & ~F.contains(found, F.lit("0" * OWN_PASSAGE))
+
+
 def near_copies(texts: DataFrame, tables: SharedTables) -> DataFrame:
     """``node`` and ``root``: texts with near copies, by hash, and what all copies of one text share.
 
-    A text's word pairs with the smallest hashes are a sample that near copies mostly
-    share.  Texts with the same :data:`BAND` neighbours in hash order are linked, which
-    edits here and there leave in place, but a short passage in common rarely brings about.
+    A text's word pairs with the smallest hashes are a fair sample of them.  Texts with
+    the same :data:`BAND` neighbours in hash order are compared with the first such text.
+    Edits leave gaps all over a copy's sample, in the order of the text.  Unlike pages
+    around a common notice, however long, miss each other's own passages in one piece.
     """
-    words = texts.select(F.xxhash64("text").alias("id"), F.split(F.trim("text"), r"\s+").alias("words"))
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b))
-    sketches = words.select("id", F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH).alias("sketch"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("sketch") - BAND + 1, F.lit(1)))
-    bands = tables.write(
-        sketches.select("id", F.explode(F.transform(starts, lambda i: F.xxhash64(F.slice("sketch", i, BAND)))).alias("band")).distinct()
+    words = texts.select(F.xxhash64("text").alias("id"), _words(F.col("text")).alias("words"))
+    pairs = words.select("id", F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b)).alias("pairs"))
+    ordered = pairs.withColumn("least", F.slice(F.sort_array(F.array_distinct("pairs")), 1, SKETCH))
+    sketches = tables.write(
+        ordered.select("id", "least", F.filter("pairs", lambda x: x <= F.array_max("least")).alias("sketch")).dropDuplicates(["id"])
     )
-    first = bands.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return connected_components(bands.join(first, "band").select("id", "first").toDF("a", "b"), tables)
+    starts = F.sequence(F.lit(1), F.greatest(F.least(F.size("least"), F.lit(SEARCHED)) - BAND + 1, F.lit(1)))
+    bands = sketches.select("id", F.explode(F.transform(starts, lambda i: F.xxhash64(F.slice("least", i, BAND)))).alias("band"))
+    first = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    met = bands.join(first, "band").where("id <> first").select("id", "first").distinct()
+    one = sketches.select("id", F.col("sketch").alias("a"))
+    other = sketches.select(F.col("id").alias("first"), F.col("sketch").alias("b"))
+    links = met.join(one, "id").join(other, "first").where(_resembles("a", "b") & _resembles("b", "a"))
+    return connected_components(links.select("id", "first").toDF("a", "b"), tables)
 
 
 def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> DataFrame:
@@ -54,68 +73,62 @@ def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> Dat
     Returns ``key`` (two hashes of the whole text) and ``line`` (its number from 0).
 
     The tree's first level is a line's token count, the next its leading tokens.  Most
-    lines end in leaves of their own, so only lines of well-filled leaves are compared:
-    a template is a frequent line of its leaf, and lines that share most tokens with it
-    are its instances, whatever stands in their variable fields.
+    lines end in leaves of their own, so only lines of well-filled leaves are looked at.
     """
     keyed = docs.where("text is not null").select(text_key("text").alias("key"), "text")
     lines = F.split("text", "\n")
     filled_lines = F.filter(lines, lambda x: F.trim(x) != "")
-    leaves = F.array_distinct(F.transform(F.transform(filled_lines, _words), _leaf))
-    filled = (
-        keyed.select(F.explode(leaves).alias("leaf")).groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
-    )
+    leaves = F.array_distinct(F.transform(filled_lines, lambda x: _leaf(_words(x))))
+    filled = keyed.select(F.explode(leaves).alias("leaf")).groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
     found = tables.write(
         keyed.select("key", F.posexplode(lines).alias("line", "value"))
         .where(F.trim("value") != "")
         .withColumn("leaf", _leaf(_words(F.col("value"))))
         .join(filled, "leaf")
-        .withColumn("tokens", _tokens(_words(F.col("value"))))
-        .select("key", "line", "leaf", "tokens", F.xxhash64("tokens").alias("same"))
+        .select("key", "line", "leaf", "value", F.xxhash64(_tokens(_words(F.col("value")))).alias("same"))
     )
-    copies = near_copies(keyed, tables)
-    found = found.join(copies, F.col("key.a") == F.col("node"), "left").withColumn("origin", F.coalesce("root", "key.a"))
-    variants = found.groupBy("leaf", "same", "origin").agg(F.first("tokens").alias("tokens"))
-    busy = variants.groupBy("leaf").agg(F.count_distinct("origin").alias("docs")).where(F.col("docs") >= min_docs)
-    recurring = recurring_variants(tables.write(variants.join(busy, "leaf", "left_semi")), min_docs, tables)
+    copies = near_copies(keyed.join(found.select("key").distinct(), "key", "left_semi"), tables)
+    placed = found.join(copies, F.col("key.a") == F.col("node"), "left").withColumn("origin", F.coalesce("root", "key.a"))
+    variants = tables.write(placed.groupBy("leaf", "same", "origin").agg(F.first("value").alias("value")))
+    recurring = recurring_variants(variants, min_docs)
     return found.join(recurring, ["leaf", "same"], "left_semi").select("key", "line")
 
 
-def recurring_variants(variants: DataFrame, min_docs: int, tables: SharedTables) -> DataFrame:
+def recurring_variants(variants: DataFrame, min_docs: int) -> DataFrame:
     """``leaf`` and ``same`` of the lines whose template has ``min_docs`` origins or more.
 
-    ``variants`` has each different line of a leaf (``same`` stands for its ``tokens``) once
-    per ``origin``.  The most frequent lines become templates and take the lines like them
-    out, until no line left can be a template.  One can be only if enough of its tokens
-    stand at their places in enough documents, which rules out most lines without comparing
-    them.  Each pass tries twice as many templates a leaf as the one before.
+    ``variants`` has each different line of a leaf (``same`` stands for its tokens) once
+    per ``origin``.  A token's support is the number of origins with that token at that
+    place of the leaf.  The most frequent tokens of a line make up its template, as many
+    as it must fix and all others of at least half their support; what stands in the other
+    places is a variable field.  So lines need not be compared with each other, and a leaf
+    may have any number of templates.
     """
-    recurring, left, tries = variants.select("leaf", "same").limit(0), variants, 1
-    while True:
-        lines = left.groupBy("leaf", "same").agg(F.count("*").alias("docs"), F.first("tokens").alias("tokens"))
-        places = left.select("leaf", "origin", F.posexplode("tokens").alias("place", "token"))
-        support = places.groupBy("leaf", "place", "token").agg(F.least(F.count_distinct("origin"), F.lit(min_docs)).alias("support"))
-        possible = (
-            lines.select("leaf", "same", "docs", F.posexplode("tokens").alias("place", "token"))
-            .join(support, ["leaf", "place", "token"])
-            .groupBy("leaf", "same", "docs")
-            .agg(F.sum("support").alias("support"), F.count("*").alias("size"))
-            .where(F.col("support") >= SIMILAR * min_docs * F.col("size"))
-        )
-        seeds = possible.groupBy("leaf", F.pmod("same", F.lit(tries))).agg(F.max_by("same", F.struct("docs", "same")).alias("same"))
-        templates = tables.write(
-            lines.join(seeds.select("leaf", "same"), ["leaf", "same"]).select("leaf", F.col("same").alias("seed"), F.col("tokens").alias("template"))
-        )
-        if templates.isEmpty():
-            return recurring
-        equal = F.size(F.filter(F.zip_with("tokens", "template", lambda a, b: a == b), lambda x: x))
-        instances = tables.write(
-            left.join(templates, "leaf").where(equal >= SIMILAR * F.size("tokens")).select("leaf", "same", "seed", "origin")
-        )
-        common = instances.groupBy("leaf", "seed").agg(F.count_distinct("origin").alias("docs")).where(F.col("docs") >= min_docs)
-        recurring = recurring.union(instances.join(common, ["leaf", "seed"], "left_semi").select("leaf", "same").distinct())
-        left = tables.write(left.join(instances, ["leaf", "same"], "left_anti"))
-        tries *= 2
+    busy = variants.groupBy("leaf").agg(F.count_distinct("origin").alias("docs")).where(F.col("docs") >= min_docs)
+    kept = variants.join(busy, "leaf").withColumn("tokens", _tokens(_words(F.col("value"))))
+    # The leading tokens are those of the leaf; a row of their own stands for them.
+    places = F.posexplode(F.concat(F.array(F.lit(ANY)), F.slice("tokens", DEPTH + 1, F.size("tokens")))).alias("place", "token")
+    tokens = kept.select("leaf", "same", "origin", places)
+    support = tokens.groupBy("leaf", "place", "token").agg(F.count_distinct("origin").alias("support")).where(F.col("support") >= min_docs)
+    sizes = variants.groupBy("leaf", "same").agg(F.size(_words(F.first("value"))).alias("size"))
+    common = tokens.groupBy("leaf", "same", "place", "token").agg(F.lit(1)).join(support, ["leaf", "place", "token"])
+    fixed = (
+        common.groupBy("leaf", "same")
+        .agg(F.sort_array(F.collect_list(F.struct("support", "place", "token")), asc=False).alias("fixed"))
+        .join(sizes, ["leaf", "same"])
+    )
+    # How many of the tokens after the leading ones a template must fix, and the leaf's own row.
+    needed = F.ceil(F.col("size") * FIXED).cast("int") - F.least(F.col("size"), F.lit(DEPTH)) + 1
+    least = F.get(F.col("fixed.support"), F.greatest(needed, F.lit(1)) - 1)
+    template = F.xxhash64(F.sort_array(F.transform(F.filter("fixed", lambda t: t.support * 2 >= F.col("least")), lambda t: F.struct(t.place, t.token))))
+    lines = fixed.withColumn("least", least).where("least is not null").select("leaf", "same", template.alias("template"))
+    shared = (
+        variants.join(lines, ["leaf", "same"])
+        .groupBy("leaf", "template")
+        .agg(F.count_distinct("origin").alias("docs"))
+        .where(F.col("docs") >= min_docs)
+    )
+    return lines.join(shared, ["leaf", "template"], "left_semi").select("leaf", "same")
 
 
 def text_key(text) -> Column:
@@ -127,13 +140,16 @@ def drop_boilerplate(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """``docs`` without the lines whose template recurs in ``min_docs`` unlike texts or more.
 
     Equal texts and near copies count once, so a document does not lose lines for having
-    been copied.  Blank lines stay.  Null texts stay null, empty ones empty, repeated rows
-    are all returned, and other columns are kept.
+    been copied; a notice counts wherever it stands, also where it is longer than the rest
+    of its page.  Blank lines stay.  Null texts stay null, empty ones empty, repeated rows
+    are all returned, an empty table gives an empty one, and texts may be of any length.
+    All columns are kept, whatever their names.
     """
     tables = SharedTables(docs.sparkSession)
-    dropped = recurring_lines(docs, min_docs, tables).groupBy(F.col("key").alias("key_")).agg(F.collect_set("line").alias("lines_"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("lines_", i)), "\n")
-    text = F.when(F.col("lines_").isNotNull(), kept).otherwise(F.col("text")).alias("text")
-    return docs.join(dropped, text_key(docs["text"]) == F.col("key_"), "left").select(
-        *[text if c == "text" else docs[c] for c in docs.columns]
+    dropped = recurring_lines(docs.select("text"), min_docs, tables).groupBy("key").agg(F.collect_set("line").alias("lines"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), text_key("text").alias("key"))
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
+    text = F.when(F.col("lines").isNotNull(), kept).otherwise(F.col("row.text"))
+    return rows.join(dropped, "key", "left").select("row", text.alias("left")).select(
+        *[F.col("left" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns]
     )

@@ -22,11 +22,15 @@ class SharedTables:
         self.folder = f"{shared_root(spark)}/corpus-{uuid.uuid4().hex}"
         self.paths: dict[int, str] = {}
 
+    def new_path(self) -> str:
+        """An unused path of this instance's folder."""
+        self.paths[len(self.paths)] = path = f"{self.folder}/{len(self.paths)}"
+        return path
+
     def write(self, df: DataFrame) -> DataFrame:
-        path = f"{self.folder}/{len(self.paths)}"
+        path = self.new_path()
         df.write.parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
-        self.paths[len(self.paths)] = path
         table.shared_path = path
         return table
 

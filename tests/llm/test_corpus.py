@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from riskbook.llm import chat, fingerprints, language, lines, mixing, packing, passages, quality, simhash, vectors
@@ -233,6 +234,38 @@ def test_pages_of_boilerplate_lose_it(spark):
     assert found == {i: prose(i, 60) for i in range(12)} | {50: "A.", 51: ""}
 
 
+@pytest.mark.parametrize("own", [30, 60, 120])
+def test_a_notice_goes_however_much_of_its_page_it_fills(spark, own):
+    """Made-up unlike pages around one notice of 80 words."""
+    notice = prose(1000, 80)
+    rows = [(i, f"{prose(i, own // 2)}\n{notice}\n{prose(100 + i, own // 2)}") for i in range(12)]
+    found = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(rows, DOCS), min_docs=3).collect()}
+    assert found == {i: text.replace(f"{notice}\n", "") for i, text in rows}
+
+
+def test_copies_with_edits_all_over_keep_their_lines(spark):
+    """Made-up copies of one document with every twentieth word changed at random."""
+    rng = random.Random(3)
+    text = "\n".join(prose(i, 25) for i in range(9))
+    rows = [(0, text)] + [(i, " ".join(prose(rng.random(), 1) if rng.random() < 0.05 else w for w in text.split(" "))) for i in range(1, 12)]
+    found = {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame(rows, DOCS), min_docs=3).collect()}
+    assert found == dict(rows)
+
+
+def test_line_dedup_of_odd_tables(spark):
+    """Made-up rows: none at all, nulls, repeated rows, a very long line, and columns named like the job's own."""
+    schema = "key string, lines long, row string, text string, leaf int"
+    assert lines.drop_boilerplate(spark.createDataFrame([], schema), 3).collect() == []
+    long = prose(5, 30_000)
+    notice = "Printed for members of the club only"
+    rows = [("k", 1, "r", None, 1), ("k", 2, "r", "", 2), ("a", 3, None, long, 3), ("a", 3, None, long, 3)]
+    rows += [(None, 10 + i, "x", f"{prose(i, 40)}\n{notice}", None) for i in range(4)]
+    found = lines.drop_boilerplate(spark.createDataFrame(rows, schema), 3)
+    assert found.columns == ["key", "lines", "row", "text", "leaf"]
+    expected = [(*r[:3], r[3] and r[3].removesuffix(f"\n{notice}"), r[4]) for r in rows]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
+
+
 def test_a_leaf_has_several_templates(spark):
     """Made-up credits: two kinds that begin alike, one of them with a different name in every text."""
     names = [prose(400 + i, 1) + "abcdefghijklmnopqrstuvwx"[i] for i in range(24)]
@@ -281,3 +314,23 @@ def test_mixing_reaches_targets_close_to_the_present_shares(spark):
     mixed = mixing.mix_to_targets(spark.createDataFrame(rows, DOCS), labelled, {"food": 0.48, "sea": 0.52}, once="food")
     share = mixed.agg(F.avg(F.col("text").startswith("blue").cast("double"))).first()[0]
     assert abs(share - 0.52) < 0.01
+
+
+def test_mixing_of_odd_tables(spark):
+    """Made-up rows with nulls, repeated rows and columns named like the job's own, in two domains."""
+    schema = "doc_id long, text string, prediction string, p_ int, tokens_ int, row_ int"
+    labels = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(40)], "doc_id long, domain string")
+    rows = [(i, prose(i % 2, 20 + i), "x", i, 2, 3) for i in range(40)] + [(None, None, None, None, None, None), (50, "", "y", 1, 2, 3), (50, "", "y", 1, 2, 3)]
+    docs = spark.createDataFrame(rows, schema)
+    mixed = mixing.mix_to_targets(docs, labels, {"a": 0.5, "b": 0.5}, once="a")
+    assert mixed.columns == docs.columns
+    assert set(map(tuple, mixed.collect())) <= set(rows)
+    assert mixing.mix_to_targets(docs.limit(0), labels, {"a": 0.5, "b": 0.5}, once="a").collect() == []
+
+
+def test_mixing_works_after_a_counted_write(spark):
+    """A session that has observed a query holds what cannot be sent to executors."""
+    spark.range(5).observe(Observation("rows"), F.count(F.lit(1)).alias("rows")).collect()
+    docs = spark.createDataFrame([(i, prose(i % 2, 20)) for i in range(20)], DOCS)
+    labels = spark.createDataFrame([(i, "ab"[i % 2]) for i in range(20)], "doc_id long, domain string")
+    assert mixing.mix_to_targets(docs, labels, {"a": 0.5, "b": 0.5}, once="a").count() > 0
