@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskbook.llm import language, lines, mixing, packing, passages, quality, simhash, vectors
+from riskbook.llm import language, lines, mixing, packing, passages, personal, quality, search, simhash, vectors, whitening
 
 #: A document of at least this score counts as good.
 GOOD_SCORE = 0.3
@@ -101,3 +101,61 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+#: Components that whitened embeddings keep, and the grid that their entries are put on: steps per unit, and an offset.
+COMPONENTS, GRID_STEPS, GRID_OFFSET = 8, 1024, 100_000
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable embedding on the 8 leading principal components, scaled to unit variance, one row per component.
+
+    Entries are put on a grid of whole numbers first, so that sums are exact.
+    ``deviation`` is the squared distance from the mean times the squared number of
+    vectors, NULL where that does not fit; ``identity_error`` says how far the
+    covariance of the result is from the identity.
+    """
+    grid = F.transform("embedding", lambda c: (F.floor(c.cast("double") * GRID_STEPS) + GRID_OFFSET).cast("long"))
+    rows = whitening.usable(spark.read.parquet(f"{sf_dir}/embeddings.parquet")).select("vec_id", grid.alias("x"))
+    fit = whitening.fit_whitening(rows, COMPONENTS, "x")
+    if fit is None:
+        return spark.createDataFrame(
+            [], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        )
+    whitened = whitening.whiten(rows, fit, "x")
+    count = len(fit.variances)
+    error = whitening.identity_error(whitened, count)
+    n = F.lit(fit.rows).cast("long")
+    sums = F.array(*[F.lit(int(s)).cast("long") for s in fit.sums])
+    apart = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, n), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances])
+    return whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("k", "whitened")).select(
+        "vec_id", (F.col("k") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("k")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds e-mail addresses, IP addresses, card and phone numbers.
+
+    Counts and ``base_sha256`` cover the spans that fixed patterns find; ``spans`` adds those of the trained model.
+    """
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    found = personal.find_personal_data(docs, personal.fit_segments(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s.by_pattern)
+    counts = [counted(kind) for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs, items = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "benchmark"))
+    return search.search(docs, items, count=10)
