@@ -39,24 +39,24 @@ def _resembles(a: str, b: str) -> Column:
     Pairs beyond the greatest of ``b`` are passed over, as ``b`` says nothing about them.
     """
     known = F.filter(a, lambda x: x <= F.array_max(b))
+    missing = F.size(F.array_except(known, F.col(b)))
     found = F.array_join(F.transform(known, lambda x: F.array_contains(b, x).cast("int")), "")
-    return (F.length(F.replace(found, F.lit("0"))) >= ALIKE * F.length(found)) & ~F.contains(found, F.lit("0" * OWN_PASSAGE))
+    return (missing <= (1 - ALIKE) * F.size(known)) & ((missing < OWN_PASSAGE) | ~F.contains(found, F.lit("0" * OWN_PASSAGE)))
 
 
 def near_copies(texts: DataFrame, tables: SharedTables) -> DataFrame:
     """``node`` and ``root``: texts with near copies, by hash, and what all copies of one text share.
 
-    A text's word pairs with the smallest hashes are a fair sample of them.  Texts with
+    ``texts`` are different ones, with their hash as ``id``.  A text's word pairs with the
+    smallest hashes are a fair sample of them.  Texts with
     the same :data:`BAND` neighbours in hash order are compared with the first such text.
     Edits leave gaps all over a copy's sample, in the order of the text.  Unlike pages
     around a common notice, however long, miss each other's own passages in one piece.
     """
-    words = texts.select(F.xxhash64("text").alias("id"), _words(F.col("text")).alias("words"))
+    words = texts.select("id", _words(F.col("text")).alias("words"))
     pairs = words.select("id", F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b)).alias("pairs"))
-    ordered = pairs.withColumn("least", F.slice(F.sort_array(F.array_distinct("pairs")), 1, SKETCH))
-    sketches = tables.write(
-        ordered.select("id", "least", F.filter("pairs", lambda x: x <= F.array_max("least")).alias("sketch")).dropDuplicates(["id"])
-    )
+    ordered = pairs.withColumn("least", F.array_distinct(F.slice(F.sort_array("pairs"), 1, SKETCH)))
+    sketches = tables.write(ordered.select("id", "least", F.filter("pairs", lambda x: x <= F.array_max("least")).alias("sketch")))
     starts = F.sequence(F.lit(1), F.greatest(F.least(F.size("least"), F.lit(SEARCHED)) - BAND + 1, F.lit(1)))
     bands = sketches.select("id", F.explode(F.transform(starts, lambda i: F.xxhash64(F.slice("least", i, BAND)))).alias("band"))
     first = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
@@ -73,23 +73,21 @@ def recurring_lines(docs: DataFrame, min_docs: int, tables: SharedTables) -> Dat
     Returns ``key`` (two hashes of the whole text) and ``line`` (its number from 0).
 
     The tree's first level is a line's token count, the next its leading tokens.  Most
-    lines end in leaves of their own, so only lines of well-filled leaves are looked at.
+    lines end in leaves of their own, so only texts with lines in well-filled leaves are
+    looked at again, each different text once.
     """
     keyed = docs.where("text is not null").select(text_key("text").alias("key"), "text")
-    lines = F.split("text", "\n")
-    filled_lines = F.filter(lines, lambda x: F.trim(x) != "")
-    leaves = F.array_distinct(F.transform(filled_lines, lambda x: _leaf(_words(x))))
-    filled = keyed.select(F.explode(leaves).alias("leaf")).groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf")
-    found = tables.write(
-        keyed.select("key", F.posexplode(lines).alias("line", "value"))
-        .where(F.trim("value") != "")
-        .withColumn("leaf", _leaf(_words(F.col("value"))))
-        .join(filled, "leaf")
-        .select("key", "line", "leaf", "value", F.xxhash64(_tokens(_words(F.col("value")))).alias("same"))
-    )
-    copies = near_copies(keyed.join(found.select("key").distinct(), "key", "left_semi"), tables)
-    placed = found.join(copies, F.col("key.a") == F.col("node"), "left").withColumn("origin", F.coalesce("root", "key.a"))
-    variants = tables.write(placed.groupBy("leaf", "same", "origin").agg(F.first("value").alias("value")))
+    leaves = F.transform(F.split("text", "\n"), lambda x: F.when(F.trim(x) != "", _leaf(_words(x))))
+    placed = tables.write(keyed.select("key", F.posexplode(leaves).alias("line", "leaf")).where("leaf is not null"))
+    filled = placed.groupBy("leaf").agg(F.count_distinct("key.a").alias("texts")).where(F.col("texts") >= min_docs)
+    marked = placed.join(filled.select("leaf"), "leaf").groupBy("key").agg(F.collect_set(F.struct("line", "leaf")).alias("lines"))
+    texts = tables.write(keyed.join(marked, "key").dropDuplicates(["key"]))
+    value = F.transform("lines", lambda x: F.struct(x.line.alias("line"), x.leaf.alias("leaf"), F.get("parts", x.line).alias("value")))
+    found = texts.withColumn("parts", F.split("text", "\n")).select("key", F.inline(value))
+    found = tables.write(found.withColumn("same", F.xxhash64(_tokens(_words(F.col("value"))))))
+    copies = near_copies(texts.select(F.col("key.a").alias("id"), "text"), tables)
+    origins = found.join(copies, F.col("key.a") == F.col("node"), "left").withColumn("origin", F.coalesce("root", "key.a"))
+    variants = tables.write(origins.groupBy("leaf", "same", "origin").agg(F.first("value").alias("value")))
     recurring = recurring_variants(variants, min_docs)
     return found.join(recurring, ["leaf", "same"], "left_semi").select("key", "line")
 
