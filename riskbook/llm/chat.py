@@ -75,10 +75,14 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 def expand_examples(conversations: DataFrame) -> DataFrame:
     """One row per assistant turn: ``prompt`` (all before the reply) and ``completion``, still escaped.
 
-    This takes room quadratic in a conversation's length; use it where a trainer needs plain pairs.
+    Both are cut out of the transcript at the offsets of the loss mask.  Other columns
+    than ``formatted`` and ``examples`` are repeated; a conversation without a reply has
+    one row, in which the example is null.  Prompts take room quadratic in a
+    conversation's length, if they are used.
     """
-    return conversations.select("conv_id", "formatted", F.explode("examples").alias("e")).select(
-        "conv_id",
+    others = [c for c in conversations.columns if c not in ("formatted", "examples")]
+    return conversations.select(*others, "formatted", F.explode_outer("examples").alias("e")).select(
+        *others,
         "e.target_turn",
         F.substring("formatted", F.lit(1), F.col("e.target_start").cast("int")).alias("prompt"),
         F.substring(
@@ -89,14 +93,11 @@ def expand_examples(conversations: DataFrame) -> DataFrame:
     )
 
 
-def read_back(conversations: DataFrame) -> DataFrame:
-    """Parse :func:`format_conversations` output: ``turns`` (role and text of each turn) and ``replies``.
-
-    ``replies`` has the trained text of each example in order.
-    """
-    pieces = F.filter(F.split("formatted", START.replace("|", "\\|")), lambda p: p != "")
-    turns = F.transform(
-        "pieces",
+def read_turns(formatted: str) -> Column:
+    """Role and text of each turn of a transcript."""
+    pieces = F.filter(F.split(formatted, START.replace("|", "\\|")), lambda p: p != "")
+    return F.transform(
+        pieces,
         lambda p: F.struct(
             unescape_role(F.substring_index(p, "\n", 1)).alias("role"),
             unescape_text(
@@ -104,28 +105,32 @@ def read_back(conversations: DataFrame) -> DataFrame:
             ).alias("text"),
         ),
     )
-    return (
-        conversations.withColumn("pieces", pieces)
-        .withColumn("turns", turns)
-        .withColumn("replies", F.transform("examples", lambda e: F.get("turns", e.target_turn.cast("int")).text))
-        .drop("pieces")
-    )
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format ``turns``, parse the result and digest it, one row per conversation.
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Read the output of :func:`format_conversations` back and digest it, one row per conversation.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn;
-    ``loss_sha256`` and ``loss_chars`` cover the trained texts one after another.
+    ``loss_sha256`` and ``loss_chars`` cover what the examples train on, one after another.
     """
-    parsed = read_back(format_conversations(turns))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
-    return parsed.withColumn("trained", F.array_join("replies", "")).select(
+    read = conversations.withColumn("turns", read_turns("formatted")).select(
+        "conv_id",
+        "formatted",
+        "examples",
+        F.struct(
+            F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"), F.length("formatted").cast("long").alias("formatted_chars")
+        ).alias("whole"),
+    )
+    reply = F.when(F.col("target_turn").isNotNull(), F.struct("target_turn", unescape_text(F.col("completion")).alias("text")))
+    # The rows of a conversation still lie together, so this does not shuffle them again.
+    trained = expand_examples(read).groupBy("conv_id").agg(F.first("whole").alias("whole"), F.sort_array(F.collect_list(reply)).alias("replies"))
+    return trained.withColumn("trained", F.array_join("replies.text", "")).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(said, 256).alias("turns_sha256"),
+        "whole.n_turns",
+        "whole.turns_sha256",
         F.length("trained").cast("long").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        F.size("examples").cast("long").alias("n_examples"),
+        "whole.formatted_chars",
+        F.size("replies").cast("long").alias("n_examples"),
     )

@@ -42,8 +42,12 @@ def fit_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
         return {}
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, wanted / n))])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    start = (F.greatest(F.length("text") - EXCERPT, F.lit(0)) * F.rand(1)).cast("int") + 1
-    drawn = rows.where(place < shares[F.col("lang")]).select("lang", F.substring("text", start, F.lit(EXCERPT)).alias("text"))
+    shift = F.pmod(F.xxhash64("text", F.lit("excerpt")), F.lit(1_000_000)) / 1_000_000
+    start = (F.greatest(F.length("text") - EXCERPT, F.lit(0)) * shift).cast("int") + 1
+    # Equal texts are drawn together; one text per language is there in any case.
+    always = rows.groupBy("lang").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    drawn = rows.where(place < shares[F.col("lang")]).select("lang", "text").union(always)
+    drawn = drawn.select("lang", F.substring("text", start, F.lit(EXCERPT)).alias("text"))
     samples: dict[str, bytearray] = {}
     for row in drawn.distinct().orderBy("lang", F.xxhash64("text")).toLocalIterator():
         sample = samples.setdefault(row.lang, bytearray())
@@ -72,7 +76,8 @@ def classify(text: str | None, dictionaries: tuple) -> tuple[str, str, float]:
     no letter, or if no language was learnt.  Of equally close languages the first wins.
     """
     octets = letters_only(text or "").encode("utf-8", "surrogatepass")
-    if not octets or not dictionaries:
+    # Fractions and Roman numerals are no letters either.
+    if not dictionaries or not any(c.isalpha() for c in text or ""):
         return UNDETERMINED, UNDETERMINED, 0.0
     stretches = [octets[i : i + STRETCH] for i in range(0, len(octets), STRETCH)]
     sizes = [(sum(len(c.compress(s)) for s in stretches), lang) for lang, c in compressors(dictionaries)]
@@ -86,6 +91,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text_col: str = "t
     """``docs`` with ``lang``, ``closest`` and ``score`` (0 to 1); columns of these names are replaced.
 
     ``lang`` is ``und`` where two languages fit about equally well; ``closest`` still names the better one.
+    Each row is judged by itself, repeated ones alike; an empty table gives an empty one.
     """
     known = tuple(dictionaries.items())
 

@@ -187,16 +187,31 @@ def test_chats_survive_formatting(spark):
     turns += [(2, 0, "sys%0A\ntem<", "alone"), (None, None, None, None), (3, 0, "assistant", "same"), (3, 0, "assistant", "same")]
     frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
     formatted = chat.format_conversations(frame)
-    parsed = {r.conv_id: r for r in chat.read_back(formatted).collect()}
+    parsed = {r.conv_id: r.turns for r in formatted.select("conv_id", chat.read_turns("formatted").alias("turns")).collect()}
     for conv in (1, 2, 3, None):
         own = [(r or "", t or "") for c, _, r, t in turns if c == conv]
-        assert [(t.role, t.text) for t in parsed[conv].turns] == own
-        assert list(parsed[conv].replies) == [t for r, t in own if r == "assistant"]
-    examples = {(r.conv_id, r.target_turn): r for r in chat.expand_examples(formatted).collect()}
+        assert [(t.role, t.text) for t in parsed[conv]] == own
+    examples = {(r.conv_id, r.target_turn): r for r in chat.expand_examples(formatted).where("target_turn is not null").collect()}
     assert len(examples) == 4
     assert examples[1, 3].completion == "ok\n" and examples[1, 3].prompt.endswith("<|im_start|>assistant\n")
-    digests = {r.conv_id: r for r in chat.conversation_digests(frame).collect()}
+    digests = {r.conv_id: r for r in chat.conversation_digests(formatted).collect()}
     assert digests[3].loss_sha256 == hashlib.sha256(b"samesame").hexdigest()
+    assert (digests[2].n_turns, digests[2].loss_chars, digests[2].n_examples) == (1, 0, 0)
+    moved = F.transform("examples", lambda e: e.withField("target_start", e.target_start + 1))
+    shifted = {r.conv_id: r.loss_sha256 for r in chat.conversation_digests(formatted.withColumn("examples", moved)).collect()}
+    assert shifted[3] == hashlib.sha256(b"ameame").hexdigest() and shifted[1] != digests[1].loss_sha256
+    assert chat.conversation_digests(chat.format_conversations(frame.limit(0))).collect() == []
+
+
+def test_texts_without_letters_have_no_language(spark):
+    """Made-up texts in two languages, one of which has a single text."""
+    rows = [(1, "the cat and the dog sat", "en")] + [(2, "der Hund und die Katze", "de")] * 3
+    known = language.fit_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert list(known) == ["de", "en"]
+    texts = spark.createDataFrame([(t,) for t in (None, "", "½ ²", "Ⅳ 12", rows[0][1], rows[0][1])], "text string")
+    found = [(r.text, r.closest) for r in language.identify(texts, known).collect()]
+    assert found == [(None, "und"), ("", "und"), ("½ ²", "und"), ("Ⅳ 12", "und"), (rows[0][1], "en"), (rows[0][1], "en")]
+    assert language.identify(texts.limit(0), known).collect() == []
 
 
 def test_prefix_hashes_compare_any_spans():
