@@ -585,3 +585,79 @@ SELECT loan_id, risk_score,
     {" ".join(f"WHEN c_{c} THEN '{c}'" for c in _TERMS)} END AS main_factor
 FROM terms
 """
+
+_FOLDED = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+CATEGORY_CORRECTIONS_SQL = f"""
+WITH listed AS (
+  UNPIVOT (SELECT Education, EmploymentType, MaritalStatus, HasMortgage, HasDependents, LoanPurpose, HasCoSigner
+           FROM loan_applications)
+  ON COLUMNS(*) INTO NAME column_name VALUE raw
+),
+counted AS (
+  SELECT column_name, trim(raw, ' ') AS value, count(*) AS n FROM listed WHERE trim(raw, ' ') <> '' GROUP BY ALL
+),
+folded AS (SELECT *, {_FOLDED.format('value')} AS f FROM counted),
+parts AS (
+  SELECT *, (SELECT max(i) FROM range(0, 1 + least(length(a_f), length(b_f))) r(i) WHERE a_f[:i] = b_f[:i]) AS start
+  FROM (SELECT a.column_name, a.value, a.n AS rows, a.f AS a_f, b.value AS suggested_value, b.n AS suggested_rows, b.f AS b_f
+        FROM folded a JOIN folded b ON a.column_name = b.column_name AND abs(length(a.f) - length(b.f)) <= 1)
+)
+SELECT column_name, value, rows, suggested_value, suggested_rows FROM (
+  SELECT * FROM parts
+  WHERE a_f = b_f OR (length(a_f) = length(b_f) AND a_f[start + 2:] = b_f[start + 2:])
+    OR (length(a_f) > length(b_f) AND a_f[start + 2:] = b_f[start + 1:])
+    OR (length(a_f) < length(b_f) AND a_f[start + 1:] = b_f[start + 2:])
+  QUALIFY row_number() OVER (PARTITION BY column_name, value ORDER BY suggested_rows DESC, suggested_value) = 1
+) WHERE suggested_value <> value
+"""
+
+HIGH_RISK_ALERTS_SQL = SCORED_LOANS_CTES + f"""
+, terms AS (
+  SELECT loan_id, loan_amount, round(raw_score, 2) AS risk_score,
+    {", ".join(f"round({t} - avg({t}) OVER (), 4) AS c_{c}" for c, t in _TERMS.items())}
+  FROM raw_scored CROSS JOIN bounds
+),
+previous AS (
+  SELECT * FROM served_loan_scores WHERE processed_date < DATE '2026-04-01'
+  QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY processed_date DESC, id DESC) = 1
+)
+SELECT t.loan_id, t.loan_amount, t.risk_score, p.processed_date, p.risk_category, p.risk_score,
+  round(t.risk_score - p.risk_score::DOUBLE, 2) AS score_change,
+  CASE greatest({", ".join(f"c_{c}" for c in _TERMS)})
+    {" ".join(f"WHEN c_{c} THEN '{c}'" for c in _TERMS)} END AS main_factor
+FROM terms t LEFT JOIN previous p ON p.loan_id = t.loan_id
+WHERE t.risk_score > 70 AND t.loan_id IS NOT NULL AND p.risk_category IS DISTINCT FROM 'High Risk'
+"""
+
+PORTFOLIO_TURNOVER_SQL = """
+WITH loans AS (SELECT DISTINCT processed_date AS d, loan_id FROM served_loan_scores),
+sizes AS (SELECT d, count(*) AS n FROM loans GROUP BY d),
+shared AS (SELECT a.d AS f, b.d AS t, count(*) AS n FROM loans a JOIN loans b USING (loan_id) WHERE a.d < b.d GROUP BY ALL)
+SELECT a.d AS from_date, b.d AS to_date, coalesce(s.n, 0) AS stayed, a.n - coalesce(s.n, 0) AS "left",
+  b.n - coalesce(s.n, 0) AS entered
+FROM sizes a JOIN sizes b ON a.d < b.d LEFT JOIN shared s ON s.f = a.d AND s.t = b.d
+"""
+
+_LANDED_ON = "TRY_CAST(nullif(regexp_extract(source_file, 'dt=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1), '') AS DATE)"
+_KNOWN = ("submitted_at, age, income, loan_amount, credit_score, months_employed, num_credit_lines, interest_rate, loan_term, "
+          "dti_ratio, education, employment_type, marital_status, has_mortgage, has_dependents, loan_purpose, has_cosigner")
+
+POINT_IN_TIME_FEATURES_SQL = SCORED_LOANS_CTES + f"""
+, dated AS (SELECT *, {_LANDED_ON} AS landed_on FROM complete WHERE {_LANDED_ON} IS NOT NULL),
+lines AS (SELECT DISTINCT LoanID, source_file, line_no, {_LANDED_ON} AS landed_on FROM loan_applications),
+known AS (
+  SELECT s.id AS served_id, a.* FROM served_loan_scores s JOIN dated a ON a.loan_id = s.loan_id AND a.landed_on <= s.processed_date
+  QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY a.submitted_at DESC, a.source_file DESC, a.line_no DESC) = 1
+),
+present AS (
+  SELECT * FROM dated
+  QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY submitted_at DESC, source_file DESC, line_no DESC) = 1
+)
+SELECT s.id, s.loan_id, s.processed_date, s.risk_score, {", ".join("k." + c.strip() for c in _KNOWN.split(","))},
+  (SELECT count(*) FROM lines l WHERE l.LoanID = s.loan_id AND l.landed_on <= s.processed_date) AS applications_so_far,
+  p.default_flag AS later_default
+FROM served_loan_scores s
+LEFT JOIN (SELECT * FROM known WHERE {RULES_SQL}) k ON k.served_id = s.id
+LEFT JOIN (SELECT * FROM present WHERE {RULES_SQL}) p ON p.loan_id = s.loan_id AND p.landed_on > s.processed_date
+"""

@@ -83,8 +83,9 @@ def risk_migration_matrix(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def score_explanations(silver: DataFrame) -> DataFrame:
-    """Each loan's score, and the points each factor adds to or takes from the average loan's.
+def score_explanations(silver: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Each loan's score, and the points each factor adds to or takes from the average loan's,
+    with the silver columns ``keep`` beside them.
 
     ``main_factor`` names the factor that adds most; of equal ones, the first in the formula.
     """
@@ -92,12 +93,14 @@ def score_explanations(silver: DataFrame) -> DataFrame:
     names = [f.column for f in SCORE_FACTORS]
     terms = silver.select(
         "loan_id",
+        *[F.col(c).alias(f"kept_{c}") for c in keep],
         raw_score(bounds).alias("raw"),
         *[weighted_terms({f.column: normalized(f.column, bounds)}, (f,)).alias(f.column) for f in SCORE_FACTORS],
     )
     means = terms.agg(F.struct(*[F.avg(c).alias(c) for c in ["raw", *names]])).scalar()
     explained = terms.select(
         "loan_id",
+        *[f"kept_{c}" for c in keep],
         F.round("raw", 2).alias("risk_score"),
         F.round(means["raw"], 4).alias("base_score"),
         *[F.round(F.col(c) - means[c], 4).alias(f"c_{c}") for c in names],
@@ -111,4 +114,5 @@ def score_explanations(silver: DataFrame) -> DataFrame:
         "base_score",
         *[f"c_{c}" for c in names],
         main.alias("main_factor"),
+        *[F.col(f"kept_{c}").alias(c) for c in keep],
     )

@@ -25,7 +25,7 @@ QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 BUCKETS_PER_OCTAVE = 4096
 
 
-def _bucket(value: Column) -> Column:
+def value_bucket(value: Column) -> Column:
     """A monotone (non-decreasing) integer key of a double value."""
     scaled = F.log2(F.abs(value)) * F.lit(BUCKETS_PER_OCTAVE)
     return (
@@ -38,7 +38,7 @@ def _bucket(value: Column) -> Column:
 def exact_quartiles(rows: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: loans, q1, median, q3 (exact, linearly interpolated)."""
     vals = rows.select(group, F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    counts = vals.groupBy(group, "v").agg(F.count(F.lit(1)).alias("c")).withColumn("b", _bucket(F.col("v")))
+    counts = vals.groupBy(group, "v").agg(F.count(F.lit(1)).alias("c")).withColumn("b", value_bucket(F.col("v")))
     per_bucket = counts.groupBy(group, "b").agg(F.sum("c").alias("bc"))
     # Buckets are few (bounded by the value range, not the row count).
     bucket_start = per_bucket.select(

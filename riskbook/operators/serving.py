@@ -214,16 +214,16 @@ def merge_scores(existing: DataFrame, batch: DataFrame, run_date: _dt.date, at:
     matches take the batch values but keep their id; new keys are inserted
     with fresh ids; everything else is unchanged.
 
-    Only stored rows of run_date can match, so only that date is joined.
+    Only stored rows of run_date can match, so only that date is joined, by loan_id; where
+    the stored table is bucketed by loan_id, its rows are not shuffled.
     """
     day = F.lit(run_date).cast("date")
     stamp = at if at is not None else F.current_timestamp()
     same_day = existing.filter(F.col("processed_date") == day)
     other_days = existing.filter(F.col("processed_date").isNull() | (F.col("processed_date") != day))
-    keys = ["loan_id", "processed_date"]
-    updated = batch.join(same_day.select(*keys, "id"), keys, "inner").withColumn("created_at", stamp)
-    untouched = same_day.join(batch.select(*keys), keys, "left_anti")
-    inserted = new_serving_rows(batch.join(same_day.select(*keys), keys, "left_anti"), existing)
+    updated = batch.join(same_day.select("loan_id", "id"), "loan_id", "inner").withColumn("created_at", stamp)
+    untouched = same_day.join(batch.select("loan_id"), "loan_id", "left_anti")
+    inserted = new_serving_rows(batch.join(same_day.select("loan_id"), "loan_id", "left_anti"), existing)
     inserted = inserted.withColumn("created_at", stamp)
     cols = SERVING_OUTPUT_COLUMNS
     return (

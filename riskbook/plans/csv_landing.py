@@ -60,6 +60,17 @@ def publish_landing_dates(bronze: DataFrame, store: TableStore, days: list) -> D
     return write(serving.new_serving_rows(batch, existing), SERVING_SCORES_TABLE)
 
 
+def refresh_portfolio(landed: DataFrame, files: DataFrame, store: TableStore) -> DataFrame:
+    """Score the whole portfolio anew: all of ``landed`` and every CSV file that is not among it.
+
+    Both loads share the bronze table, so a later application replaces an earlier one of
+    the same loan, whichever way it landed.  Returns the scored table.
+    """
+    layers.bronze_ingest(landed, store)
+    bronze = load_csv_files(files, store)
+    return layers.gold_scoring(layers.silver_clean(bronze, store), store)["customer_risk_score"]
+
+
 def catch_up(files: DataFrame, store: TableStore) -> DataFrame:
     """Load landed CSV files and publish every date they landed on; the serving table after it."""
     bronze = load_csv_files(files, store)

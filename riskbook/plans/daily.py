@@ -213,13 +213,18 @@ def not_yet_loaded(rows: DataFrame, store: TableStore) -> DataFrame:
     """Rows of files that no finished ingest has loaded.
 
     The list of loaded files is written before the bronze partition of the same batch, so an
-    entry counts once that partition exists; a stopped run leaves nothing that counts.
+    entry counts once that partition exists; a stopped run leaves nothing that counts.  The
+    files of a full load are read from its lines.
     """
-    if not store.exists(layers.BRONZE_TABLE) or not store.exists(LOADED_FILES_TABLE):
+    if not store.exists(layers.BRONZE_TABLE):
         return rows
-    finished = store.partition_values(layers.BRONZE_TABLE, "ingest_batch")
-    loaded = store.table(LOADED_FILES_TABLE).join(finished, "ingest_batch", "left_semi")
-    return rows.join(loaded.select("source_file"), "source_file", "left_anti").select(*rows.columns)
+    bronze = store.table(layers.BRONZE_TABLE)
+    loaded = bronze.where(F.col("ingest_batch") == layers.FULL_LOAD).select("source_file").distinct()
+    if store.exists(LOADED_FILES_TABLE):
+        finished = store.partition_values(layers.BRONZE_TABLE, "ingest_batch")
+        listed = store.table(LOADED_FILES_TABLE).join(finished, "ingest_batch", "left_semi")
+        loaded = loaded.union(listed.select("source_file"))
+    return rows.join(loaded, "source_file", "left_anti").select(*rows.columns)
 
 
 def append_to_bronze(lines: DataFrame, files: DataFrame, store: TableStore, at: Column | None = None,

@@ -12,6 +12,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from riskbook.operators.cleaning import clean_loans, rejected_rows, stamp_ingestion
 from riskbook.operators.scoring import score_loans
@@ -21,6 +22,8 @@ from riskbook.sources.store import TableStore
 log = logging.getLogger(__name__)
 
 BRONZE_TABLE = "bronze_loan_applications"
+# Bronze is kept in one partition per load; a full load is always this one.
+FULL_LOAD = "full"
 SILVER_TABLE = "silver_loans"
 QUARANTINE_TABLE = "silver_rejected_applications"
 
@@ -31,10 +34,14 @@ def gold_table_name(name: str) -> str:
 
 def bronze_ingest(landed: DataFrame, store: TableStore, at: Column | None = None) -> DataFrame:
     """Land raw lines as bronze: every line kept as text, with one ingestion time.
-    Replaces the bronze table's data and schema; logs the rows ingested."""
-    table = store.replace(stamp_ingestion(landed, at), BRONZE_TABLE, count_rows=True)
+
+    Replaces all that bronze held, and logs the rows ingested.  Later files can be added to
+    the same table; ``ingest_batch`` tells the loads apart."""
+    earlier = store.partition_values(BRONZE_TABLE, "ingest_batch").collect() if store.exists(BRONZE_TABLE) else []
+    rows = stamp_ingestion(landed, at).withColumn("ingest_batch", F.lit(FULL_LOAD))
+    store.replace_partition(rows, BRONZE_TABLE, "ingest_batch", FULL_LOAD, count_rows=True)
     log.info("bronze: %s rows ingested", store.last_count)
-    return table
+    return store.drop_partitions(BRONZE_TABLE, "ingest_batch", [r[0] for r in earlier if r[0] != FULL_LOAD])
 
 
 def silver_clean(bronze: DataFrame, store: TableStore, at: Column | None = None,

@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from riskbook.operators import (
     checks,
     cleaning,
+    corrections,
+    drift,
+    history,
     policy,
+    pricing,
     profiling,
     reports,
     scoring,
@@ -26,7 +30,7 @@ from riskbook.operators import (
     snapshots,
     summaries,
 )
-from riskbook.plans import csv_landing, daily, default_model, layers, summary_snapshots
+from riskbook.plans import csv_landing, daily, default_model, layers, monitoring, summary_snapshots
 from riskbook.sources.landing import landing_date, read_landed_lines, read_table
 from riskbook.streaming import landing as streams
 from riskbook.sources import serving_tables
@@ -55,11 +59,12 @@ def scored(spark: SparkSession, sf_dir: str, categories=None) -> DataFrame:
     return scoring.score_loans(materialize(silver(spark, sf_dir, categories)))
 
 
-def run_store(spark: SparkSession) -> TableStore:
+def run_store(spark: SparkSession, buckets: dict | None = None) -> TableStore:
     """A table store in a new folder under the shared checkpoint location, with
     its own catalog database, so that runs never touch one another's tables."""
     version = new_version()
-    return TableStore(spark, f"{shared_root(spark)}/riskbook/{version}", f"riskbook_{version.replace('-', '_')}")
+    return TableStore(spark, f"{shared_root(spark)}/riskbook/{version}", f"riskbook_{version.replace('-', '_')}",
+                      buckets=buckets)
 
 
 # Gold summaries -------------------------------------------------------------
@@ -251,7 +256,7 @@ def validate_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write and register bronze; the table as written."""
-    return layers.bronze_ingest(landed(spark, sf_dir), run_store(spark))
+    return layers.bronze_ingest(landed(spark, sf_dir), run_store(spark)).drop("ingest_batch")
 
 
 def silver_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -320,9 +325,9 @@ def assign_row_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_ids.select("id", "loan_id", "processed_date")
 
 
-def _seeded_store(spark: SparkSession, sf_dir: str) -> tuple[TableStore, DataFrame]:
-    """A run store whose serving table starts as the stored serving history."""
-    store = run_store(spark)
+def _seeded_store(spark: SparkSession, sf_dir: str, buckets: int = 0) -> tuple[TableStore, DataFrame]:
+    """A run store whose serving table starts as the stored serving history, in ``buckets`` by loan."""
+    store = run_store(spark, {daily.SERVING_SCORES_TABLE: ("loan_id", buckets)} if buckets else None)
     return store, daily.seed_serving_scores(served_scores(spark, sf_dir), store)
 
 
@@ -338,7 +343,7 @@ def publish_score_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
 def serving_score_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The serving table after merging this batch into the latest landing date."""
     day = run_date(spark, sf_dir)
-    store, _ = _seeded_store(spark, sf_dir)
+    store, _ = _seeded_store(spark, sf_dir, buckets=8)
     return daily.upsert_scores(scored(spark, sf_dir), store, day).select(*serving.SERVING_OUTPUT_COLUMNS)
 
 
@@ -532,3 +537,64 @@ def summary_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def default_prediction_model(spark: SparkSession, sf_dir: str, split: dt.date = dt.date(2026, 3, 1)) -> DataFrame:
     """Chance of default of loans submitted from ``split`` on, learnt from earlier ones."""
     return default_model.train_and_predict(materialize(silver(spark, sf_dir)), split, run_store(spark))
+
+
+def default_chance_by_score(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per risk score, a chance of default that never falls as the score rises."""
+    return pricing.default_chance_by_score(scored(spark, sf_dir, ()))
+
+
+# Watching the portfolio --------------------------------------------------------------
+
+def category_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Category values that are probably misspelt, each with the value it was meant to be."""
+    return corrections.category_corrections(landed(spark, sf_dir))
+
+
+def load_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each feature's and the score's distribution moved from one landing day to the next."""
+    return drift.load_drift(materialize(daily.daily_batches(bronze(spark, sf_dir)).where("processed_date IS NOT NULL")))
+
+
+def high_risk_alerts(spark: SparkSession, sf_dir: str, day: dt.date = dt.date(2026, 4, 1)) -> DataFrame:
+    """Loans that have newly become High Risk, with their previous standing and the main reason."""
+    portfolio = materialize(silver(spark, sf_dir, ()))
+    return monitoring.raise_high_risk_alerts(portfolio, served_scores(spark, sf_dir), run_store(spark), day)
+
+
+def restate_kpi_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The published KPI history with a corrected row for every date that was missing or wrong."""
+    store = run_store(spark)
+    monitoring.load_kpi_history(served_kpis(spark, sf_dir), store)
+    return monitoring.restate_kpis(served_scores(spark, sf_dir), store)
+
+
+def loan_amount_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Box-plot figures of loan amounts over the last 7, 30 and 90 days, for every snapshot date."""
+    store = run_store(spark)
+    monitoring.summarise_dates(served_scores(spark, sf_dir), store)
+    return monitoring.loan_amount_trend(store)
+
+
+def portfolio_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Loans that stayed, left and entered between any two snapshot dates."""
+    store = run_store(spark)
+    monitoring.summarise_dates(served_scores(spark, sf_dir), store)
+    return monitoring.portfolio_turnover(store)
+
+
+def point_in_time_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every published score with the application as known on its date and the outcome learnt later."""
+    return history.point_in_time_features(served_scores(spark, sf_dir), landed(spark, sf_dir))
+
+
+def portfolio_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All loans scored together after newly landed CSV files joined the fully loaded bronze table."""
+    return csv_landing.refresh_portfolio(landed(spark, sf_dir), read_table(spark, sf_dir, "landing_files"), run_store(spark))
+
+
+def stream_feature_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The score's feature bounds as of each landing date, kept current from the landing stream."""
+    store, checkpoint = _stream_store(spark)
+    streams.run_feature_bounds(spark, _landing_stream(spark, sf_dir), store, f"{checkpoint}/bounds")
+    return store.table("stream_feature_bounds")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbook.schema import BRONZE_SCHEMA, LINEAGE_FIELDS, RAW_FIELDS
-from riskbook.sources.csv_files import parse_csv_files
+from riskbook.sources.csv_splits import read_csv_splits
 
 
 def read_landed_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -31,9 +31,9 @@ def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
     """The well-formed records of headed CSV files, every field as text, with file and line.
 
     White space, case and quotes inside values are kept; an unquoted empty field is NULL.
-    A file is read by one task, so that its lines can be counted.
+    Many tasks share a large file.
     """
-    records = parse_csv_files(read_landing_files(spark, path))
+    records = read_csv_splits(spark, path)
     return records.where("malformed IS NULL").select(*RAW_FIELDS, *LINEAGE_FIELDS)
 
 

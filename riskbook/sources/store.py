@@ -73,13 +73,19 @@ def _sql_literal(value) -> str:
 
 
 class TableStore:
-    """Versioned tables under ``root``, registered in catalog database ``database``."""
+    """Versioned tables under ``root``, registered in catalog database ``database``.
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "riskbook", fmt: str = "parquet"):
+    Partitioned tables named in ``buckets`` keep their rows in so many files by a hash of a
+    column, ``{table: (column, count)}``; joins on that column then read them in place.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str = "riskbook", fmt: str = "parquet",
+                 buckets: dict[str, tuple[str, int]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
         self.fmt = fmt
+        self.buckets = buckets or {}
         self.last_count = None
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
@@ -102,11 +108,7 @@ class TableStore:
         schema replaced).  With ``count_rows`` the row count is observed during
         the write, not by a second pass, and logged."""
         location = f"{self.root}/{name}/_v={new_version()}"
-        observed = None
-        if count_rows:
-            observed = Observation(f"{name}_rows")
-            df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-        df.write.format(self.fmt).save(location)
+        self._save(df, name, location, count_rows)
         if self.exists(name) and _same_columns(self.table(name), df):
             # Same schema: one catalog operation swaps the table to the new files.
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
@@ -114,27 +116,50 @@ class TableStore:
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
             self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING {self.fmt} LOCATION '{location}'")
-        if observed is not None:
-            log.info("%s: %s rows written", name, observed.get["rows"])
-            self.last_count = observed.get["rows"]
         return self.table(name)
 
+    def _bucket_clause(self, name: str) -> str:
+        if name not in self.buckets:
+            return ""
+        column, count = self.buckets[name]
+        return f"CLUSTERED BY (`{column}`) SORTED BY (`{column}`) INTO {count} BUCKETS"
+
+    def _save(self, df: DataFrame, name: str, location: str, count_rows: bool = False, part_col: str | None = None) -> None:
+        """Write ``df`` to a new folder; with ``count_rows``, count its rows on the way."""
+        if count_rows:
+            observed = Observation(f"{name}_rows")
+            df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+        if name in self.buckets:
+            column, count = self.buckets[name]
+            # One task per bucket, so that a bucket of a partition is one file.
+            writer = df.repartition(count, column).write.format(self.fmt).bucketBy(count, column).sortBy(column)
+            # Only a table can be written in buckets; the folder outlives this one's name.
+            written = f"`{self.database}`.`written_{uuid.uuid4().hex}`"
+            (writer.partitionBy(part_col) if part_col else writer).option("path", location).saveAsTable(written)
+            self.spark.sql(f"DROP TABLE {written}")
+        else:
+            writer = df.write.format(self.fmt)
+            (writer.partitionBy(part_col) if part_col else writer).save(location)
+        if count_rows:
+            self.last_count = observed.get["rows"]
+            log.info("%s: %s rows written", name, self.last_count)
+
     def _ensure_partitioned(self, df: DataFrame, name: str, part_col: str) -> None:
         if self.exists(name):
             return
         part_type = df.schema[part_col].dataType.simpleString()
         self.spark.sql(
             f"CREATE TABLE {self.qualified(name)} ({_ddl(df, (part_col,))}, `{part_col}` {part_type}) "
-            f"USING {self.fmt} PARTITIONED BY (`{part_col}`) LOCATION '{self.root}/{name}'"
+            f"USING {self.fmt} PARTITIONED BY (`{part_col}`) {self._bucket_clause(name)} LOCATION '{self.root}/{name}'"
         )
 
-    def replace_partition(self, df: DataFrame, name: str, part_col: str, value) -> DataFrame:
+    def replace_partition(self, df: DataFrame, name: str, part_col: str, value, count_rows: bool = False) -> DataFrame:
         """Write ``df``'s rows as the new content of partition ``part_col = value``,
         keeping every other partition.  An empty ``df`` clears the partition."""
         self._ensure_partitioned(df, name, part_col)
         location = f"{self.root}/{name}/_parts/{part_col}={value}/_v={new_version()}"
         columns = [f.name for f in self.table(name).schema.fields if f.name != part_col]
-        df.select(*columns).write.format(self.fmt).save(location)
+        self._save(df.select(*columns), name, location, count_rows)
         spec = f"PARTITION (`{part_col}` = {_sql_literal(value)})"
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {spec} LOCATION '{location}'")
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} {spec} SET LOCATION '{location}'")
@@ -157,17 +182,17 @@ class TableStore:
         if not self.exists(name):
             location = f"{self.root}/{name}/_v={new_version()}"
             columns = [c for c in df.columns if c != part_col]
-            df.select(*columns, part_col).write.format(self.fmt).partitionBy(part_col).save(location)
+            self._save(df.select(*columns, part_col), name, location, part_col=part_col)
             part_type = df.schema[part_col].dataType.simpleString()
             self.spark.sql(
                 f"CREATE TABLE {self.qualified(name)} ({_ddl(df.select(*columns))}, `{part_col}` {part_type}) "
-                f"USING {self.fmt} PARTITIONED BY (`{part_col}`) LOCATION '{location}'"
+                f"USING {self.fmt} PARTITIONED BY (`{part_col}`) {self._bucket_clause(name)} LOCATION '{location}'"
             )
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
             return self.table(name)
         location = f"{self.root}/{name}/_parts/_v={new_version()}"
         columns = [f.name for f in self.table(name).schema.fields if f.name != part_col]
-        df.select(*columns, part_col).write.format(self.fmt).partitionBy(part_col).save(location)
+        self._save(df.select(*columns, part_col), name, location, part_col=part_col)
         schema = self.table(name).select(*columns, part_col).schema
         written = self.spark.read.format(self.fmt).schema(schema).load(location).select(part_col).distinct().collect()
         spec = {row[0]: f"PARTITION (`{part_col}` = {_sql_literal(row[0])})" for row in written}
@@ -179,8 +204,11 @@ class TableStore:
         for value in spec:
             if str(value) in held:
                 self.spark.sql(f"ALTER TABLE {self.qualified(name)} {spec[value]} SET {place[value]}")
-        for value in set(replaced) - {row[0] for row in written}:
-            # The table lies outside the catalog's care, so this leaves the old files alone.
+        return self.drop_partitions(name, part_col, set(replaced) - {row[0] for row in written})
+
+    def drop_partitions(self, name: str, part_col: str, values) -> DataFrame:
+        """Empty these partitions.  The table lies outside the catalog's care, so the old files stay."""
+        for value in values:
             self.spark.sql(
                 f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION (`{part_col}` = {_sql_literal(value)})"
             )

@@ -323,3 +323,23 @@ def test_backfill_clears_a_date_whose_loans_all_fail_now(spark):
         assert before.where(day).count() > 0
         after = run(bad, store)
         assert after.where(day).count() == 0 and after.where(~day).count() == others
+
+
+def test_merge_into_bucketed_table_shuffles_only_the_batch(spark):
+    buckets = {daily.SERVING_SCORES_TABLE: ("loan_id", 8)}
+    store = TableStore(spark, tempfile.mkdtemp(prefix="riskbook-store-"), f"t_{new_version().replace('-', '_')}", buckets=buckets)
+    plain, day = store_for(spark), dt.date(2026, 3, 10)
+    landed = spark.createDataFrame(landed_rows(), BRONZE_SCHEMA)
+    scored = layers.gold_scoring(layers.silver_clean(cleaning.stamp_ingestion(landed), plain), plain)["customer_risk_score"]
+    history = serving.serving_scored_rows(scored.where("loan_id < 'L020'"), day).withColumn("id", F.monotonically_increasing_id() + 1)
+    columns = [c for c in serving.SERVING_OUTPUT_COLUMNS if c != "created_at"]
+    results = []
+    for target in (store, plain):
+        daily.seed_serving_scores(history.unionByName(history.withColumn("processed_date", F.lit(dt.date(2026, 3, 1)))), target)
+        daily.upsert_scores(scored.where("loan_id > 'L010'"), target, day)
+        results.append(sorted(target.table(daily.SERVING_SCORES_TABLE).select(columns).collect(), key=str))
+    assert results[0] == results[1] and len(results[0]) > 40
+    stored = store.table(daily.SERVING_SCORES_TABLE).where(F.col("processed_date") == F.lit(day))
+    joined = stored.join(scored.select("loan_id").hint("merge"), "loan_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan

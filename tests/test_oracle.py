@@ -51,6 +51,10 @@ CASES = {
     "approval_thresholds": (q.approval_thresholds, sql.APPROVAL_THRESHOLDS_SQL),
     "risk_migration_matrix": (q.risk_migration_matrix, sql.RISK_MIGRATION_MATRIX_SQL),
     "score_explanations": (q.score_explanations, sql.SCORE_EXPLANATIONS_SQL),
+    "category_corrections": (q.category_corrections, sql.CATEGORY_CORRECTIONS_SQL),
+    "high_risk_alerts": (q.high_risk_alerts, sql.HIGH_RISK_ALERTS_SQL),
+    "portfolio_turnover": (q.portfolio_turnover, sql.PORTFOLIO_TURNOVER_SQL),
+    "point_in_time_features": (q.point_in_time_features, sql.POINT_IN_TIME_FEATURES_SQL),
 }
 
 
