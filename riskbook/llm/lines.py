@@ -33,12 +33,12 @@ def _leaf(words: Column) -> Column:
     return F.xxhash64(F.size(words), _tokens(F.slice(words, 1, DEPTH)))
 
 
-def _resembles(a: str, b: str) -> Column:
+def _resembles(a: str, b: str, greatest: str) -> Column:
     """Whether sketch ``a`` has most of its pairs in sketch ``b``, and no long run of others.
 
-    Pairs beyond the greatest of ``b`` are passed over, as ``b`` says nothing about them.
+    Pairs beyond the ``greatest`` of ``b`` are passed over, as ``b`` says nothing about them.
     """
-    known = F.filter(a, lambda x: x <= F.array_max(b))
+    known = F.filter(a, lambda x: x <= F.col(greatest))
     missing = F.size(F.array_except(known, F.col(b)))
     found = F.array_join(F.transform(known, lambda x: F.array_contains(b, x).cast("int")), "")
     return (missing <= (1 - ALIKE) * F.size(known)) & ((missing < OWN_PASSAGE) | ~F.contains(found, F.lit("0" * OWN_PASSAGE)))
@@ -56,14 +56,15 @@ def near_copies(texts: DataFrame, tables: SharedTables) -> DataFrame:
     words = texts.select("id", _words(F.col("text")).alias("words"))
     pairs = words.select("id", F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b)).alias("pairs"))
     ordered = pairs.withColumn("least", F.array_distinct(F.slice(F.sort_array("pairs"), 1, SKETCH)))
-    sketches = tables.write(ordered.select("id", "least", F.filter("pairs", lambda x: x <= F.array_max("least")).alias("sketch")))
+    greatest = F.try_element_at("least", F.lit(-1))
+    sketches = tables.write(ordered.select("id", "least", greatest.alias("greatest"), F.filter("pairs", lambda x: x <= greatest).alias("sketch")))
     starts = F.sequence(F.lit(1), F.greatest(F.least(F.size("least"), F.lit(SEARCHED)) - BAND + 1, F.lit(1)))
     bands = sketches.select("id", F.explode(F.transform(starts, lambda i: F.xxhash64(F.slice("least", i, BAND)))).alias("band"))
     first = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     met = bands.join(first, "band").where("id <> first").select("id", "first").distinct()
-    one = sketches.select("id", F.col("sketch").alias("a"))
-    other = sketches.select(F.col("id").alias("first"), F.col("sketch").alias("b"))
-    links = met.join(one, "id").join(other, "first").where(_resembles("a", "b") & _resembles("b", "a"))
+    one = sketches.select("id", F.col("sketch").alias("a"), F.col("greatest").alias("greatest_a"))
+    other = one.toDF("first", "b", "greatest_b")
+    links = met.join(one, "id").join(other, "first").where(_resembles("a", "b", "greatest_b") & _resembles("b", "a", "greatest_a"))
     return connected_components(links.select("id", "first").toDF("a", "b"), tables)
 
 
