@@ -9,7 +9,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from riskbook.llm import personal, queries, search, whitening
 from tests.llm.test_corpus import DOCS, odd_docs, prose
