@@ -151,7 +151,7 @@ def clean_loans(bronze: DataFrame, at: Column | None = None, categories=None) ->
     return out.select(*[c for c in SILVER_FIELDS if c in out.columns])
 
 
-def rejected_rows(bronze: DataFrame, group: tuple = ()) -> DataFrame:
+def rejected_rows(bronze: DataFrame, group: tuple = (), in_files: bool = False) -> DataFrame:
     """Every bronze row that does not become a silver row, with the first reason.
 
     ``unparsable_numeric`` (detail: raw headers that did not parse),
@@ -159,12 +159,17 @@ def rejected_rows(bronze: DataFrame, group: tuple = ()) -> DataFrame:
     ``rule_failed`` (detail: the rules broken).  Bronze rows = silver rows +
     rejected rows.  With ``group`` columns, each of their values is cleaned as its own batch.
 
-    Rows are numbered and stored once, so that identical copies of a line can be
-    told apart: each id's survivor is one numbered row, found with a map-side
-    combined ``max``, and the join back on row numbers has no hot key.
+    Rows are numbered, so that identical copies of a line can be told apart: each id's
+    survivor is one numbered row, found with a map-side combined ``max``, and the join
+    back on row numbers has no hot key.  With ``in_files``, bronze must be Parquet files
+    read row for row, and a row's number is its file and its place there; other rows
+    are numbered as they come and stored once, so that their numbers last.
     """
     raw_cols = [*RAW_FIELDS, *LINEAGE_FIELDS, *group]
-    lines = materialize(bronze.select(*raw_cols, F.monotonically_increasing_id().alias("_row")))
+    if in_files:
+        lines = bronze.select(*raw_cols, F.struct("_metadata.file_path", "_metadata.row_index").alias("_row"))
+    else:
+        lines = materialize(bronze.select(*raw_cols, F.monotonically_increasing_id().alias("_row")))
     parsed = lines.select(
         "*", *[parse_typed(F.col(r), RAW_NUMERIC_TYPES[r]).alias(f"_p_{r}") for r in RAW_NUMERIC_FIELDS]
     ).withColumn("_complete", complete([f"_p_{r}" for r in RAW_NUMERIC_FIELDS]))

@@ -514,10 +514,26 @@ UNION ALL
 SELECT 'kpi_summary', run_date, count(*) FROM served_kpi_summary GROUP BY run_date
 """
 
-TABLE_ROW_COUNTS_SQL = """
+TABLE_ROW_COUNTS_SQL = f"""
+WITH keyed AS (
+  SELECT processed_date, risk_category, {_CREDIT_BAND} AS band,
+    rtrim(lower(strip_accents(loan_purpose)), ' ') AS purpose,
+    rtrim(lower(strip_accents(employment_type)), ' ') AS employment
+  FROM served_loan_scores
+)
 SELECT 'customer_risk_score' AS tbl, count(*) AS rows FROM served_loan_scores
 UNION ALL
 SELECT 'kpi_summary', count(*) FROM served_kpi_summary
+UNION ALL
+SELECT 'loan_default_analytics', count(DISTINCT (processed_date, purpose)) FROM keyed WHERE length(purpose) <= 50
+UNION ALL
+SELECT 'loan_purpose_risk', count(DISTINCT (processed_date, purpose, risk_category)) FROM keyed WHERE length(purpose) <= 50
+UNION ALL
+SELECT 'employment_risk_summary', count(DISTINCT (processed_date, employment)) FROM keyed WHERE length(employment) <= 50
+UNION ALL
+SELECT 'credit_score_risk_summary', count(DISTINCT (processed_date, band, risk_category)) FROM keyed
+UNION ALL
+SELECT 'financial_risk_summary', count(DISTINCT (processed_date, risk_category)) FROM keyed
 """
 
 SCORE_DRIFT_BY_DATE_SQL = f"""

@@ -132,30 +132,31 @@ def _fold_key_udf():
     return F.pandas_udf(fold, T.StringType())
 
 
-def fold_key(col) -> Column:
-    """The compared form of a serving key (see :func:`_fold_key_udf`)."""
-    return _fold_key_udf()(col)
+def fold_key(col: str) -> Column:
+    """The compared form of a serving key.  ASCII keys, which have as many bytes as characters,
+    are folded by Spark itself; only the text of others is sent to :func:`_fold_key_udf`."""
+    key = F.col(col)
+    ascii_only = F.octet_length(key) == F.char_length(key)
+    return F.when(ascii_only, F.lower(F.rtrim(key))).otherwise(_fold_key_udf()(F.when(~ascii_only, key)))
 
 
 def unique_key_violations(batch: DataFrame, existing: DataFrame, run_date: _dt.date) -> DataFrame:
     """Batch rows whose (folded loan_id, processed_date) collides within the
-    batch ('within_batch') or, failing that, with a stored row ('existing')."""
-    keyed = batch.filter(F.col("loan_id").isNotNull()).select(
-        "loan_id", "processed_date", fold_key("loan_id").alias("folded_key")
-    )
-    dup_keys = keyed.groupBy("folded_key", "processed_date").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    stored = (
-        existing.filter(F.col("processed_date") == F.lit(run_date).cast("date"))
-        .filter(F.col("loan_id").isNotNull())
-        .select(fold_key("loan_id").alias("folded_key"), "processed_date")
-        .distinct()
+    batch ('within_batch') or, failing that, with a stored row ('existing').
+
+    One grouping counts the batch's and the stored rows of every key, combined on the map
+    side; only the keys that collide are joined back to the batch.
+    """
+    key = ["folded_key", "processed_date"]
+    day = F.col("processed_date") == F.lit(run_date).cast("date")
+    keyed, stored = (
+        rows.filter(F.col("loan_id").isNotNull()).select("loan_id", "processed_date", fold_key("loan_id").alias("folded_key"))
+        for rows in (batch, existing.filter(day))
     )
-    within = keyed.join(dup_keys, ["folded_key", "processed_date"], "left_semi")
-    rest = keyed.join(dup_keys, ["folded_key", "processed_date"], "left_anti")
-    clash = rest.join(stored, ["folded_key", "processed_date"], "left_semi")
-    return within.withColumn("conflict", F.lit("within_batch")).unionByName(
-        clash.withColumn("conflict", F.lit("existing"))
-    ).select("loan_id", "processed_date", "folded_key", "conflict")
+    every = keyed.select(*key, F.lit(1).alias("new")).unionByName(stored.select(*key, F.lit(0).alias("new")))
+    colliding = every.groupBy(*key).agg(F.sum("new").alias("new"), F.count(F.lit(1)).alias("held")).filter("new > 0 AND held > 1")
+    conflict = F.when(F.col("new") > 1, "within_batch").otherwise("existing")
+    return keyed.join(colliding, key).select("loan_id", "processed_date", "folded_key", conflict.alias("conflict"))
 
 
 def assign_row_ids(rows: DataFrame, order_col: str, start_after: Column) -> DataFrame:

@@ -47,11 +47,12 @@ def bronze_ingest(landed: DataFrame, store: TableStore, at: Column | None = None
 def silver_clean(bronze: DataFrame, store: TableStore, at: Column | None = None,
                  quarantine: bool = False) -> DataFrame:
     """Clean bronze into silver and register it; optionally write the rejected
-    rows, with their reasons, to a quarantine table alongside."""
+    rows, with their reasons, to a quarantine table alongside (bronze must then be
+    read from Parquet files)."""
     table = store.replace(clean_loans(bronze, at), SILVER_TABLE, count_rows=True)
     log.info("silver: %s rows survive cleaning", store.last_count)
     if quarantine:
-        store.replace(rejected_rows(bronze), QUARANTINE_TABLE, count_rows=True)
+        store.replace(rejected_rows(bronze, in_files=True), QUARANTINE_TABLE, count_rows=True)
     return table
 
 

@@ -463,10 +463,12 @@ def catalog_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def table_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Row count of each stored serving table."""
+    """Row count of each of the seven serving tables, once the summaries of all served loans are published."""
+    store = run_store(spark)
+    summary_snapshots.publish_summary_snapshots(served_scores(spark, sf_dir), store)
+    given = {"customer_risk_score": served_scores(spark, sf_dir), "kpi_summary": served_kpis(spark, sf_dir)}
     return serving_tables.table_row_counts({
-        "customer_risk_score": served_scores(spark, sf_dir),
-        "kpi_summary": served_kpis(spark, sf_dir),
+        name: given[name] if name in given else store.table(name) for name in serving_tables.SERVING_SOURCES
     })
 
 

@@ -182,6 +182,23 @@ def test_unique_key_violations_folding(spark):
     assert got == [("Solo", "solo", "existing"), ("elan ", "elan", "within_batch"), ("Élan", "elan", "within_batch")]
 
 
+def test_keys_are_folded_alike_by_spark_and_by_python(spark):
+    keys = ["AB 1  ", "ab\t", "", " ", "Straße", "STRASSE", "Å1 ", "a1", None, "\u212b1"]
+    rows = spark.createDataFrame([(k,) for k in keys], "k string")
+    folded = {r.k: r.f for r in rows.select("k", serving.fold_key("k").alias("f")).collect()}
+    assert folded == {"AB 1  ": "ab 1", "ab\t": "ab\t", "": "", " ": "", "Straße": "strasse", "STRASSE": "strasse",
+                      "Å1 ": "a1", "a1": "a1", None: None, "\u212b1": "a1"}
+
+
+def test_rejects_are_the_same_when_rows_are_known_by_their_place_in_files(spark, tmp_path):
+    rows = [raw_row("X", line=2)] * 3 + [raw_row("X", line=1), raw_row("Y", age="abc", line=3), raw_row("Z", age="17", line=4)]
+    bronze(spark, rows).repartition(3).write.parquet(str(tmp_path / "bronze"))
+    stored = spark.read.parquet(str(tmp_path / "bronze"))
+    by_place, numbered = cleaning.rejected_rows(stored, in_files=True), cleaning.rejected_rows(stored)
+    assert sorted(by_place.collect(), key=str) == sorted(numbered.collect(), key=str)
+    assert by_place.count() == 5
+
+
 def test_kpi_history_latest_prefers_created_then_id(spark):
     hist = spark.createDataFrame(
         [(1, dt.date(2026, 1, 1), dt.datetime(2026, 1, 1, 3)), (2, dt.date(2026, 1, 1), None),
