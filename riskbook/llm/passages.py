@@ -64,44 +64,79 @@ def anchors(octets: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return at, grams[at].view(np.int64), around.view(np.int64)
 
 
+def stands_earlier(ids: np.ndarray, ties: np.ndarray, at: np.ndarray, gram: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """Whether an equal anchor with equal surroundings stands earlier among these."""
+    order = np.lexsort((at, ties, ids, around, gram))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(gram[order]) != 0) | (np.diff(around[order]) != 0)
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    earlier = np.empty(len(order), bool)
+    earlier[order] = (ids[order] != ids[first]) | (ties[order] != ties[first]) | (at[order] != at[first])
+    return earlier
+
+
 def context(at: np.ndarray, size: int, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of the bytes that strings of ``length`` with an anchor at ``at`` can cover."""
     return np.maximum(0, at + ANCHOR - length), np.minimum(size, at + length)
 
 
-def equal_string_ranks(octets: np.ndarray, length: int) -> np.ndarray:
-    """A rank per position, equal exactly where the next ``length`` bytes are.
+def suffix_order(octets: np.ndarray) -> np.ndarray:
+    """The suffixes of ``octets`` in order, by their starts.
 
-    Larsson-Sadakane refinement of the suffix order: positions are ranked by 8 bytes, then
-    by twice as many at a time, each time sorting only groups that are still tied.
-    Positions that have no ``length`` bytes before them rank by what is left and zeros.
+    Larsson-Sadakane refinement: suffixes are ranked by 8 bytes, then by twice as many at a
+    time, each time sorting only groups that are still tied.
     """
     size = len(octets)
     padded = np.concatenate([octets, np.zeros(8, np.uint8)])
     key = np.ndarray((size,), ">u8", padded.tobytes(), strides=(1,)).astype(np.uint64)
     order = np.argsort(key, kind="stable")
     fresh = np.concatenate([[True], key[order][1:] != key[order][:-1]])
-    first = np.maximum.accumulate(np.where(fresh, np.arange(size), 0))
     rank = np.empty(size, np.int64)
-    rank[order] = first
     depth = 8
-    while depth < length:
-        step = min(depth, length - depth)
+    while True:
+        rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(size), 0))
         tied = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
         if not len(tied):
-            break
+            return order
         members = order[tied]
-        ahead = members + step
-        following = np.where(ahead < size, rank[np.minimum(ahead, size - 1)], -1)
+        ahead = members + depth
+        # Of suffixes that end here, the shorter comes first.
+        following = np.where(ahead < size, rank[np.minimum(ahead, size - 1)], size - 1 - ahead)
         inner = np.lexsort((following, rank[members]))
         members, following, group = members[inner], following[inner], rank[members][inner]
         order[tied] = members
         fresh[tied] = np.concatenate([[True], (group[1:] != group[:-1]) | (following[1:] != following[:-1])])
-        first = np.maximum.accumulate(np.where(fresh, np.arange(size), 0))
-        rank = np.empty(size, np.int64)
-        rank[order] = first
-        depth += step
-    return rank
+        depth *= 2
+
+
+def common_prefixes(octets: np.ndarray, order: np.ndarray, begins: np.ndarray, most: int) -> np.ndarray:
+    """Bytes, up to ``most``, that each suffix in ``order`` shares with the one before it.
+
+    Kasai's pass: the next suffix of the text shares at most one byte less than this one, so
+    few bytes are compared again.  It runs side by side from each of ``begins``.
+    """
+    size = len(octets)
+    text = np.append(octets.astype(np.int16), -1)
+    before = np.full(size, -1)
+    before[order[1:]] = order[:-1]
+    sizes = np.diff(np.append(begins, size))
+    longest = np.argsort(-sizes, kind="stable")
+    begins, sizes = begins[longest], sizes[longest]
+    running = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
+    common = np.zeros(size, np.int64)
+    shared = np.zeros(len(begins), np.int64)
+    for step, lanes in enumerate(running.tolist()):
+        at = begins[:lanes] + step
+        other = before[at]
+        shared = np.where(other < 0, 0, np.maximum(shared[:lanes] - 1, 0))
+        growing = np.flatnonzero((other >= 0) & (shared < most))
+        while len(growing):
+            reach = shared[growing]
+            growing = growing[text[at[growing] + reach] == text[other[growing] + reach]]
+            shared[growing] += 1
+            growing = growing[shared[growing] < most]
+        common[at] = shared
+    return common[order]
 
 
 def repeated_spans(contexts: list[bytes], places: np.ndarray, length: int) -> tuple[list[tuple[int, int, int]], np.ndarray, np.ndarray]:
@@ -112,14 +147,18 @@ def repeated_spans(contexts: list[bytes], places: np.ndarray, length: int) -> tu
     """
     sizes = np.fromiter(map(len, contexts), np.int64, len(contexts))
     begins = np.cumsum(sizes) - sizes
-    rank = equal_string_ranks(np.frombuffer(b"".join(contexts), np.uint8), length)
+    octets = np.frombuffer(b"".join(contexts), np.uint8)
+    order = suffix_order(octets)
+    # Neighbours in order that share enough bytes start with the same string.
+    string = np.empty(len(octets), np.int64)
+    string[order] = np.cumsum(common_prefixes(octets, order, begins, length) < length) - 1
     owner = np.repeat(np.arange(len(contexts)), sizes)
-    offset = np.arange(len(rank)) - begins[owner]
+    offset = np.arange(len(octets)) - begins[owner]
     whole = np.flatnonzero(offset + length <= sizes[owner])
     place = places[owner[whole]] + offset[whole]
-    earliest = np.full(len(rank), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, rank[whole], place)
-    repeated = place > earliest[rank[whole]]
+    earliest = np.full(len(octets), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, string[whole], place)
+    repeated = place > earliest[string[whole]]
     later, first = whole[repeated], whole[~repeated]
     if not len(later):
         return [], owner[first], offset[first]
@@ -184,22 +223,24 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
             for i in range(0, batch.num_rows, 500):
                 part = batch.slice(i, 500)
                 found = [anchors(t.as_buffer().to_pybytes() if t.is_valid else b"", length) for t in part.column(2)]
-                counts = [len(f[0]) for f in found]
-                rows = pa.array(np.repeat(np.arange(len(found)), counts))
+                rows = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
                 at, gram, around = (np.concatenate([f[k] for f in found]) for k in range(3))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(rows), part.column(1).take(rows), pa.array(at.astype(np.int32)), pa.array(gram), pa.array(around)],
-                    ["id", "tie", "at", "gram", "around"],
-                )
-
-    found = texts.mapInArrow(find_anchors, "id long, tie int, at int, gram long, around long")
-    kinds = Window.partitionBy("gram")
-    same = Window.partitionBy("gram", "around").orderBy("id", "tie", "at")
+                ids, ties = (part.column(k).to_numpy()[rows] for k in range(2))
+                later = stands_earlier(ids, ties, at, gram, around)
+                columns = [pa.array(c) for c in (ids, ties, at.astype(np.int32), gram, around, later)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "tie", "at", "gram", "around", "later"])
+
+    found = texts.mapInArrow(find_anchors, "id long, tie int, at int, gram long, around long, later boolean")
+    # Anchors found to be repeated where they were read need no comparison: they are spread evenly,
+    # so that a passage in a third of all documents does not meet in one task.
+    dealt = found.withColumn("key", F.when(F.col("later"), F.xxhash64("id", "tie", "at")).otherwise(F.col("gram")))
+    kinds = Window.partitionBy("key", "later")
+    same = Window.partitionBy("key", "later", "around").orderBy("id", "tie", "at")
     marks = tables.write(
-        found.withColumn("mixed", F.min("around").over(kinds) != F.max("around").over(kinds))
-        .withColumn("turn", F.dense_rank().over(same))
-        .where("turn > 1 or mixed")
-        .select("id", "tie", "at", F.when(F.col("turn") == 1, F.col("gram")).alias("gram"))
+        dealt.withColumn("mixed", F.min("around").over(kinds) != F.max("around").over(kinds))
+        .withColumn("repeated", F.col("later") | (F.dense_rank().over(same) > 1))
+        .where("repeated or mixed")
+        .select("id", "tie", "at", F.when(~F.col("repeated"), F.col("gram")).alias("gram"))
         .distinct()
     )
     unsettled = deal_contexts(marks.where("gram is not null"), SHARD_CONTEXTS, ANCHOR_CONTEXTS)

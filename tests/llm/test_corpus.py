@@ -132,13 +132,22 @@ def test_contexts_of_a_common_anchor_are_spread(spark, monkeypatch):
     assert sum(len(r.spans) > 0 for r in whole) > 20
 
 
-def test_suffix_ranks_are_equal_where_strings_are():
+def test_suffix_order_and_common_prefixes_match_brute_force():
     rng = np.random.default_rng(3)
-    octets = np.concatenate([rng.integers(97, 99, 400), np.full(150, 97), rng.integers(97, 99, 50)]).astype(np.uint8)
-    octets = np.concatenate([octets, octets[100:300]])
-    rank = passages.equal_string_ranks(octets, 100)
-    strings = [octets[i : i + 100].tobytes() for i in range(len(octets) - 99)]
-    assert len({*zip(strings, rank)}) == len({*strings}) == len({*rank[: len(strings)].tolist()})
+    octets = np.concatenate([rng.integers(97, 99, 400), np.full(150, 97), rng.integers(0, 2, 50)]).astype(np.uint8)
+    octets = np.concatenate([octets, octets[100:300], np.zeros(20, np.uint8)])
+    text = octets.tobytes()
+    order = passages.suffix_order(octets)
+    assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+    found = passages.common_prefixes(octets, order, np.array([0, 7, 300, 301, 640]), 100)
+    shared = [0] + [min(100, len(os.path.commonprefix([text[a:], text[b:]]))) for a, b in zip(order, order[1:])]
+    assert found.tolist() == shared
+
+
+def test_anchors_that_stand_earlier_are_found_where_they_are_read():
+    rows = [(5, 0, 1, 7, 1), (4, 0, 9, 7, 1), (4, 0, 9, 7, 1), (4, 1, 0, 7, 1), (5, 0, 1, 7, 2), (5, 0, 2, 8, 2), (5, 0, 3, 8, 2)]
+    later = passages.stands_earlier(*(np.array(c, np.int64) for c in zip(*rows)))
+    assert later.tolist() == [True, False, False, True, False, False, True]
 
 
 def test_packed_pieces_restore_every_document(spark):
