@@ -89,7 +89,7 @@ def suffix_order(octets: np.ndarray) -> np.ndarray:
     size = len(octets)
     padded = np.concatenate([octets, np.zeros(8, np.uint8)])
     key = np.ndarray((size,), ">u8", padded.tobytes(), strides=(1,)).astype(np.uint64)
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     fresh = np.concatenate([[True], key[order][1:] != key[order][:-1]])
     rank = np.empty(size, np.int64)
     depth = 8
@@ -102,10 +102,10 @@ def suffix_order(octets: np.ndarray) -> np.ndarray:
         ahead = members + depth
         # Of suffixes that end here, the shorter comes first.
         following = np.where(ahead < size, rank[np.minimum(ahead, size - 1)], size - 1 - ahead)
-        inner = np.lexsort((following, rank[members]))
-        members, following, group = members[inner], following[inner], rank[members][inner]
-        order[tied] = members
-        fresh[tied] = np.concatenate([[True], (group[1:] != group[:-1]) | (following[1:] != following[:-1])])
+        pair = rank[members] * (size + depth) + following + depth
+        inner = np.argsort(pair)
+        order[tied] = members[inner]
+        fresh[tied] = np.concatenate([[True], np.diff(pair[inner]) != 0])
         depth *= 2
 
 
@@ -116,7 +116,8 @@ def common_prefixes(octets: np.ndarray, order: np.ndarray, begins: np.ndarray, m
     few bytes are compared again.  It runs side by side from each of ``begins``.
     """
     size = len(octets)
-    text = np.append(octets.astype(np.int16), -1)
+    # Eight bytes from every place, the first one lowest.
+    words = np.ndarray((size + most,), "<u8", np.append(octets, np.zeros(most + 7, np.uint8)).tobytes(), strides=(1,)).copy()
     before = np.full(size, -1)
     before[order[1:]] = order[:-1]
     sizes = np.diff(np.append(begins, size))
@@ -128,13 +129,16 @@ def common_prefixes(octets: np.ndarray, order: np.ndarray, begins: np.ndarray, m
     for step, lanes in enumerate(running.tolist()):
         at = begins[:lanes] + step
         other = before[at]
-        shared = np.where(other < 0, 0, np.maximum(shared[:lanes] - 1, 0))
-        growing = np.flatnonzero((other >= 0) & (shared < most))
+        shared = np.maximum(shared[:lanes] - 1, 0)
+        growing = np.flatnonzero(shared < most)
         while len(growing):
             reach = shared[growing]
-            growing = growing[text[at[growing] + reach] == text[other[growing] + reach]]
-            shared[growing] += 1
-            growing = growing[shared[growing] < most]
+            unlike = words[at[growing] + reach] ^ words[other[growing] + reach]
+            # The lowest bit that differs tells how many bytes are equal.
+            equal = np.bitwise_count((unlike & -unlike) - np.uint64(1)) // 8
+            shared[growing] = reach + equal
+            growing = growing[(equal == 8) & (reach + 8 < most)]
+        shared = np.where(other < 0, 0, np.minimum(np.minimum(shared, most), size - np.maximum(at, other)))
         common[at] = shared
     return common[order]
 
