@@ -89,24 +89,26 @@ def suffix_order(octets: np.ndarray) -> np.ndarray:
     size = len(octets)
     padded = np.concatenate([octets, np.zeros(8, np.uint8)])
     key = np.ndarray((size,), ">u8", padded.tobytes(), strides=(1,)).astype(np.uint64)
+    depth = 8
     order = np.argsort(key)
-    fresh = np.concatenate([[True], key[order][1:] != key[order][:-1]])
+    fresh = np.concatenate([[True], np.diff(key[order]) != 0])
     rank = np.empty(size, np.int64)
-    depth = 8
-    while True:
-        rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(size), 0))
-        tied = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
-        if not len(tied):
-            return order
+    rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(size), 0))
+    tied = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
+    while len(tied):
         members = order[tied]
         ahead = members + depth
         # Of suffixes that end here, the shorter comes first.
         following = np.where(ahead < size, rank[np.minimum(ahead, size - 1)], size - 1 - ahead)
         pair = rank[members] * (size + depth) + following + depth
         inner = np.argsort(pair)
-        order[tied] = members[inner]
-        fresh[tied] = np.concatenate([[True], np.diff(pair[inner]) != 0])
+        members, pair = members[inner], pair[inner]
+        order[tied] = members
+        fresh = np.concatenate([[True], pair[1:] != pair[:-1]])
+        rank[members] = np.maximum.accumulate(np.where(fresh, tied, 0))
+        tied = tied[~(fresh & np.append(fresh[1:], True))]
         depth *= 2
+    return order
 
 
 def common_prefixes(octets: np.ndarray, order: np.ndarray, begins: np.ndarray, most: int) -> np.ndarray:
