@@ -10,6 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from riskbook import queries as q
 from riskbook.operators import checks, cleaning, serving
 from riskbook.plans import daily, layers
 from riskbook.schema import BRONZE_SCHEMA
@@ -343,3 +344,15 @@ def test_merge_into_bucketed_table_shuffles_only_the_batch(spark):
     joined = stored.join(scored.select("loan_id").hint("merge"), "loan_id")
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+
+
+def folder_of_files(spark, rows) -> str:
+    """A folder of tables in which the landed lines are a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="riskbook-tables-")
+    spark.createDataFrame(rows, BRONZE_SCHEMA).repartition(3).write.parquet(f"{folder}/loan_applications.parquet")
+    return folder
+
+
+def test_daily_counts_stream_reads_a_table_of_several_files(spark):
+    rows = landed_rows()
+    assert sum(r.landed_rows for r in q.stream_daily_application_counts(spark, folder_of_files(spark, rows)).collect()) == len(rows)
