@@ -356,3 +356,9 @@ def folder_of_files(spark, rows) -> str:
 def test_daily_counts_stream_reads_a_table_of_several_files(spark):
     rows = landed_rows()
     assert sum(r.landed_rows for r in q.stream_daily_application_counts(spark, folder_of_files(spark, rows)).collect()) == len(rows)
+
+
+def test_feature_bounds_stream_reads_a_table_of_several_files(spark):
+    found = q.stream_feature_bounds(spark, folder_of_files(spark, landed_rows())).orderBy("landing_date").collect()
+    assert [(str(r.landing_date), r.loans) for r in found] == [
+        ("2026-03-02", 14), ("2026-03-03", 27), ("2026-03-04", 40), ("2026-03-10", 40)]
