@@ -362,3 +362,8 @@ def test_feature_bounds_stream_reads_a_table_of_several_files(spark):
     found = q.stream_feature_bounds(spark, folder_of_files(spark, landed_rows())).orderBy("landing_date").collect()
     assert [(str(r.landing_date), r.loans) for r in found] == [
         ("2026-03-02", 14), ("2026-03-03", 27), ("2026-03-04", 40), ("2026-03-10", 40)]
+
+
+def test_fixed_bound_stream_reads_a_table_of_several_files(spark):
+    scores = q.stream_fixed_bound_scoring(spark, folder_of_files(spark, landed_rows())).collect()
+    assert sorted(r.loan_id for r in scores) == [f"L{i:03d}" for i in range(40)]
