@@ -367,3 +367,9 @@ def test_feature_bounds_stream_reads_a_table_of_several_files(spark):
 def test_fixed_bound_stream_reads_a_table_of_several_files(spark):
     scores = q.stream_fixed_bound_scoring(spark, folder_of_files(spark, landed_rows())).collect()
     assert sorted(r.loan_id for r in scores) == [f"L{i:03d}" for i in range(40)]
+
+
+def test_quarantine_stream_reads_a_table_of_several_files(spark):
+    rejects = q.stream_reject_quarantine(spark, folder_of_files(spark, landed_rows())).collect()
+    assert sorted((r.LoanID, r.reason) for r in rejects) == [
+        ("BAD", "unparsable_numeric"), ("BAD", "unparsable_numeric"), ("L001", "duplicate_id")]
