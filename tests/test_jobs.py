@@ -373,3 +373,8 @@ def test_quarantine_stream_reads_a_table_of_several_files(spark):
     rejects = q.stream_reject_quarantine(spark, folder_of_files(spark, landed_rows())).collect()
     assert sorted((r.LoanID, r.reason) for r in rejects) == [
         ("BAD", "unparsable_numeric"), ("BAD", "unparsable_numeric"), ("L001", "duplicate_id")]
+
+
+def test_silver_stream_reads_a_table_of_several_files(spark):
+    silver = q.stream_silver_upsert(spark, folder_of_files(spark, landed_rows())).collect()
+    assert {r.loan_id: r.income for r in silver}["L001"] == 99999.0 and len(silver) == 40
