@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 from decimal import Decimal
 
 import pytest
@@ -160,3 +161,17 @@ def test_corrections_of_made_up_values(spark):
     landed = spark.createDataFrame([(v,) for v in values], "LoanPurpose string").select(*[F.col("LoanPurpose").alias(f) for f in RAW_FIELDS])
     found = {r.value: (r.rows, r.suggested_value, r.suggested_rows) for r in category_corrections(landed, ("LoanPurpose",)).collect()}
     assert found == {"auto": (2, "Auto", 5), **{v: (1, "Auto", 5) for v in ("Autoo", "Ato", "Äuto", "Bauto")}, "Hom": (1, "Ho", 1), "Home": (1, "Hom", 1)}
+
+
+def test_corrections_among_long_free_texts(spark):
+    """Many long made-up texts in a category field; only near copies of one another get a suggestion."""
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefgh ", k=1500)).strip() for _ in range(3000)]
+    long = texts[0]
+    edited = [long[:1] + long[2:], long[:-2] + long[-1:], long[:700] + "X" + long[700:], long[:751] + "X" + long[752:]]
+    landed = spark.createDataFrame([(v,) for v in texts + [long] + edited], "LoanPurpose string")
+    started = time.monotonic()
+    found = {r.value: r.suggested_value for r in category_corrections(landed, ("LoanPurpose",)).collect()}
+    assert found == dict.fromkeys(edited, long)
+    # Comparing every text character by character takes several minutes.
+    assert time.monotonic() - started < 60
