@@ -68,11 +68,17 @@ def categorical_value_counts(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_loan_ids(raw: DataFrame) -> DataFrame:
-    """Ids on two or more landed lines: rows, distinct versions, files, time spread."""
-    version = F.struct(*RAW_FIELDS)
-    grouped = raw.groupBy(F.col("LoanID").alias("loan_id")).agg(
+    """Ids on two or more landed lines: rows, distinct versions, files, time spread.
+
+    Versions are told apart by 128 bits of hashes, so that the shuffle does not carry every text.
+    """
+    # A hash passes over NULLs, so it is also told where they are.
+    parts = [part for f in RAW_FIELDS for part in (F.col(f), F.col(f).isNull())]
+    version = F.struct(F.xxhash64(*parts), F.xxhash64(*reversed(parts)))
+    lines = raw.select(F.col("LoanID").alias("loan_id"), version.alias("version"), "source_file", "submitted_at")
+    grouped = lines.groupBy("loan_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(version).alias("distinct_rows"),
+        F.count_distinct("version").alias("distinct_rows"),
         F.count_distinct("source_file").alias("files"),
         F.min("submitted_at").alias("first_submitted_at"),
         F.max("submitted_at").alias("last_submitted_at"),

@@ -6,13 +6,16 @@ All loans here are made up for the tests.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskbook.functions.measures import ratio_pct
-from riskbook.operators import cleaning, quantiles, scoring, serving
+from riskbook.operators import cleaning, profiling, quantiles, scoring, serving
 from riskbook.schema import BRONZE_SCHEMA, RAW_FIELDS
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -322,3 +325,20 @@ def test_column_profile_of_an_empty_landing_lists_every_field(spark):
     found = raw_column_profile(spark.createDataFrame([], BRONZE_SCHEMA)).collect()
     assert [r.column_name for r in found] == list(RAW_FIELDS)
     assert {(r.rows, r.null_count, r.distinct_count) for r in found} == {(0, 0, 0)}
+
+
+def shuffled_columns(df) -> list:
+    """The columns that each shuffle of the query carries, as the plan lists them."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain("formatted")
+    return re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*?)\]\n", plan.getvalue())
+
+
+def test_versions_of_an_id_are_counted_without_shuffling_their_texts(spark):
+    """A NULL moved from one field to the next makes another version."""
+    row = dict(zip(BRONZE_SCHEMA.names, raw_row("L1")))
+    versions = [row | {"Education": None, "EmploymentType": "x"}, row | {"Education": "x", "EmploymentType": None}, row]
+    landed = spark.createDataFrame([tuple(v.values()) for v in [*versions, row]], BRONZE_SCHEMA)
+    found = profiling.duplicate_loan_ids(landed)
+    assert [(r.rows, r.distinct_rows, r.files) for r in found.collect()] == [(4, 3, 1)]
+    assert not any("Education" in columns for columns in shuffled_columns(found))
