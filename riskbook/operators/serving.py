@@ -10,6 +10,7 @@ window ever spans all rows.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -106,8 +107,12 @@ def constraint_violations(scored: DataFrame) -> DataFrame:
     )
 
 
-def without_violations(scored: DataFrame, violations: DataFrame) -> DataFrame:
-    """Scored rows no constraint rejects (anti join on the row's file and line)."""
+def without_violations(scored: DataFrame, violations: DataFrame | None = None) -> DataFrame:
+    """Scored rows no constraint rejects.  Each row is judged by itself, without a join; where
+    ``violations`` are given, the rows they name by file and line are left out instead."""
+    if violations is None:
+        broken = [F.coalesce(cond, F.lit(False)) for _, _, cond, _ in serving_constraints()]
+        return scored.filter(~reduce(lambda a, b: a | b, broken))
     bad = violations.select("source_file", "line_no").distinct()
     return scored.join(bad, ["source_file", "line_no"], "left_anti")
 

@@ -55,7 +55,7 @@ def publish_landing_dates(bronze: DataFrame, store: TableStore, days: list) -> D
 
     violations = serving.constraint_violations(scored)
     write(violations.withColumn("processed_date", landing_date("source_file")), SERVING_QUARANTINE_TABLE)
-    batch = serving.serving_scored_rows(serving.without_violations(scored, violations), F.col("processed_date"))
+    batch = serving.serving_scored_rows(serving.without_violations(scored), F.col("processed_date"))
     existing = store.table(SERVING_SCORES_TABLE) if store.exists(SERVING_SCORES_TABLE) else batch
     return write(serving.new_serving_rows(batch, existing), SERVING_SCORES_TABLE)
 

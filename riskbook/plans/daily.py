@@ -57,7 +57,7 @@ def publish_score_snapshot(scored: DataFrame, existing: DataFrame, store: TableS
         violations.withColumn("processed_date", F.lit(run_date).cast("date")),
         SERVING_QUARANTINE_TABLE, "processed_date", run_date,
     )
-    batch = serving.serving_scored_rows(serving.without_violations(scored, violations), run_date)
+    batch = serving.serving_scored_rows(serving.without_violations(scored), run_date)
     new_rows = serving.new_serving_rows(batch, existing)
     return store.replace_partition(new_rows.select(*serving.SERVING_OUTPUT_COLUMNS), SERVING_SCORES_TABLE,
                                    "processed_date", run_date)
@@ -82,7 +82,7 @@ def upsert_scores(scored: DataFrame, store: TableStore, run_date: _dt.date) -> D
         violations.withColumn("processed_date", F.lit(run_date).cast("date")),
         SERVING_QUARANTINE_TABLE, "processed_date", run_date,
     )
-    batch = serving.serving_scored_rows(serving.without_violations(scored, violations), run_date)
+    batch = serving.serving_scored_rows(serving.without_violations(scored), run_date)
     existing = store.table(SERVING_SCORES_TABLE)
     merged = serving.merge_scores(existing, batch, run_date)
     day_rows = merged.filter(F.col("processed_date") == F.lit(run_date).cast("date"))

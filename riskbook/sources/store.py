@@ -178,7 +178,8 @@ class TableStore:
         may leave nothing of what an earlier run wrote.  Rows are gathered by partition
         first, so a partition gets a few files and a large one is still split.  New partitions
         appear together in one catalog operation."""
-        df = df.hint("rebalance", part_col)
+        if name not in self.buckets:  # rows in buckets are gathered by those
+            df = df.hint("rebalance", part_col)
         if not self.exists(name):
             location = f"{self.root}/{name}/_v={new_version()}"
             columns = [c for c in df.columns if c != part_col]

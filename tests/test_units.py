@@ -342,3 +342,16 @@ def test_versions_of_an_id_are_counted_without_shuffling_their_texts(spark):
     found = profiling.duplicate_loan_ids(landed)
     assert [(r.rows, r.distinct_rows, r.files) for r in found.collect()] == [(4, 3, 1)]
     assert not any("Education" in columns for columns in shuffled_columns(found))
+
+
+def test_rows_that_break_no_constraint_are_found_without_a_shuffle(spark):
+    columns = "loan_id string, age int, credit_score int, months_employed int, loan_term int, num_credit_lines int, income double, " \
+        "loan_amount double, interest_rate double, dti_ratio double, education string, employment_type string, loan_purpose string, " \
+        "marital_status string, has_mortgage string, has_dependents string, has_cosigner string, risk_category string, " \
+        "source_file string, line_no long"
+    row = ("L1", 40, 700, 12, 36, 2, 5e4, 1e4, 5.0, 0.3, None, "x", "x", "x", "No", "No", "No", "Low Risk", "f", 1)
+    scored = spark.createDataFrame([row, (None, *row[1:-1], 2), ("L3", 300, *row[2:-1], 3), ("L4", *row[1:-1], 4)], columns)
+    kept = serving.without_violations(scored)
+    assert sorted(r.loan_id for r in kept.collect()) == ["L1", "L4"] and not shuffled_columns(kept)
+    named = serving.without_violations(scored, serving.constraint_violations(scored))
+    assert kept.exceptAll(named.select(*kept.columns)).count() == 0
