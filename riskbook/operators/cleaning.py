@@ -151,6 +151,21 @@ def clean_loans(bronze: DataFrame, at: Column | None = None, categories=None) ->
     return out.select(*[c for c in SILVER_FIELDS if c in out.columns])
 
 
+def _mark(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add ``_marked``: whether the row's ``_file`` and ``_place`` are among those of ``chosen``.
+
+    The chosen places are packed into one bit a row, 64 to a number and 64 numbers to a
+    block of 4096 rows.  The blocks are broadcast, about 0.3 bytes for each row.
+    """
+    words = chosen.groupBy("_file", F.expr("_place div 64").alias("_word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(_place % 64)))").alias("_bits"))
+    blocks = words.groupBy("_file", F.expr("_word div 64").alias("_block")).agg(
+        F.map_from_entries(F.collect_list(F.struct("_word", "_bits"))).alias("_words"))
+    held = F.expr("getbit(try_element_at(_words, _place div 64), int(_place % 64)) = 1")
+    return rows.withColumn("_block", F.expr("_place div 4096")).join(
+        F.broadcast(blocks), ["_file", "_block"], "left").withColumn("_marked", F.coalesce(held, F.lit(False)))
+
+
 def rejected_rows(bronze: DataFrame, group: tuple = (), in_files: bool = False) -> DataFrame:
     """Every bronze row that does not become a silver row, with the first reason.
 
@@ -160,30 +175,32 @@ def rejected_rows(bronze: DataFrame, group: tuple = (), in_files: bool = False)
     rejected rows.  With ``group`` columns, each of their values is cleaned as its own batch.
 
     Rows are numbered, so that identical copies of a line can be told apart: each id's
-    survivor is one numbered row, found with a map-side combined ``max``, and the join
-    back on row numbers has no hot key.  With ``in_files``, bronze must be Parquet files
-    read row for row, and a row's number is its file and its place there; other rows
-    are numbered as they come and stored once, so that their numbers last.
+    survivor is one numbered row, found with a map-side combined ``max``.  The lines themselves
+    are not shuffled; each looks itself up among the survivors' bits.  With ``in_files``, bronze
+    must be Parquet files read row for row, and a row's number is its file and its place there;
+    other rows are numbered as they come and stored once, so that their numbers last.
     """
     raw_cols = [*RAW_FIELDS, *LINEAGE_FIELDS, *group]
     if in_files:
-        lines = bronze.select(*raw_cols, F.struct("_metadata.file_path", "_metadata.row_index").alias("_row"))
+        lines = bronze.select(
+            *raw_cols, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
     else:
-        lines = materialize(bronze.select(*raw_cols, F.monotonically_increasing_id().alias("_row")))
+        lines = materialize(bronze.select(*raw_cols, F.monotonically_increasing_id().alias("_place")))
+        lines = lines.withColumn("_file", F.lit(""))
     parsed = lines.select(
         "*", *[parse_typed(F.col(r), RAW_NUMERIC_TYPES[r]).alias(f"_p_{r}") for r in RAW_NUMERIC_FIELDS]
     ).withColumn("_complete", complete([f"_p_{r}" for r in RAW_NUMERIC_FIELDS]))
     survivors = (
         parsed.groupBy(*group, "LoanID")
-        .agg(F.max(F.when(F.col("_complete"), F.struct(*SURVIVOR_ORDER, "_row"))).alias("_best"))
+        .agg(F.max(F.when(F.col("_complete"), F.struct(*SURVIVOR_ORDER, "_file", "_place"))).alias("_best"))
         .filter(F.col("_best").isNotNull())
-        .select("_best._row", F.lit(True).alias("_survivor"))
+        .select("_best._file", "_best._place")
     )
     typed = {CANONICAL_NAMES[r]: F.col(f"_p_{r}") for r in RAW_NUMERIC_FIELDS}
     missing = F.array_compact(
         F.array(*[F.when(F.col(f"_p_{r}").isNull(), F.lit(r)) for r in RAW_NUMERIC_FIELDS])
     )
-    incomplete, duplicate = ~F.col("_complete"), F.col("_survivor").isNull()
+    incomplete, duplicate = ~F.col("_complete"), ~F.col("_marked")
     reason = F.when(incomplete, "unparsable_numeric").when(duplicate, "duplicate_id").otherwise("rule_failed")
     detail = (
         F.when(incomplete, missing)
@@ -191,7 +208,7 @@ def rejected_rows(bronze: DataFrame, group: tuple = (), in_files: bool = False)
         .otherwise(failed_rules(columns=typed))
     )
     return (
-        parsed.join(survivors, "_row", "left")
+        _mark(parsed, survivors)
         .filter(incomplete | duplicate | ~passes_all_rules(columns=typed))
         .select(*raw_cols, reason.alias("reason"), detail.alias("detail"))
     )

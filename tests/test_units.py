@@ -334,6 +334,21 @@ def shuffled_columns(df) -> list:
     return re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*?)\]\n", plan.getvalue())
 
 
+def test_rejected_lines_are_not_shuffled(spark, tmp_path):
+    """However large the tables, only ids and places of lines are."""
+    rows = [raw_row(f"L{i % 5000}", age="x" if i % 7 == 0 else "40", line=i) for i in range(9000)]
+    spark.createDataFrame(rows, BRONZE_SCHEMA).coalesce(2).write.parquet(f"{tmp_path}/lines")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rejected = cleaning.rejected_rows(spark.read.parquet(f"{tmp_path}/lines"), in_files=True)
+        assert shuffled_columns(rejected) and not any("Education" in columns for columns in shuffled_columns(rejected))
+        reasons = {r.reason: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    complete = [i % 5000 for i in range(9000) if i % 7]
+    assert reasons == {"unparsable_numeric": 9000 - len(complete), "duplicate_id": len(complete) - len(set(complete))}
+
+
 def test_versions_of_an_id_are_counted_without_shuffling_their_texts(spark):
     """A NULL moved from one field to the next makes another version."""
     row = dict(zip(BRONZE_SCHEMA.names, raw_row("L1")))
