@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskbook.schema import CATEGORY_FIELDS
+from riskbook.sources.store import new_version, shared_root
 
 # Fields without an upper bound are compressed, so that an absurd value cannot rule the fit.
 UNBOUNDED = ("income", "loan_amount", "months_employed", "num_credit_lines", "loan_term")
@@ -34,13 +35,19 @@ def with_inputs(loans: DataFrame) -> DataFrame:
     })
 
 
-def fit_default_model(loans: DataFrame) -> PipelineModel:
-    """Logistic regression of default_flag on all other application fields of at least one loan."""
+def fit_default_model(loans: DataFrame, path: str | None = None) -> PipelineModel:
+    """Logistic regression of default_flag on all other application fields of at least one loan.
+
+    The model is saved under ``path``, by default in the session's shared folder, and read
+    back: a freshly fitted one holds on to its session through the training summary.
+    """
     inputs = with_inputs(loans)
     hasher = FeatureHasher(inputCols=[c for c in inputs.columns if c.startswith("x_")], outputCol="features",
                            numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(labelCol="default_flag", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[hasher, regression]).fit(inputs)
+    path = path or f"{shared_root(loans.sparkSession)}/riskbook/default_model/{new_version()}"
+    Pipeline(stages=[hasher, regression]).fit(inputs).write().save(path)
+    return PipelineModel.load(path)
 
 
 def predict_default(model: PipelineModel, loans: DataFrame) -> DataFrame:

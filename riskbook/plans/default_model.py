@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +24,7 @@ def train_and_predict(silver: DataFrame, split: _dt.date, store: TableStore) ->
     if past.isEmpty():
         return later.select("loan_id", "default_flag", F.lit(0.5).alias("default_probability"))
     path = f"{store.root}/default_model/_v={new_version()}"
-    model_of.fit_default_model(past).write().save(path)
-    # The saved model predicts: a freshly fitted one holds on to its session through the training summary.
-    model = PipelineModel.load(path)
+    model = model_of.fit_default_model(past, path)
     predicted = model_of.predict_default(model, later)
     if not later.isEmpty():
         scored = model_of.split_by_submission(score_loans(silver), split)[1]
